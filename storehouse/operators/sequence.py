@@ -39,8 +39,14 @@ def assign_sequence_keys(
     )
     inside = Window.partitionBy(*bucket_names).orderBy(*order_by)
     base_col = base if isinstance(base, Column) else F.lit(base)
+    offsets = offsets.select(*[F.col(b).alias(f"_o{b}") for b in bucket_names], "_bucket_offset")
+    same_bucket = None
+    for b in bucket_names:
+        part = F.col(b).eqNullSafe(F.col(f"_o{b}"))
+        same_bucket = part if same_bucket is None else same_bucket & part
     keyed = (
-        with_bucket.join(offsets, bucket_names, "inner")
+        with_bucket.join(offsets, same_bucket, "inner")
+        .drop(*[f"_o{b}" for b in bucket_names])
         .withColumn(
             key_name,
             (base_col + F.col("_bucket_offset") + F.row_number().over(inside)).cast("bigint"),

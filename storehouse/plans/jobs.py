@@ -9,6 +9,8 @@ defaults here and keyword overrides.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +20,12 @@ from storehouse.operators.history import (
     dim_customers,
     latest_customer_keys,
 )
-from storehouse.plans import gold, silver
+from storehouse.operators import quality, rules
+from storehouse.plans import checks, gold, silver
 from storehouse.plans.models import Bronze, build_models, customer_history
 from storehouse.plans.reference_sql import CUT_TIME, FRESHNESS_NOW, SEED
 from storehouse.session import new_run_folder
+from storehouse.sources.bronze import FX_RATES, PROMO_WINDOWS, read_table
 from storehouse.sources.warehouse import Warehouse
 
 DEFAULT_CUT = CUT_TIME
@@ -165,3 +169,167 @@ def allocation_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
         ).alias("gap_cents"),
     )
 
+
+
+# -------------------------------------------------------------- rules ----
+
+def _current_lines(b: Bronze, *cols: str) -> DataFrame:
+    return current_order_items(b.items.select("order_item_id", *[c for c in cols if c != "order_item_id"],
+                                              "ingestion_ts"))
+
+
+def price_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Net and discount amounts of each current line at the catalog price in force on its order date."""
+    b = Bronze.read(spark, sf_dir)
+    lines = _current_lines(b, "product_id", "quantity", "discount_pct", "order_date")
+    return rules.price_lines(lines, b.product_extracts)
+
+
+def apply_promotions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Promotion points added to each current line's discount on matching month and day."""
+    b = Bronze.read(spark, sf_dir)
+    lines = _current_lines(b, "order_date", "discount_pct")
+    return rules.apply_promotions(lines, read_table(spark, sf_dir, PROMO_WINDOWS))
+
+
+def rollup_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order net and discount totals from unrounded line values."""
+    b = Bronze.read(spark, sf_dir)
+    return rules.rollup_orders(_current_lines(b, "order_id", "unit_price", "quantity", "discount_pct"))
+
+
+def _order_days(orders: DataFrame, name: str) -> DataFrame:
+    return orders.select(F.to_date("order_date").alias(name)).where(F.col(name).isNotNull()).distinct()
+
+
+def resolve_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """USD, EUR and LKR rates for every order day: live when EUR and LKR both exist, else the fallback."""
+    b = Bronze.read(spark, sf_dir)
+    return rules.resolve_rates(_order_days(b.orders, "rate_date"), read_table(spark, sf_dir, FX_RATES))
+
+
+def convert_to_usd(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each current order's local total in USD at its day's resolved rate."""
+    b = Bronze.read(spark, sf_dir)
+    rates = rules.resolve_rates(_order_days(b.orders, "rate_date"), read_table(spark, sf_dir, FX_RATES))
+    orders = current_orders(b.orders.select("order_id", "order_date", "currency", "total_amount_local",
+                                            "ingestion_ts"))
+    return rules.convert_to_usd(orders, rates)
+
+
+def expected_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expected daily order attempts beside the actual distinct orders of each order day."""
+    b = Bronze.read(spark, sf_dir)
+    actual = (
+        b.orders.select(F.to_date("order_date").alias("order_day"), "order_id")
+        .where(F.col("order_day").isNotNull())
+        .groupBy("order_day").agg(F.count_distinct("order_id").alias("actual_orders"))
+    )
+    return rules.expected_volume(actual).select("order_day", "expected_orders", "actual_orders")
+
+
+def _latest_products(b: Bronze) -> DataFrame:
+    return b.products().dropDuplicates(["id"])
+
+
+def price_tier_weights(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Pick weights of the latest catalog: the dearest fifth shares 0.6, the rest 0.4."""
+    b = Bronze.read(spark, sf_dir)
+    return rules.price_tier_weights(_latest_products(b).select("id", "price"))
+
+
+def weighted_currency_assign(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A reproducible currency draw (0.7 USD, 0.2 EUR, 0.1 LKR) for every order id."""
+    ids = Bronze.read(spark, sf_dir).orders.select("order_id").distinct()
+    return rules.weighted_assign(ids, "order_id", seed, rules.CURRENCY_WEIGHTS, "assigned_currency").select(
+        "order_id", "u", "assigned_currency")
+
+
+def _segments(b: Bronze, seed: int) -> DataFrame:
+    users = b.users().select(F.col("id").alias("user_id")).distinct()
+    return rules.assign_segments(users, seed)
+
+
+def assign_segments(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """High, medium or low segment for each user of the latest extract, by a reproducible draw."""
+    return _segments(Bronze.read(spark, sf_dir), seed).select("user_id", "u", "segment")
+
+
+def sample_by_segment(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Orders kept with probability 0.7, 0.4 or 0.15 by their customer's segment."""
+    b = Bronze.read(spark, sf_dir)
+    orders = current_orders(b.orders.select("order_id", "user_id", "ingestion_ts")).drop("ingestion_ts")
+    return rules.sample_by_segment(orders, _segments(b, seed), seed)
+
+
+def return_risk(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Orders flagged for return by a draw, with a higher rate when the last line is electronics."""
+    b = Bronze.read(spark, sf_dir)
+    lines = _current_lines(b, "order_id", "product_id")
+    cats = _latest_products(b).select(F.col("id").alias("product_id"), "category")
+    return rules.return_risk(lines, cats, seed)
+
+
+# ------------------------------------------------------------- checks ----
+
+def _check_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    b = Bronze.read(spark, sf_dir)
+    models = build_models(b)
+    return checks.check_tables(models, b.users(), b.products(), b.orders, b.items)
+
+
+def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """NULL counts of every column declared not null on bronze and silver tables."""
+    return checks.check_not_null(_check_tables(spark, sf_dir))
+
+
+def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repeated values of every column declared unique, with their counts."""
+    return checks.check_unique(_check_tables(spark, sf_dir))
+
+
+def check_accepted_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fact lines whose order status is not exactly 'completed' or 'returned'."""
+    return checks.check_accepted_status(_check_tables(spark, sf_dir))
+
+
+def check_relationships(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Child keys without a parent across bronze, silver and gold relationships."""
+    return checks.check_relationships(_check_tables(spark, sf_dir))
+
+
+def check_date_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dates used by the fact or aggregates that the date dimension or the fact lacks."""
+    return checks.check_date_coverage(_check_tables(spark, sf_dir))
+
+
+def check_positive_quantity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fact lines whose quantity is missing, zero or negative."""
+    return checks.check_positive_quantity(_check_tables(spark, sf_dir))
+
+
+def check_positive_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver orders and lines with a zero or negative USD total or line price."""
+    b = Bronze.read(spark, sf_dir)
+    return quality.positive_amounts(silver.stg_orders(b.orders), silver.stg_order_items(b.items))
+
+
+def check_non_negative_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days whose aggregated USD revenue is negative."""
+    return checks.check_non_negative_revenue(_check_tables(spark, sf_dir))
+
+
+def check_freshness(spark: SparkSession, sf_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Age of each bronze table's newest load graded pass (24 h), warn (48 h) or error."""
+    b = Bronze.read(spark, sf_dir)
+    newest = reduce(DataFrame.unionByName, [
+        df.agg(F.max("ingestion_ts").alias("newest")).select(F.lit(name).alias("table_name"), "newest")
+        for name, df in [("orders", b.orders), ("order_items", b.items), ("users", b.users()),
+                         ("products", b.products())]
+    ])
+    return quality.freshness(newest, F.lit(now).cast("timestamp_ntz"))
+
+
+def run_checks(spark: SparkSession, sf_dir: str, layer: str = "all") -> DataFrame:
+    """Failure count of every declared check instance, optionally for one layer."""
+    return checks.run_checks(_check_tables(spark, sf_dir), layer)

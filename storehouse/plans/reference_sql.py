@@ -195,3 +195,273 @@ SELECT f.order_id, o.total_amount_usd, """ + _sum_money("f.final_price_usd") + "
 FROM fct_sales f JOIN cur_orders o ON o.order_id = f.order_id
 GROUP BY f.order_id, o.total_amount_usd
 """)
+
+
+def _u(key: str, seed: int = SEED) -> str:
+    """u(key, seed) = first 8 hex digits of MD5('<key>|<seed>') / 2^32."""
+    return f"(CAST(('0x' || substr(md5(CAST({key} AS VARCHAR) || '|{seed}'), 1, 8)) AS UBIGINT) / 4294967296.0)"
+
+
+_CUR_LINES = f"cur_lines AS {_latest('bronze_order_items', 'order_item_id')}"
+_CUR_ORDERS = f"cur_orders AS {_latest('bronze_orders', 'order_id')}"
+_LATEST_PRODUCTS = ("latest_products AS (SELECT * FROM product_extracts "
+                    "WHERE ingestion_ts = (SELECT max(ingestion_ts) FROM product_extracts))")
+_LATEST_USERS = ("latest_users AS (SELECT * FROM user_extracts "
+                 "WHERE ingestion_ts = (SELECT max(ingestion_ts) FROM user_extracts))")
+
+PRICE_LINES = f"""
+WITH {_CUR_LINES},
+ex AS (SELECT DISTINCT ingestion_ts AS ts FROM product_extracts),
+dated AS (SELECT l.*, (SELECT max(ts) FROM ex WHERE ts <= l.order_date) AS extract_ts FROM cur_lines l),
+cat AS (SELECT DISTINCT id, ingestion_ts, price FROM product_extracts)
+SELECT d.order_item_id, d.product_id, c.price,
+  CAST({_round_div(_micros('c.price') + ' * (100 - d.discount_pct) * d.quantity', '1000000')} AS DOUBLE) / 100.0
+    AS net_amount,
+  CAST({_round_div(_micros('c.price') + ' * d.discount_pct * d.quantity', '1000000')} AS DOUBLE) / 100.0
+    AS discount_amount
+FROM dated d LEFT JOIN cat c ON c.id = d.product_id AND c.ingestion_ts = d.extract_ts
+"""
+
+APPLY_PROMOTIONS = f"""
+WITH {_CUR_LINES},
+p AS (SELECT promo_month, promo_day, sum(extra_discount) AS pts FROM promo_windows GROUP BY 1, 2)
+SELECT l.order_item_id, l.order_date, l.discount_pct, CAST(coalesce(p.pts, 0) AS BIGINT) AS promo_points,
+       CAST(l.discount_pct + coalesce(p.pts, 0) AS BIGINT) AS effective_pct
+FROM cur_lines l LEFT JOIN p ON p.promo_month = month(l.order_date) AND p.promo_day = day(l.order_date)
+"""
+
+_OK_LINE = "unit_price IS NOT NULL AND quantity IS NOT NULL AND discount_pct IS NOT NULL"
+
+ROLLUP_ORDERS = f"""
+WITH {_CUR_LINES}
+SELECT order_id,
+  CAST({_round_div(f"sum(CASE WHEN {_OK_LINE} THEN {_micros('unit_price')} * (100 - discount_pct) * quantity END)",
+                   '1000000')} AS DOUBLE) / 100.0 AS net_total,
+  CAST({_round_div(f"sum(CASE WHEN {_OK_LINE} THEN {_micros('unit_price')} * discount_pct * quantity END)",
+                   '1000000')} AS DOUBLE) / 100.0 AS discount_total,
+  count(*) AS lines
+FROM cur_lines GROUP BY order_id
+"""
+
+_RESOLVED_RATES = """
+days AS (SELECT DISTINCT CAST(order_date AS DATE) AS rate_date FROM bronze_orders WHERE order_date IS NOT NULL),
+live AS (SELECT rate_date, currency, arg_max(rate, fetched_ts) AS rate FROM fx_rates
+         WHERE rate IS NOT NULL AND currency IN ('EUR', 'LKR') GROUP BY 1, 2),
+pv AS (SELECT rate_date, max(CASE WHEN currency = 'EUR' THEN rate END) AS eur,
+              max(CASE WHEN currency = 'LKR' THEN rate END) AS lkr FROM live GROUP BY 1),
+d AS (SELECT days.rate_date, eur, lkr, (eur IS NOT NULL AND lkr IS NOT NULL) AS ok FROM days LEFT JOIN pv USING (rate_date)),
+rates AS (
+  SELECT rate_date, 'USD' AS currency, CAST(1.0 AS DOUBLE) AS rate, NOT ok AS is_fallback FROM d
+  UNION ALL SELECT rate_date, 'EUR', CAST(CASE WHEN ok THEN eur ELSE 0.92 END AS DOUBLE), NOT ok FROM d
+  UNION ALL SELECT rate_date, 'LKR', CAST(CASE WHEN ok THEN lkr ELSE 310.0 END AS DOUBLE), NOT ok FROM d)
+"""
+
+RESOLVE_RATES = "WITH " + _RESOLVED_RATES + "SELECT * FROM rates"
+
+CONVERT_TO_USD = f"""
+WITH {_CUR_ORDERS}, {_RESOLVED_RATES}
+SELECT o.order_id, o.currency,
+  CASE WHEN o.total_amount_local IS NOT NULL THEN r.rate END AS rate,
+  CASE WHEN o.total_amount_local IS NOT NULL AND r.rate IS NOT NULL THEN
+    CAST({_round_div(_micros('o.total_amount_local') + ' * 100', _micros('r.rate'))} AS DOUBLE) / 100.0 END AS usd_amount
+FROM cur_orders o LEFT JOIN rates r ON r.rate_date = CAST(o.order_date AS DATE) AND r.currency = o.currency
+"""
+
+EXPECTED_VOLUME = """
+SELECT d AS order_day,
+  CAST(floor(200 * (CASE WHEN dayofweek(d) IN (0, 6) THEN 1.3 ELSE 1 END)
+       * (CASE WHEN day(d) >= 25 THEN 1.2 ELSE 1 END)
+       * (CASE WHEN month(d) = 11 AND day(d) = 25 THEN 3 ELSE 1 END)) AS BIGINT) AS expected_orders,
+  count(DISTINCT order_id) AS actual_orders
+FROM (SELECT CAST(order_date AS DATE) AS d, order_id FROM bronze_orders WHERE order_date IS NOT NULL) GROUP BY d
+"""
+
+PRICE_TIER_WEIGHTS = f"""
+WITH {_LATEST_PRODUCTS},
+p AS (SELECT DISTINCT id, price FROM latest_products),
+r AS (SELECT id, price, row_number() OVER (ORDER BY price DESC NULLS LAST, id) AS price_rank,
+             count(*) OVER () AS n FROM p)
+SELECT id, price, CAST(price_rank AS BIGINT) AS price_rank,
+  CASE WHEN price_rank <= n // 5 THEN CAST(0.6 AS DOUBLE) / (n // 5)
+       ELSE CAST(0.4 AS DOUBLE) / (n - n // 5) END AS weight
+FROM r
+"""
+
+WEIGHTED_CURRENCY_ASSIGN = f"""
+SELECT order_id, {_u('order_id')} AS u,
+  CASE WHEN {_u('order_id')} <= 0.7 THEN 'USD' WHEN {_u('order_id')} <= 0.9 THEN 'EUR' ELSE 'LKR' END
+    AS assigned_currency
+FROM (SELECT DISTINCT order_id FROM bronze_orders)
+"""
+
+_SEGMENTS = f"""
+segments AS (
+  SELECT user_id, {_u('user_id')} AS u,
+    CASE WHEN {_u('user_id')} < 0.2 THEN 'high' WHEN {_u('user_id')} < 0.7 THEN 'medium' ELSE 'low' END AS segment
+  FROM (SELECT DISTINCT id AS user_id FROM latest_users))
+"""
+
+ASSIGN_SEGMENTS = f"WITH {_LATEST_USERS}, {_SEGMENTS} SELECT * FROM segments"
+
+SAMPLE_BY_SEGMENT = f"""
+WITH {_LATEST_USERS}, {_SEGMENTS}, {_CUR_ORDERS}
+SELECT o.order_id, o.user_id, s.segment
+FROM cur_orders o JOIN segments s ON s.user_id = o.user_id
+WHERE {_u('o.order_id')} <= CASE s.segment WHEN 'high' THEN 0.7 WHEN 'medium' THEN 0.4 ELSE 0.15 END
+"""
+
+RETURN_RISK = f"""
+WITH {_CUR_LINES}, {_LATEST_PRODUCTS},
+cats AS (SELECT DISTINCT id, category FROM latest_products),
+last AS (SELECT order_id, arg_max(product_id, order_item_id) AS product_id,
+                max(order_item_id) AS last_item FROM cur_lines GROUP BY order_id),
+lastp AS (SELECT l.order_id, li.product_id FROM last l JOIN cur_lines li ON li.order_item_id = l.last_item)
+SELECT p.order_id, c.category AS last_category,
+  CAST(CASE WHEN lower(c.category) = 'electronics' THEN 0.08 ELSE 0.05 END AS DOUBLE) AS rate,
+  {_u('p.order_id')} < CASE WHEN lower(c.category) = 'electronics' THEN 0.08 ELSE 0.05 END AS flagged
+FROM lastp p LEFT JOIN cats c ON c.id = p.product_id
+"""
+
+
+# Check tables by the names the checks use.
+_CHECK_VIEWS = """,
+orders AS (SELECT * FROM bronze_orders),
+order_items AS (SELECT * FROM bronze_order_items),
+users AS (SELECT * FROM latest_users),
+products AS (SELECT * FROM latest_products),
+stg_orders AS (SELECT * FROM bronze_orders),
+stg_order_items AS (SELECT * FROM bronze_order_items),
+stg_users AS (SELECT id AS user_id, email FROM latest_users),
+dim_date AS (SELECT DISTINCT CAST(order_date AS DATE) AS date_day FROM bronze_orders WHERE order_date IS NOT NULL)
+"""
+
+_NOT_NULL = [
+    ("orders", "order_id"), ("order_items", "order_item_id"), ("order_items", "order_id"),
+    ("order_items", "product_id"), ("users", "id"), ("products", "id"), ("stg_orders", "order_id"),
+    ("stg_orders", "user_id"), ("stg_order_items", "order_item_id"), ("stg_order_items", "order_id"),
+    ("stg_order_items", "product_id"), ("stg_users", "user_id"), ("stg_users", "email"),
+    ("stg_products", "product_id"), ("stg_products", "category"),
+]
+
+_UNIQUE = [
+    ("orders", "order_id"), ("order_items", "order_item_id"), ("users", "id"), ("products", "id"),
+    ("fct_sales", "order_item_id"), ("dim_products", "product_key"), ("dim_products", "product_id"),
+    ("dim_customers", "customer_key"), ("dim_date", "date_day"), ("agg_daily_sales", "sale_date"),
+]
+
+_RELATIONSHIPS = [
+    ("order_items_to_orders", "order_items", "order_id", "orders", "order_id"),
+    ("order_items_to_products", "order_items", "product_id", "products", "id"),
+    ("orders_to_users", "orders", "user_id", "users", "id"),
+    ("fct_sales_to_customers", "fct_sales", "user_id", "dim_customers", "user_id"),
+    ("fct_sales_to_products", "fct_sales", "product_id", "dim_products", "product_id"),
+]
+
+
+def _checks(body: str) -> str:
+    return "WITH " + _bronze_ctes() + _CHECK_VIEWS + body
+
+
+def _not_null_rows() -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {t}"
+        for t, c in _NOT_NULL
+    )
+
+
+def _unique_rows(t: str, c: str) -> str:
+    return (f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+            f"count(*) AS occurrences FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1")
+
+
+def _relationship_rows(name: str, child: str, ccol: str, parent: str, pcol: str) -> str:
+    return (f"SELECT '{name}' AS check_name, CAST({ccol} AS VARCHAR) AS child_key, count(*) AS occurrences "
+            f"FROM {child} WHERE {ccol} IS NOT NULL AND {ccol} NOT IN "
+            f"(SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL) GROUP BY {ccol}")
+
+
+_DATE_CHECKS = [
+    ("fct_sales_to_dim_date", "SELECT CAST(order_date AS DATE) AS d FROM fct_sales", "SELECT date_day FROM dim_date"),
+    ("agg_daily_to_fct_sales", "SELECT sale_date FROM agg_daily_sales",
+     "SELECT CAST(order_date AS DATE) FROM fct_sales"),
+    ("agg_category_to_fct_sales", "SELECT sale_date FROM agg_sales_by_category",
+     "SELECT CAST(order_date AS DATE) FROM fct_sales"),
+]
+
+
+def _date_rows(name: str, child: str, parent: str) -> str:
+    return (f"SELECT DISTINCT '{name}' AS check_name, d AS missing_date FROM ({child}) c(d) "
+            f"WHERE d IS NOT NULL AND d NOT IN (SELECT p FROM ({parent}) x(p) WHERE p IS NOT NULL)")
+
+
+CHECK_NOT_NULL = _checks(_not_null_rows())
+
+CHECK_UNIQUE = _checks("\nUNION ALL ".join(_unique_rows(t, c) for t, c in _UNIQUE))
+
+CHECK_ACCEPTED_STATUS = _checks("""
+SELECT order_item_id, order_status FROM fct_sales
+WHERE order_status IS NOT NULL AND order_status NOT IN ('completed', 'returned')""")
+
+CHECK_RELATIONSHIPS = _checks("\nUNION ALL ".join(_relationship_rows(*r) for r in _RELATIONSHIPS))
+
+CHECK_DATE_COVERAGE = _checks("\nUNION ALL ".join(_date_rows(*d) for d in _DATE_CHECKS))
+
+CHECK_POSITIVE_QUANTITY = _checks("SELECT order_item_id, quantity FROM fct_sales WHERE quantity IS NULL OR quantity <= 0")
+
+CHECK_POSITIVE_AMOUNTS = """
+SELECT 'stg_orders' AS model_name, order_id AS record_id, total_amount_usd AS amount
+FROM bronze_orders WHERE total_amount_usd <= 0
+UNION ALL
+SELECT 'stg_order_items', order_item_id, final_price FROM bronze_order_items WHERE final_price <= 0
+"""
+
+CHECK_NON_NEGATIVE_REVENUE = _checks("SELECT sale_date, total_amount_usd FROM agg_daily_sales WHERE total_amount_usd < 0")
+
+CHECK_FRESHNESS = _checks(f"""
+SELECT table_name, newest,
+  CAST(date_diff('microsecond', newest, TIMESTAMP '{FRESHNESS_NOW}') AS DOUBLE) / 3600000000.0 AS age_hours,
+  CASE WHEN date_diff('microsecond', newest, TIMESTAMP '{FRESHNESS_NOW}') <= 24 * 3600000000 THEN 'pass'
+       WHEN date_diff('microsecond', newest, TIMESTAMP '{FRESHNESS_NOW}') <= 48 * 3600000000 THEN 'warn'
+       ELSE 'error' END AS status
+FROM (SELECT 'orders' AS table_name, max(ingestion_ts) AS newest FROM orders
+      UNION ALL SELECT 'order_items', max(ingestion_ts) FROM order_items
+      UNION ALL SELECT 'users', max(ingestion_ts) FROM users
+      UNION ALL SELECT 'products', max(ingestion_ts) FROM products)
+""")
+
+
+def _layer(t: str) -> str:
+    if t in ("orders", "order_items", "users", "products"):
+        return "bronze"
+    return "silver" if t.startswith("stg_") else "gold"
+
+
+def _run_checks_rows() -> str:
+    rows = []
+    for t, c in _NOT_NULL:
+        rows.append(f"SELECT '{_layer(t)}' AS layer, '{t}' AS table_name, 'not_null' AS check_name, "
+                    f"'{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {t}")
+    for t, c in _UNIQUE:
+        rows.append(f"SELECT '{_layer(t)}', '{t}', 'unique', '{c}', count(*) FROM ({_unique_rows(t, c)})")
+    rows.append("SELECT 'gold', 'fct_sales', 'accepted_values', 'order_status', count(*) FROM fct_sales "
+                "WHERE order_status IS NOT NULL AND order_status NOT IN ('completed', 'returned')")
+    for r in _RELATIONSHIPS:
+        rows.append(f"SELECT '{_layer(r[1])}', '{r[1]}', 'relationships', '{r[2]}', "
+                    f"coalesce(sum(occurrences), 0) FROM ({_relationship_rows(*r)})")
+    for (name, child, parent), (t, c) in zip(_DATE_CHECKS, [("fct_sales", "order_date"),
+                                                             ("agg_daily_sales", "sale_date"),
+                                                             ("agg_sales_by_category", "sale_date")]):
+        rows.append(f"SELECT 'gold', '{t}', 'date_relationships', '{c}', count(*) FROM ({_date_rows(name, child, parent)})")
+    rows.append("SELECT 'gold', 'fct_sales', 'positive_quantity', 'quantity', count(*) FROM fct_sales "
+                "WHERE quantity IS NULL OR quantity <= 0")
+    rows.append("SELECT 'silver', 'stg_orders', 'positive_amounts', 'total_amount_usd', count(*) FROM stg_orders "
+                "WHERE total_amount_usd <= 0")
+    rows.append("SELECT 'silver', 'stg_order_items', 'positive_amounts', 'final_price', count(*) "
+                "FROM stg_order_items WHERE final_price <= 0")
+    rows.append("SELECT 'gold', 'agg_daily_sales', 'non_negative_revenue', 'total_amount_usd', count(*) "
+                "FROM agg_daily_sales WHERE total_amount_usd < 0")
+    return "\nUNION ALL ".join(rows)
+
+
+RUN_CHECKS = _checks("SELECT layer, table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures FROM ("
+                     + _run_checks_rows() + ")")
