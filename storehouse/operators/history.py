@@ -256,3 +256,24 @@ def version_as_of(facts: DataFrame, history: DataFrame, at: str, key: str = "use
         & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
     )
     return facts.join(h, cond, "left").drop("_h_key")
+
+
+def latest_state(extracts: DataFrame, keys: Sequence[str], ts_col: str = "ingestion_ts") -> DataFrame:
+    """Keyed upsert of stacked extracts in load order that never deletes: the last known row per key.
+
+    Equals folding ``upsert_extract`` over the extracts in ascending load
+    time. ``present_in_latest`` marks keys found in the newest extract.
+    """
+    newest = extracts.agg(F.max(ts_col)).scalar()
+    others = [c for c in extracts.columns if c not in keys]
+    last = extracts.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(ts_col)).alias("_r"))
+    return last.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]).withColumn(
+        "present_in_latest", F.col(ts_col) == newest)
+
+
+def upsert_extract(target: DataFrame | None, extract: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One step of the last-known-state table: identical repeats collapse, matches are replaced, nothing is deleted."""
+    source = extract.dropDuplicates(list(keys))
+    if target is None:
+        return source
+    return merge_upsert(target, source, keys)

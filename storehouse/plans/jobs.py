@@ -16,21 +16,29 @@ from pyspark.sql import functions as F
 
 from storehouse.functions.money import allocate_usd, cents_to_double, round_micros_to_cents, to_micros
 from storehouse.operators.current import current_order_items, current_orders
+from storehouse.operators import history as history_ops
+from storehouse.operators import incremental
 from storehouse.operators.history import (
     dim_customers,
+    dim_customers_update,
     latest_customer_keys,
+    scd2_step,
+    user_snapshots,
+    version_as_of,
 )
 from storehouse.operators import quality, rules
-from storehouse.plans import checks, gold, silver
+from storehouse.plans import checks, gold, incremental_models, refresh, reports, silver
 from storehouse.plans.models import Bronze, build_models, customer_history
 from storehouse.plans.reference_sql import CUT_TIME, FRESHNESS_NOW, SEED
 from storehouse.session import new_run_folder
-from storehouse.sources.bronze import FX_RATES, PROMO_WINDOWS, read_table
+from storehouse.sources import loads
+from storehouse.sources.bronze import FX_RATES, PROMO_WINDOWS, loaded_after, loaded_up_to, read_table
 from storehouse.sources.warehouse import Warehouse
 
 DEFAULT_CUT = CUT_TIME
 DEFAULT_SEED = SEED
 DEFAULT_NOW = FRESHNESS_NOW
+DEFAULT_BATCH_TIME = "2026-01-02 02:00:00"
 
 
 def _models(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
@@ -333,3 +341,206 @@ def check_freshness(spark: SparkSession, sf_dir: str, now: str = DEFAULT_NOW) ->
 def run_checks(spark: SparkSession, sf_dir: str, layer: str = "all") -> DataFrame:
     """Failure count of every declared check instance, optionally for one layer."""
     return checks.run_checks(_check_tables(spark, sf_dir), layer)
+
+
+# --------------------------------------------------------- incremental ----
+
+def _fact_at_cut_and_now(spark: SparkSession, sf_dir: str, cut: str, wh: Warehouse):
+    b = Bronze.read(spark, sf_dir)
+    previous = wh.write(build_models(b.as_of(cut))["fct_sales"], "gold", "fct_sales")
+    now = build_models(b)
+    keys = latest_customer_keys(now["dim_customers"])
+    return b, previous, keys, now["dim_products"]
+
+
+def fct_sales_incremental(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+    """The fact stored at ``cut`` brought up to date by one incremental merge on ``order_item_id``."""
+    wh = _warehouse(spark, "fct_sales_incremental")
+    b, previous, keys, products = _fact_at_cut_and_now(spark, sf_dir, cut, wh)
+    nxt = incremental_models.fct_sales_incremental(previous, b.orders, b.items, keys, products)
+    return wh.write(nxt, "gold", "fct_sales")
+
+
+def _agg_incremental(spark: SparkSession, sf_dir: str, cut: str, name: str, full, incremental) -> DataFrame:
+    wh = _warehouse(spark, name)
+    b, previous_fact, keys, products = _fact_at_cut_and_now(spark, sf_dir, cut, wh)
+    previous = wh.write(full(previous_fact), "gold", name)
+    fact = wh.write(incremental_models.fct_sales_incremental(previous_fact, b.orders, b.items, keys, products),
+                    "gold", "fct_sales")
+    return wh.write(incremental(previous, fact), "gold", name)
+
+
+def agg_daily_sales_incremental(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+    """Daily sales stored at ``cut``, refreshed from its latest day minus one onward."""
+    return _agg_incremental(spark, sf_dir, cut, "agg_daily_sales", gold.agg_daily_sales,
+                            incremental_models.agg_daily_sales_incremental)
+
+
+def agg_sales_by_category_incremental(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+    """Per-category daily sales stored at ``cut``, refreshed inside the one-day lookback."""
+    return _agg_incremental(spark, sf_dir, cut, "agg_sales_by_category", gold.agg_sales_by_category,
+                            incremental_models.agg_sales_by_category_incremental)
+
+
+def after_watermark(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+    """Bronze order lines loaded strictly after the watermark of the fact stored at ``cut``."""
+    wh = _warehouse(spark, "after_watermark")
+    b = Bronze.read(spark, sf_dir)
+    target = wh.write(build_models(b.as_of(cut))["fct_sales"], "gold", "fct_sales")
+    return incremental.after_watermark(silver.stg_order_items(b.items), target)
+
+
+def within_lookback(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT, days: int = 1) -> DataFrame:
+    """Fact rows inside the refresh window of the daily aggregate stored at ``cut``."""
+    wh = _warehouse(spark, "within_lookback")
+    b = Bronze.read(spark, sf_dir)
+    target = wh.write(gold.agg_daily_sales(build_models(b.as_of(cut))["fct_sales"]), "gold", "agg_daily_sales")
+    fact = build_models(b)["fct_sales"]
+    rows = incremental.within_lookback(fact, F.to_date("order_date"), target, "sale_date", days,
+                                       target_is_empty=incremental.is_empty(target))
+    return rows.select("order_item_id", "order_id", "order_date", "final_price_usd")
+
+
+def dim_customers_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply each stored user extract in load order to the history, then update the dimension in place."""
+    wh = _warehouse(spark, "dim_customers_incremental")
+    extracts = Bronze.read(spark, sf_dir).user_extracts
+    load_times = [r[0] for r in extracts.select("ingestion_ts").distinct().orderBy("ingestion_ts").collect()]
+    history = None
+    dim = None
+    for as_of in load_times:
+        source = user_snapshots(extracts.where(F.col("ingestion_ts") == F.lit(as_of).cast("timestamp_ntz")))
+        history = wh.write(scd2_step(history, source, as_of), "snapshots", "scd_customers")
+        dim = wh.write(dim_customers_update(dim, history), "gold", "dim_customers")
+    if dim is None:
+        return dim_customers(customer_history(Bronze.read(spark, sf_dir)))
+    return dim
+
+
+def user_latest_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Last known record of every user ever extracted (an upsert by id that never deletes)."""
+    extracts = Bronze.read(spark, sf_dir).user_extracts
+    return history_ops.latest_state(
+        extracts.select("id", "firstName", "lastName", "email", "phone", "role", "ingestion_ts"), ["id"]
+    )
+
+
+def order_status_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """First-loaded orders updated with the status and load time of their latest re-sent record."""
+    orders = Bronze.read(spark, sf_dir).orders
+    first = orders.groupBy("order_id").agg(F.min_by(F.struct(*orders.columns), "ingestion_ts").alias("r")) \
+        .select("r.*")
+    resent = (
+        orders.groupBy("order_id")
+        .agg(F.max_by(F.struct(*orders.columns), "ingestion_ts").alias("r"), F.min("ingestion_ts").alias("_first"))
+        .where(F.col("r.ingestion_ts") > F.col("_first"))
+        .select("r.*")
+    )
+    return incremental.merge_update(first, resent, ["order_id"], ["order_status", "ingestion_ts"])
+
+
+# --------------------------------------------------------------- loads ----
+
+def load_append_orders(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+    """Bronze orders as stored at ``cut`` with every later batch appended, repeats kept."""
+    wh = _warehouse(spark, "load_append_orders")
+    orders = silver.stg_orders(Bronze.read(spark, sf_dir).orders)
+    loads.load_replace(wh, loaded_up_to(orders, cut), "orders")
+    return loads.load_append(wh, loaded_after(orders, cut), "orders")
+
+
+def load_replace_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replace the bronze users table with each stacked extract in load order; the last one remains."""
+    wh = _warehouse(spark, "load_replace_users")
+    return loads.replay_replace(wh, Bronze.read(spark, sf_dir).user_extracts, "users")
+
+
+def load_replace_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replace the bronze products table with each stacked catalog extract; the last one remains."""
+    wh = _warehouse(spark, "load_replace_products")
+    return loads.replay_replace(wh, Bronze.read(spark, sf_dir).product_extracts, "products")
+
+
+def add_audit_columns(spark: SparkSession, sf_dir: str, source: str = loads.CATALOG_SOURCE,
+                      batch_time: str = DEFAULT_BATCH_TIME) -> DataFrame:
+    """The latest catalog extract stamped with one source label and one load time."""
+    products = Bronze.read(spark, sf_dir).products()
+    stamped = loads.add_audit_columns(products, source, batch_time)
+    return stamped.select("id", "title", "category", "price", "source", "ingestion_ts")
+
+
+# ------------------------------------------------------------- reports ----
+
+def bronze_high_water(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Newest load time, rows and loads of each bronze table."""
+    b = Bronze.read(spark, sf_dir)
+    return reports.bronze_high_water({
+        "bronze_orders": b.orders, "bronze_order_items": b.items,
+        "user_extracts": b.user_extracts, "product_extracts": b.product_extracts,
+    })
+
+
+def twice_loaded_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order and line load batches holding repeated rows."""
+    b = Bronze.read(spark, sf_dir)
+    return reports.twice_loaded_batches(b.orders, "bronze_orders").unionByName(
+        reports.twice_loaded_batches(b.items, "bronze_order_items"))
+
+
+def late_line_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines loaded after their order's first load: skipped by watermark increments until a full refresh."""
+    b = Bronze.read(spark, sf_dir)
+    lines = _current_lines(b, "order_id")
+    orders = current_orders(b.orders.select("order_id", "ingestion_ts"))
+    return reports.late_lines(lines, orders, b.orders.select("order_id", "ingestion_ts"))
+
+
+def order_total_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders whose stated local total differs from the rolled-up net of their lines by more than a cent."""
+    b = Bronze.read(spark, sf_dir)
+    orders = current_orders(b.orders.select("order_id", "total_amount_local", "ingestion_ts")).drop("ingestion_ts")
+    net = rules.rollup_orders(_current_lines(b, "order_id", "unit_price", "quantity", "discount_pct"))
+    joined = orders.join(net.select("order_id", F.col("net_total").alias("line_net")), "order_id", "left")
+    diff_cents = round_micros_to_cents(to_micros("total_amount_local") - to_micros("line_net"))
+    bad = (F.col("total_amount_local").isNull() | F.col("line_net").isNull() | (F.abs(diff_cents) > 1))
+    return joined.where(bad).select("order_id", "total_amount_local", "line_net",
+                                    cents_to_double(diff_cents).alias("difference"))
+
+
+def first_products_by_id(spark: SparkSession, sf_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` products with the smallest ids in the latest catalog extract (the extract's ordered cap)."""
+    products = _latest_products(Bronze.read(spark, sf_dir)).select("id", "title", "category", "price")
+    return products.orderBy("id").limit(n)
+
+
+def sales_by_customer_version_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each sale with the customer version valid at its order time."""
+    b = Bronze.read(spark, sf_dir)
+    m = build_models(b)
+    facts = m["fct_sales"].select("order_item_id", "user_id", "order_date")
+    joined = version_as_of(facts, m["scd_customers"].select("user_id", "scd_id", "valid_from", "valid_to", "email"),
+                           "order_date")
+    return joined.select("order_item_id", "user_id", "order_date", "scd_id", "email")
+
+
+def segment_daily_sales(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Daily orders and USD revenue per customer segment."""
+    b = Bronze.read(spark, sf_dir)
+    return reports.segment_daily_sales(build_models(b)["fct_sales"], _segments(b, seed))
+
+
+def category_return_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of orders returned per product category."""
+    return reports.category_return_rates(_models(spark, sf_dir)["fct_sales"])
+
+
+def approx_daily_distinct_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate distinct orders per day from mergeable HLL sketches."""
+    return reports.approx_daily_distinct_orders(_models(spark, sf_dir)["fct_sales"])
+
+
+def refresh_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Full model build into a new warehouse; one row per relation with its row count."""
+    wh = _warehouse(spark, "refresh_models")
+    built = refresh.refresh(wh, Bronze.read(spark, sf_dir), full_refresh=True)
+    return refresh.relation_counts(spark, built)

@@ -465,3 +465,205 @@ def _run_checks_rows() -> str:
 
 RUN_CHECKS = _checks("SELECT layer, table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures FROM ("
                      + _run_checks_rows() + ")")
+
+
+def _cut(table: str) -> str:
+    return f"(SELECT * FROM {table} WHERE ingestion_ts <= TIMESTAMP '{CUT_TIME}')"
+
+
+# The fact as built from the tables as they stood at the cut time.
+_PREVIOUS_FACT = "(" + _with(
+    "SELECT * FROM fct_sales",
+    orders=_cut("bronze_orders"), items=_cut("bronze_order_items"),
+    users=_cut("user_extracts"), products=_cut("product_extracts"),
+) + ")"
+
+_FACT_COLS = ["order_item_id", "order_id", "user_id", "customer_key", "product_id", "product_key", "category",
+              "order_date", "order_status", "currency", "quantity", "unit_price", "discount_pct",
+              "final_price_local", "final_price_usd", "ingestion_ts"]
+_KEEP_ON_MATCH = {"order_item_id", "customer_key", "product_key"}
+
+
+def _merged_fact_select() -> str:
+    cols = []
+    for c in _FACT_COLS:
+        if c == "order_item_id":
+            cols.append("coalesce(p.order_item_id, d.order_item_id) AS order_item_id")
+        elif c in _KEEP_ON_MATCH:
+            cols.append(f"CASE WHEN p.order_item_id IS NOT NULL THEN p.{c} ELSE d.{c} END AS {c}")
+        else:
+            cols.append(f"CASE WHEN d.order_item_id IS NOT NULL THEN d.{c} ELSE p.{c} END AS {c}")
+    return "SELECT " + ", ".join(cols) + " FROM prev p FULL OUTER JOIN delta d ON p.order_item_id = d.order_item_id"
+
+
+FCT_SALES_INCREMENTAL = f"""
+WITH prev AS {_PREVIOUS_FACT},
+delta AS (
+  WITH {_bronze_ctes()},
+  wm AS (SELECT coalesce(max(ingestion_ts), TIMESTAMP '1900-01-01 00:00:00') AS w FROM prev),
+  d_orders AS {_latest("(SELECT * FROM bronze_orders WHERE ingestion_ts > (SELECT w FROM wm))", "order_id")},
+  d_lines AS {_latest("(SELECT * FROM bronze_order_items WHERE ingestion_ts > (SELECT w FROM wm))", "order_item_id")}
+  SELECT i.order_item_id, i.order_id, o.user_id, c.customer_key, i.product_id, p.product_key, p.category,
+         o.order_date, o.order_status, o.currency, i.quantity, i.unit_price, i.discount_pct,
+         i.final_price AS final_price_local,
+         {_allocate('i.final_price', 't.s_micros', 'o.total_amount_usd')} AS final_price_usd,
+         coalesce(o.ingestion_ts, i.ingestion_ts) AS ingestion_ts
+  FROM d_lines i JOIN d_orders o ON i.order_id = o.order_id
+  LEFT JOIN line_totals t ON t.order_id = i.order_id
+  LEFT JOIN customer_keys c ON c.user_id = o.user_id
+  LEFT JOIN dim_products p ON p.product_id = i.product_id)
+{_merged_fact_select()}
+"""
+
+
+def _agg_sql(source: str, by_category: bool, where: str = "") -> str:
+    cat = ", coalesce(category, 'Unknown') AS category" if by_category else ""
+    group = "1, 2" if by_category else "1"
+    return (f"SELECT CAST(order_date AS DATE) AS sale_date{cat}, count(DISTINCT order_id) AS total_orders, "
+            f"sum(quantity) AS total_items, {_sum_money('final_price_usd')} AS total_amount_usd "
+            f"FROM {source} {where} GROUP BY {group}")
+
+
+def _agg_incremental(by_category: bool) -> str:
+    match = "r.sale_date = p.sale_date" + (" AND r.category = p.category" if by_category else "")
+    return f"""
+WITH prev AS ({_agg_sql(_PREVIOUS_FACT, by_category)}),
+fact AS ({FCT_SALES_INCREMENTAL}),
+bound AS (SELECT CAST(max(sale_date) - INTERVAL 1 DAY AS DATE) AS b FROM prev),
+rec AS ({_agg_sql('fact', by_category,
+                  "WHERE (SELECT b FROM bound) IS NULL OR CAST(order_date AS DATE) >= (SELECT b FROM bound)")})
+SELECT * FROM prev p WHERE NOT EXISTS (SELECT 1 FROM rec r WHERE {match})
+UNION ALL SELECT * FROM rec
+"""
+
+
+AGG_DAILY_SALES_INCREMENTAL = _agg_incremental(False)
+AGG_SALES_BY_CATEGORY_INCREMENTAL = _agg_incremental(True)
+
+AFTER_WATERMARK = f"""
+WITH prev AS {_PREVIOUS_FACT}
+SELECT order_item_id, order_id, product_id, quantity, unit_price, discount_pct, final_price, order_date, source,
+       ingestion_ts
+FROM bronze_order_items
+WHERE ingestion_ts > (SELECT coalesce(max(ingestion_ts), TIMESTAMP '1900-01-01 00:00:00') FROM prev)
+"""
+
+WITHIN_LOOKBACK = f"""
+WITH target AS ({_agg_sql(_PREVIOUS_FACT, False)}),
+f AS ({FCT_SALES})
+SELECT order_item_id, order_id, order_date, final_price_usd FROM f
+WHERE (SELECT count(*) FROM target) = 0
+   OR CAST(order_date AS DATE) >= (SELECT CAST(max(sale_date) - INTERVAL 1 DAY AS DATE) FROM target)
+"""
+
+USER_LATEST_STATE = """
+SELECT id, firstName, lastName, email, phone, role, ingestion_ts,
+       ingestion_ts = (SELECT max(ingestion_ts) FROM user_extracts) AS present_in_latest
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingestion_ts DESC) AS _rn FROM user_extracts)
+WHERE _rn = 1
+"""
+
+ORDER_STATUS_CORRECTIONS = """
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingestion_ts) AS _rn
+                          FROM bronze_orders) WHERE _rn = 1),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingestion_ts DESC) AS _rn
+                     FROM bronze_orders) WHERE _rn = 1)
+SELECT f.order_id, f.user_id, f.order_date, f.currency, f.total_amount_local, f.total_amount_usd, f.discount_amount,
+       f.payment_method,
+       CASE WHEN l.ingestion_ts > f.ingestion_ts THEN l.order_status ELSE f.order_status END AS order_status,
+       f.source,
+       CASE WHEN l.ingestion_ts > f.ingestion_ts THEN l.ingestion_ts ELSE f.ingestion_ts END AS ingestion_ts
+FROM f JOIN l USING (order_id)
+"""
+
+LOAD_APPEND_ORDERS = STG_ORDERS
+
+LOAD_REPLACE_USERS = "SELECT * FROM user_extracts WHERE ingestion_ts = (SELECT max(ingestion_ts) FROM user_extracts)"
+
+LOAD_REPLACE_PRODUCTS = ("SELECT * FROM product_extracts "
+                         "WHERE ingestion_ts = (SELECT max(ingestion_ts) FROM product_extracts)")
+
+ADD_AUDIT_COLUMNS = f"""
+WITH {_LATEST_PRODUCTS}
+SELECT id, title, category, price, 'catalog_api' AS source, TIMESTAMP '2026-01-02 02:00:00' AS ingestion_ts
+FROM latest_products
+"""
+
+BRONZE_HIGH_WATER = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, max(ingestion_ts) AS high_water, count(*) AS rows, "
+    f"count(DISTINCT ingestion_ts) AS loads FROM {t}"
+    for t in ["bronze_orders", "bronze_order_items", "user_extracts", "product_extracts"]
+)
+
+_ORDER_COLS = ("order_id, user_id, order_date, currency, total_amount_local, total_amount_usd, discount_amount, "
+               "payment_method, order_status, source, ingestion_ts")
+_LINE_COLS = ("order_item_id, order_id, product_id, quantity, unit_price, discount_pct, final_price, order_date, "
+              "source, ingestion_ts")
+
+
+def _twice(table: str, cols: str) -> str:
+    return (f"SELECT '{table}' AS table_name, ingestion_ts, CAST(sum(n) AS BIGINT) AS rows, "
+            f"count(*) AS distinct_rows FROM (SELECT ingestion_ts, count(*) AS n FROM {table} GROUP BY {cols}) "
+            f"GROUP BY ingestion_ts HAVING max(n) > 1")
+
+
+TWICE_LOADED_BATCHES = _twice("bronze_orders", _ORDER_COLS) + "\nUNION ALL " + _twice("bronze_order_items", _LINE_COLS)
+
+LATE_LINE_REPORT = f"""
+WITH {_CUR_LINES}, {_CUR_ORDERS},
+fl AS (SELECT order_id, min(ingestion_ts) AS order_loaded FROM bronze_orders GROUP BY 1)
+SELECT l.order_item_id, l.order_id, fl.order_loaded, l.ingestion_ts AS line_loaded,
+       CAST(date_diff('microsecond', fl.order_loaded, l.ingestion_ts) AS DOUBLE) / 3600000000.0 AS delay_hours
+FROM cur_lines l JOIN cur_orders o ON o.order_id = l.order_id JOIN fl ON fl.order_id = l.order_id
+WHERE l.ingestion_ts > fl.order_loaded
+"""
+
+ORDER_TOTAL_MISMATCHES = f"""
+WITH {_CUR_ORDERS}, r AS ({ROLLUP_ORDERS}),
+j AS (SELECT o.order_id, o.total_amount_local, r.net_total AS line_net,
+             {_round_div(_micros('o.total_amount_local') + ' - ' + _micros('r.net_total'), '10000')} AS diff_cents
+      FROM cur_orders o LEFT JOIN r ON r.order_id = o.order_id)
+SELECT order_id, total_amount_local, line_net, CAST(diff_cents AS DOUBLE) / 100.0 AS difference FROM j
+WHERE total_amount_local IS NULL OR line_net IS NULL OR abs(diff_cents) > 1
+"""
+
+FIRST_PRODUCTS_BY_ID = f"""
+WITH {_LATEST_PRODUCTS}
+SELECT DISTINCT id, title, category, price FROM latest_products ORDER BY id LIMIT 100
+"""
+
+SALES_BY_CUSTOMER_VERSION_AS_OF = _with("""
+SELECT f.order_item_id, f.user_id, f.order_date, h.scd_id, h.email
+FROM fct_sales f LEFT JOIN scd_customers h ON h.user_id = f.user_id AND h.valid_from <= f.order_date
+  AND (h.valid_to IS NULL OR f.order_date < h.valid_to)
+""")
+
+SEGMENT_DAILY_SALES = "WITH " + _bronze_ctes() + ", " + _SEGMENTS + f"""
+SELECT CAST(f.order_date AS DATE) AS sale_date, coalesce(s.segment, 'unknown') AS segment,
+       count(DISTINCT f.order_id) AS total_orders, {_sum_money('f.final_price_usd')} AS total_amount_usd
+FROM fct_sales f LEFT JOIN segments s ON s.user_id = f.user_id
+WHERE f.order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+CATEGORY_RETURN_RATES = _with("""
+SELECT coalesce(category, 'Unknown') AS category, count(DISTINCT order_id) AS orders,
+       count(DISTINCT CASE WHEN order_status = 'returned' THEN order_id END) AS returned_orders,
+       CAST(count(DISTINCT CASE WHEN order_status = 'returned' THEN order_id END) AS DOUBLE)
+         / count(DISTINCT order_id) AS return_rate
+FROM fct_sales GROUP BY 1
+""")
+
+REFRESH_MODELS = _with("""
+SELECT 'stg_orders' AS relation, count(*) AS rows FROM bronze_orders
+UNION ALL SELECT 'stg_order_items', count(*) FROM bronze_order_items
+UNION ALL SELECT 'stg_users', count(*) FROM latest_users
+UNION ALL SELECT 'stg_products', count(*) FROM latest_products
+UNION ALL SELECT 'scd_customers', count(*) FROM scd_customers
+UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+UNION ALL SELECT 'dim_date', count(*) FROM (SELECT DISTINCT CAST(order_date AS DATE) FROM bronze_orders
+                                            WHERE order_date IS NOT NULL)
+UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers
+UNION ALL SELECT 'fct_sales', count(*) FROM fct_sales
+UNION ALL SELECT 'agg_daily_sales', count(*) FROM agg_daily_sales
+UNION ALL SELECT 'agg_sales_by_category', count(*) FROM agg_sales_by_category
+""")
