@@ -9,6 +9,7 @@ defaults here and keyword overrides.
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,8 +32,15 @@ from storehouse.plans import checks, gold, incremental_models, refresh, reports,
 from storehouse.plans.models import Bronze, build_models, customer_history
 from storehouse.plans.reference_sql import CUT_TIME, FRESHNESS_NOW, SEED
 from storehouse.session import new_run_folder
-from storehouse.sources import loads
-from storehouse.sources.bronze import FX_RATES, PROMO_WINDOWS, loaded_after, loaded_up_to, read_table
+from storehouse.sources import landing, loads
+from storehouse.sources.bronze import (
+    FX_RATES,
+    LANDING_LINES,
+    PROMO_WINDOWS,
+    loaded_after,
+    loaded_up_to,
+    read_table,
+)
 from storehouse.sources.warehouse import Warehouse
 
 DEFAULT_CUT = CUT_TIME
@@ -544,3 +552,79 @@ def refresh_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = _warehouse(spark, "refresh_models")
     built = refresh.refresh(wh, Bronze.read(spark, sf_dir), full_refresh=True)
     return refresh.relation_counts(spark, built)
+
+
+# -------------------------------------------------------------- landing ----
+
+def _landing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, LANDING_LINES)
+
+
+def read_landing_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed bronze order rows from every well-formed landed order line."""
+    return landing.read_landing(_landing(spark, sf_dir), "orders")
+
+
+def read_landing_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed bronze line rows from every well-formed landed order-line line."""
+    return landing.read_landing(_landing(spark, sf_dir), "order_items")
+
+
+def quarantine_landing_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landed order and line records that cannot be read, with file and line number."""
+    return landing.quarantine(_landing(spark, sf_dir))
+
+
+def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Unknown fields in landed order and line records, and known fields they lack."""
+    return landing.schema_drift(_landing(spark, sf_dir))
+
+
+def unwrap_user_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One typed row per user record in the saved user API pages."""
+    return landing.unwrap_user_pages(_landing(spark, sf_dir))
+
+
+def unwrap_product_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One typed row per product record in the saved catalog API pages."""
+    return landing.unwrap_product_pages(_landing(spark, sf_dir))
+
+
+def infer_landing_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Inferred top-level fields and types of each landed entity's JSON lines.
+
+    The saved lines are written back as the landing area's text files, one
+    folder per entity, and read with JSON schema inference over every line.
+    """
+    root = new_run_folder(spark, "landing")
+    lines = _landing(spark, sf_dir)
+    lines.where(~landing.is_blank(F.col("line"))).select("entity", "line").write.partitionBy("entity").text(root)
+    entities = [r[0] for r in lines.select("entity").distinct().orderBy("entity").collect()]
+    rows = []
+    for entity in entities:
+        schema = landing.infer_schema(spark, f"{root}/entity={entity}")
+        rows.extend((entity, f.name, f.dataType.simpleString(), f.nullable) for f in schema.fields)
+    return spark.createDataFrame(rows, "entity string, field_name string, data_type string, nullable boolean")
+
+
+def land_orders_day(spark: SparkSession, sf_dir: str, load_date: str | None = None) -> DataFrame:
+    """Write one load day's bronze orders as NDJSON under orders/dt=<day before> and read them back."""
+    orders = silver.stg_orders(Bronze.read(spark, sf_dir).orders)
+    if load_date is None:
+        load_date = orders.agg(F.max(F.to_date("ingestion_ts"))).first()[0]
+    day = orders.where(F.to_date("ingestion_ts") == F.lit(str(load_date)).cast("date"))
+    business_day = _dt.date.fromisoformat(str(load_date)) - _dt.timedelta(days=1)
+    path = landing.write_landing(day, new_run_folder(spark, "landing"), "orders", business_day)
+    return landing.read_landed_json(spark, path)
+
+
+def ingest_day(spark: SparkSession, sf_dir: str, day: str | None = None, batch_time: str | None = None) -> DataFrame:
+    """Load one landing day into a new warehouse: append orders and lines, replace users and products."""
+    lines = _landing(spark, sf_dir)
+    if day is None:
+        day = lines.agg(F.max("dt")).first()[0]
+    day = _dt.date.fromisoformat(str(day))
+    if batch_time is None:
+        batch_time = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time(2, 0))
+    wh = _warehouse(spark, "ingest_day")
+    return loads.ingest_day(wh, lines, day, batch_time)

@@ -667,3 +667,123 @@ UNION ALL SELECT 'fct_sales', count(*) FROM fct_sales
 UNION ALL SELECT 'agg_daily_sales', count(*) FROM agg_daily_sales
 UNION ALL SELECT 'agg_sales_by_category', count(*) FROM agg_sales_by_category
 """)
+
+
+# ----------------------------------------------------------------- landing ----
+
+def _raw(field: str) -> str:
+    return f"json_extract_string(j, '$.\"{field}\"')"
+
+
+def _typed_json(field: str, kind: str) -> str:
+    raw = _raw(field)
+    if kind == "string":
+        return raw
+    if kind == "bigint":
+        return f"(CASE WHEN regexp_matches(trim({raw}), '^[+-]?\\d+$') THEN TRY_CAST(trim({raw}) AS BIGINT) END)"
+    if kind == "double":
+        return f"TRY_CAST({raw} AS DOUBLE)"
+    return (f"(CASE WHEN regexp_matches({raw}, '\\d[T ]\\d') AND regexp_matches({raw}, '(Z|z|[+-]\\d{{2}}:?\\d{{2}})$') "
+            f"THEN timezone('UTC', TRY_CAST({raw} AS TIMESTAMPTZ)) ELSE TRY_CAST({raw} AS TIMESTAMP) END)")
+
+
+_LANDING_FIELDS = {
+    "orders": [("order_id", "string"), ("user_id", "bigint"), ("order_date", "ts"), ("currency", "string"),
+               ("total_amount_local", "double"), ("total_amount_usd", "double"), ("discount_amount", "double"),
+               ("payment_method", "string"), ("order_status", "string"), ("source", "string"),
+               ("ingestion_ts", "ts")],
+    "order_items": [("order_item_id", "string"), ("order_id", "string"), ("product_id", "bigint"),
+                    ("quantity", "bigint"), ("unit_price", "double"), ("discount_pct", "bigint"),
+                    ("final_price", "double"), ("order_date", "ts"), ("source", "string"), ("ingestion_ts", "ts")],
+}
+
+
+def _parsed_landing(entity: str) -> str:
+    fields = _LANDING_FIELDS[entity]
+    typed = ", ".join(f"{_typed_json(f, k)} AS {f}" for f, k in fields)
+    bad = " OR ".join(f"({_raw(f)} IS NOT NULL AND {_typed_json(f, k)} IS NULL)" for f, k in fields)
+    return (f"SELECT entity, dt, file_path, line_no, line, j, {typed}, "
+            f"(j IS NULL OR json_type(j) <> 'OBJECT' OR {bad}) AS malformed "
+            f"FROM (SELECT *, CASE WHEN json_valid(line) THEN line END AS j FROM landing_lines "
+            f"WHERE entity = '{entity}' AND NOT regexp_matches(line, '^\\s*$'))")
+
+
+def _read_landing(entity: str) -> str:
+    cols = ", ".join(f for f, _ in _LANDING_FIELDS[entity])
+    return f"SELECT {cols} FROM ({_parsed_landing(entity)}) WHERE NOT malformed"
+
+
+READ_LANDING_ORDERS = _read_landing("orders")
+READ_LANDING_ORDER_ITEMS = _read_landing("order_items")
+
+QUARANTINE_LANDING_LINES = "\nUNION ALL ".join(
+    f"SELECT entity, dt, file_path, line_no, line FROM ({_parsed_landing(e)}) WHERE malformed"
+    for e in ("orders", "order_items")
+)
+
+
+def _drift(entity: str) -> str:
+    known = ", ".join(f"'{f}'" for f, _ in _LANDING_FIELDS[entity])
+    return f"""
+SELECT '{entity}' AS entity, k AS field_name, 'extra' AS kind, count(*) AS lines
+FROM (SELECT DISTINCT file_path, line_no, unnest(json_keys(j)) AS k FROM ({_parsed_landing(entity)})
+      WHERE NOT malformed)
+WHERE k NOT IN ({known}) GROUP BY k
+UNION ALL
+SELECT '{entity}', k, 'missing', count(*)
+FROM (SELECT file_path, line_no, json_keys(j) AS keys FROM ({_parsed_landing(entity)}) WHERE NOT malformed),
+     (SELECT unnest([{known}]) AS k)
+WHERE NOT list_contains(keys, k) GROUP BY k"""
+
+
+SCHEMA_DRIFT_REPORT = _drift("orders") + "\nUNION ALL " + _drift("order_items")
+
+UNWRAP_USER_PAGES = """
+SELECT (CASE WHEN regexp_matches(trim(json_extract_string(u, '$.id')), '^[+-]?\\d+$')
+             THEN TRY_CAST(trim(json_extract_string(u, '$.id')) AS BIGINT) END) AS id,
+       json_extract_string(u, '$.firstName') AS firstName, json_extract_string(u, '$.lastName') AS lastName,
+       json_extract_string(u, '$.email') AS email, json_extract_string(u, '$.phone') AS phone,
+       json_extract_string(u, '$.gender') AS gender,
+       (CASE WHEN regexp_matches(trim(json_extract_string(u, '$.age')), '^[+-]?\\d+$')
+             THEN TRY_CAST(trim(json_extract_string(u, '$.age')) AS BIGINT) END) AS age,
+       TRY_CAST(json_extract_string(u, '$.birthDate') AS DATE) AS birthDate,
+       json_extract_string(u, '$.role') AS role,
+       json_extract_string(u, '$.address.postalCode') AS postal_code, dt
+FROM (SELECT dt, unnest(json_extract(line, '$.users[*]')) AS u FROM landing_lines
+      WHERE entity = 'users_api' AND json_valid(line))
+"""
+
+UNWRAP_PRODUCT_PAGES = """
+SELECT (CASE WHEN regexp_matches(trim(json_extract_string(p, '$.id')), '^[+-]?\\d+$')
+             THEN TRY_CAST(trim(json_extract_string(p, '$.id')) AS BIGINT) END) AS id,
+       json_extract_string(p, '$.title') AS title, json_extract_string(p, '$.category') AS category,
+       json_extract_string(p, '$.brand') AS brand, TRY_CAST(json_extract_string(p, '$.price') AS DOUBLE) AS price,
+       TRY_CAST(json_extract_string(p, '$.discountPercentage') AS DOUBLE) AS discountPercentage,
+       TRY_CAST(json_extract_string(p, '$.rating') AS DOUBLE) AS rating,
+       (CASE WHEN regexp_matches(trim(json_extract_string(p, '$.stock')), '^[+-]?\\d+$')
+             THEN TRY_CAST(trim(json_extract_string(p, '$.stock')) AS BIGINT) END) AS stock,
+       CASE WHEN json_type(p, '$.tags') = 'ARRAY' THEN CAST(json_extract_string(p, '$.tags[*]') AS VARCHAR[]) END AS tags,
+       dt
+FROM (SELECT dt, unnest(json_extract(line, '$.products[*]')) AS p FROM landing_lines
+      WHERE entity = 'products_api' AND json_valid(line))
+"""
+
+LAND_ORDERS_DAY = f"""
+{STG_ORDERS} WHERE CAST(ingestion_ts AS DATE) = (SELECT max(CAST(ingestion_ts AS DATE)) FROM bronze_orders)
+"""
+
+INGEST_DAY = f"""
+WITH d AS (SELECT max(dt) AS day FROM landing_lines),
+o AS (SELECT * FROM ({_parsed_landing('orders')}) WHERE dt = (SELECT day FROM d)),
+i AS (SELECT * FROM ({_parsed_landing('order_items')}) WHERE dt = (SELECT day FROM d)),
+u AS (SELECT coalesce(sum(json_array_length(line, '$.users')), 0) AS n FROM landing_lines
+      WHERE entity = 'users_api' AND dt = (SELECT day FROM d) AND json_valid(line)),
+p AS (SELECT coalesce(sum(json_array_length(line, '$.products')), 0) AS n FROM landing_lines
+      WHERE entity = 'products_api' AND dt = (SELECT day FROM d) AND json_valid(line))
+SELECT 'orders' AS entity, count(*) AS lines_read, count(*) FILTER (WHERE NOT malformed) AS rows_loaded,
+       count(*) FILTER (WHERE malformed) AS rows_rejected, 'append' AS write_mode FROM o
+UNION ALL SELECT 'order_items', count(*), count(*) FILTER (WHERE NOT malformed), count(*) FILTER (WHERE malformed),
+       'append' FROM i
+UNION ALL SELECT 'users', CAST(n AS BIGINT), CAST(n AS BIGINT), 0, 'replace' FROM u
+UNION ALL SELECT 'products', CAST(n AS BIGINT), CAST(n AS BIGINT), 0, 'replace' FROM p
+"""

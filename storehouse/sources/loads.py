@@ -50,3 +50,38 @@ def replay_replace(wh: Warehouse, extracts: DataFrame, table: str, ts_col: str =
     if current is None:
         return load_replace(wh, extracts.limit(0), table)
     return current
+
+
+def ingest_day(wh: Warehouse, landing_lines: DataFrame, day: _dt.date, batch_time: _dt.datetime) -> DataFrame:
+    """Load one landing day: append typed orders and lines, replace users and products.
+
+    Orders and lines keep the source and load time their files carry;
+    malformed lines go to the quarantine layer with file and line number.
+    User and product records are stamped with the catalog source and
+    ``batch_time``. An entity with no file that day loads nothing. Returns one
+    row per entity with lines read, rows loaded, rows rejected and the write
+    mode. Rerunning a day appends the same order and line rows again and
+    replaces users and products with the same rows.
+    """
+    from storehouse.sources import landing  # local import: landing imports this module's helpers
+
+    spark = landing_lines.sparkSession
+    today = landing_lines.where(F.col("dt") == F.lit(day))
+    summary = []
+    for entity in ("orders", "order_items"):
+        parsed = landing.parse_lines(landing.entity_lines(today, entity), landing.ENTITY_SCHEMAS[entity])
+        counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_malformed")).alias("bad")).first()
+        read, bad = int(counts["n"]), int(counts["bad"] or 0)
+        if read:
+            load_append(wh, parsed.where(~F.col("_malformed")).select("_record.*"), entity)
+            wh.append(parsed.where(F.col("_malformed")).select("entity", "dt", "file_path", "line_no", "line"),
+                      "quarantine", entity)
+        summary.append((entity, read, read - bad, bad, "append"))
+    for entity, unwrap in (("users", landing.unwrap_user_pages), ("products", landing.unwrap_product_pages)):
+        records = unwrap(today).drop("dt")
+        n = records.count()
+        if n:
+            load_replace(wh, add_audit_columns(records, CATALOG_SOURCE, batch_time), entity)
+        summary.append((entity, n, n, 0, "replace"))
+    return spark.createDataFrame(
+        summary, "entity string, lines_read bigint, rows_loaded bigint, rows_rejected bigint, write_mode string")
