@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,18 @@ def current_orders(orders: DataFrame) -> DataFrame:
 def current_order_items(items: DataFrame) -> DataFrame:
     """Current order lines: the latest load of each ``order_item_id``."""
     return latest_per_key(items, ["order_item_id"])
+
+
+def latest_within(df: DataFrame, partition_key: str, keys: Sequence[str],
+                  order_col: str = "ingestion_ts") -> DataFrame:
+    """Latest row per ``keys`` after one hash shuffle on ``partition_key``.
+
+    ``partition_key`` must be one of ``keys`` and constant across a key's
+    records (an order line never moves to another order: its records are
+    copies). The output stays hash-partitioned and sorted by
+    ``partition_key``, so a following join or window on it needs no further
+    exchange or sort.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    ranked = df.repartition(partition_key).withColumn("_latest_rank", F.row_number().over(w))
+    return ranked.where(F.col("_latest_rank") == 1).drop("_latest_rank")

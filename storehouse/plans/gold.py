@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from storehouse.functions.keys import surrogate_key
 from storehouse.functions.money import allocate_usd, sum_money, to_micros
-from storehouse.operators.current import current_order_items, current_orders
+from storehouse.operators.current import latest_within
 from storehouse.sources.schemas import FACT_COLUMNS
 
 # Bronze columns the fact reads; projecting them before the latest-row
@@ -114,8 +114,10 @@ def fct_sales(orders: DataFrame, lines: DataFrame, customer_keys: DataFrame, pro
     denominator is summed over the joined lines themselves.
     """
     if not already_current:
-        orders = current_orders(orders.select(*_FACT_ORDER_COLUMNS))
-        lines = current_order_items(lines.select(*_FACT_LINE_COLUMNS))
+        # Both sides are shuffled once, by order_id; the join and the
+        # allocation window then run inside that partitioning.
+        orders = latest_within(orders.select(*_FACT_ORDER_COLUMNS), "order_id", ["order_id"])
+        lines = latest_within(lines.select(*_FACT_LINE_COLUMNS), "order_id", ["order_id", "order_item_id"])
     return _finish_fact(_fact_rows(lines, orders, order_totals), customer_keys, products)
 
 

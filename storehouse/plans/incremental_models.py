@@ -45,11 +45,18 @@ def fact_delta(previous: DataFrame | None, orders: DataFrame, items: DataFrame,
 
 
 def fct_sales_incremental(previous: DataFrame | None, orders: DataFrame, items: DataFrame,
-                          customer_keys: DataFrame, products: DataFrame, check_keys: bool = True) -> DataFrame:
-    """Next version of the fact: the previous fact merged with the delta on ``order_item_id``."""
+                          customer_keys: DataFrame, products: DataFrame, check_keys: bool = True,
+                          staging=None) -> DataFrame:
+    """Next version of the fact: the previous fact merged with the delta on ``order_item_id``.
+
+    With a ``staging`` warehouse the delta is stored once, so the duplicate-key
+    check and the merge read it instead of computing it twice.
+    """
     delta = fact_delta(previous, orders, items, customer_keys, products)
     if previous is None:
         return delta
+    if staging is not None:
+        delta = staging.write(delta, "staging", "fct_sales_delta")
     if check_keys:
         reject_duplicate_keys(delta, ["order_item_id"])
     return merge_update(previous, delta, ["order_item_id"], FACT_UPDATE_COLUMNS)

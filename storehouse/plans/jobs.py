@@ -57,6 +57,23 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, new_run_folder(spark, name))
 
 
+def _stored(spark: SparkSession, sf_dir: str, name: str, until: str | None = None,
+            cut: str | None = None) -> dict[str, DataFrame]:
+    """Models built into a new warehouse up to ``until``; gold tables are read back from storage.
+
+    Later steps read the stored tables, so nothing upstream is computed twice.
+    ``cut`` builds from bronze as it stood at that time.
+    """
+    bronze = Bronze.read(spark, sf_dir)
+    if cut is not None:
+        bronze = bronze.as_of(cut)
+    return refresh.refresh(_warehouse(spark, name), bronze, full_refresh=True, until=until)
+
+
+def _stored_fact(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return _stored(spark, sf_dir, name, "fct_sales")["fct_sales"]
+
+
 # ---------------------------------------------------------------- silver ----
 
 def stg_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -106,35 +123,25 @@ def dim_customers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fct_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Full build of the sales fact, stored in the gold layer."""
-    wh = _warehouse(spark, "fct_sales")
-    return wh.write(_models(spark, sf_dir)["fct_sales"], "gold", "fct_sales")
+    return _stored_fact(spark, sf_dir, "fct_sales")
 
 
 def fct_sales_all_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact joined to every version of its customer (one row per line and version)."""
     bronze = Bronze.read(spark, sf_dir)
-    m = build_models(bronze)
+    m = _stored(spark, sf_dir, "fct_sales_all_versions", "dim_customers")
     all_keys = m["dim_customers"].select("user_id", "customer_key")
     return gold.fct_sales(bronze.orders, bronze.items, all_keys, m["dim_products"])
 
 
-def _stored_fact(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    wh = _warehouse(spark, name)
-    return wh.write(_models(spark, sf_dir)["fct_sales"], "gold", "fct_sales")
-
-
 def agg_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily orders, units and USD revenue (full build), stored for the daily dashboard."""
-    wh = _warehouse(spark, "agg_daily_sales")
-    fact = wh.write(_models(spark, sf_dir)["fct_sales"], "gold", "fct_sales")
-    return wh.write(gold.agg_daily_sales(fact), "gold", "agg_daily_sales")
+    return _stored(spark, sf_dir, "agg_daily_sales", "agg_daily_sales")["agg_daily_sales"]
 
 
 def agg_sales_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily sales per category (full build), stored for the category dashboard."""
-    wh = _warehouse(spark, "agg_sales_by_category")
-    fact = wh.write(_models(spark, sf_dir)["fct_sales"], "gold", "fct_sales")
-    return wh.write(gold.agg_sales_by_category(fact), "gold", "agg_sales_by_category")
+    return _stored(spark, sf_dir, "agg_sales_by_category")["agg_sales_by_category"]
 
 
 # ---------------------------------------------------------- allocation ----
@@ -168,7 +175,7 @@ def allocate_order_usd(spark: SparkSession, sf_dir: str) -> DataFrame:
 def allocation_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per order: USD total against the sum of its allocated lines, with the gap in cents."""
     b = Bronze.read(spark, sf_dir)
-    fact = _models(spark, sf_dir)["fct_sales"]
+    fact = _stored_fact(spark, sf_dir, "allocation_reconciliation")
     orders = current_orders(b.orders.select("order_id", "total_amount_usd", "ingestion_ts")).drop("ingestion_ts")
     per_order = fact.groupBy("order_id").agg(
         F.sum(to_micros("final_price_usd")).alias("_alloc_micros"),
@@ -290,7 +297,7 @@ def return_risk(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> D
 
 def _check_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
     b = Bronze.read(spark, sf_dir)
-    models = build_models(b)
+    models = _stored(spark, sf_dir, "checks")
     return checks.check_tables(models, b.users(), b.products(), b.orders, b.items)
 
 
@@ -354,18 +361,18 @@ def run_checks(spark: SparkSession, sf_dir: str, layer: str = "all") -> DataFram
 # --------------------------------------------------------- incremental ----
 
 def _fact_at_cut_and_now(spark: SparkSession, sf_dir: str, cut: str, wh: Warehouse):
+    """The fact stored in ``wh`` as built at ``cut``, and the dimensions built from all extracts."""
     b = Bronze.read(spark, sf_dir)
-    previous = wh.write(build_models(b.as_of(cut))["fct_sales"], "gold", "fct_sales")
-    now = build_models(b)
-    keys = latest_customer_keys(now["dim_customers"])
-    return b, previous, keys, now["dim_products"]
+    previous = refresh.refresh(wh, b.as_of(cut), full_refresh=True, until="fct_sales")["fct_sales"]
+    now = _stored(spark, sf_dir, "dimensions_now", "dim_customers")
+    return b, previous, latest_customer_keys(now["dim_customers"]), now["dim_products"]
 
 
 def fct_sales_incremental(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
     """The fact stored at ``cut`` brought up to date by one incremental merge on ``order_item_id``."""
     wh = _warehouse(spark, "fct_sales_incremental")
     b, previous, keys, products = _fact_at_cut_and_now(spark, sf_dir, cut, wh)
-    nxt = incremental_models.fct_sales_incremental(previous, b.orders, b.items, keys, products)
+    nxt = incremental_models.fct_sales_incremental(previous, b.orders, b.items, keys, products, staging=wh)
     return wh.write(nxt, "gold", "fct_sales")
 
 
@@ -373,8 +380,8 @@ def _agg_incremental(spark: SparkSession, sf_dir: str, cut: str, name: str, full
     wh = _warehouse(spark, name)
     b, previous_fact, keys, products = _fact_at_cut_and_now(spark, sf_dir, cut, wh)
     previous = wh.write(full(previous_fact), "gold", name)
-    fact = wh.write(incremental_models.fct_sales_incremental(previous_fact, b.orders, b.items, keys, products),
-                    "gold", "fct_sales")
+    fact = wh.write(incremental_models.fct_sales_incremental(previous_fact, b.orders, b.items, keys, products,
+                                                             staging=wh), "gold", "fct_sales")
     return wh.write(incremental(previous, fact), "gold", name)
 
 
@@ -392,18 +399,15 @@ def agg_sales_by_category_incremental(spark: SparkSession, sf_dir: str, cut: str
 
 def after_watermark(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
     """Bronze order lines loaded strictly after the watermark of the fact stored at ``cut``."""
-    wh = _warehouse(spark, "after_watermark")
     b = Bronze.read(spark, sf_dir)
-    target = wh.write(build_models(b.as_of(cut))["fct_sales"], "gold", "fct_sales")
+    target = _stored(spark, sf_dir, "after_watermark", "fct_sales", cut=cut)["fct_sales"]
     return incremental.after_watermark(silver.stg_order_items(b.items), target)
 
 
 def within_lookback(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT, days: int = 1) -> DataFrame:
     """Fact rows inside the refresh window of the daily aggregate stored at ``cut``."""
-    wh = _warehouse(spark, "within_lookback")
-    b = Bronze.read(spark, sf_dir)
-    target = wh.write(gold.agg_daily_sales(build_models(b.as_of(cut))["fct_sales"]), "gold", "agg_daily_sales")
-    fact = build_models(b)["fct_sales"]
+    target = _stored(spark, sf_dir, "within_lookback_target", "agg_daily_sales", cut=cut)["agg_daily_sales"]
+    fact = _stored_fact(spark, sf_dir, "within_lookback")
     rows = incremental.within_lookback(fact, F.to_date("order_date"), target, "sale_date", days,
                                        target_is_empty=incremental.is_empty(target))
     return rows.select("order_item_id", "order_id", "order_date", "final_price_usd")
@@ -523,8 +527,7 @@ def first_products_by_id(spark: SparkSession, sf_dir: str, n: int = 100) -> Data
 
 def sales_by_customer_version_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sale with the customer version valid at its order time."""
-    b = Bronze.read(spark, sf_dir)
-    m = build_models(b)
+    m = _stored(spark, sf_dir, "sales_by_customer_version", "fct_sales")
     facts = m["fct_sales"].select("order_item_id", "user_id", "order_date")
     joined = version_as_of(facts, m["scd_customers"].select("user_id", "scd_id", "valid_from", "valid_to", "email"),
                            "order_date")
@@ -534,17 +537,17 @@ def sales_by_customer_version_as_of(spark: SparkSession, sf_dir: str) -> DataFra
 def segment_daily_sales(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Daily orders and USD revenue per customer segment."""
     b = Bronze.read(spark, sf_dir)
-    return reports.segment_daily_sales(build_models(b)["fct_sales"], _segments(b, seed))
+    return reports.segment_daily_sales(_stored_fact(spark, sf_dir, "segment_daily_sales"), _segments(b, seed))
 
 
 def category_return_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Share of orders returned per product category."""
-    return reports.category_return_rates(_models(spark, sf_dir)["fct_sales"])
+    return reports.category_return_rates(_stored_fact(spark, sf_dir, "category_return_rates"))
 
 
 def approx_daily_distinct_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate distinct orders per day from mergeable HLL sketches."""
-    return reports.approx_daily_distinct_orders(_models(spark, sf_dir)["fct_sales"])
+    return reports.approx_daily_distinct_orders(_stored_fact(spark, sf_dir, "approx_daily_distinct_orders"))
 
 
 def refresh_models(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,22 +54,32 @@ def update_history(wh: Warehouse, bronze: Bronze) -> DataFrame:
     return wh.write(nxt, "snapshots", "scd_customers")
 
 
-def refresh(wh: Warehouse, bronze: Bronze, full_refresh: bool = False) -> dict[str, DataFrame]:
+def refresh(wh: Warehouse, bronze: Bronze, full_refresh: bool = False,
+            until: str | None = None) -> dict[str, DataFrame]:
     """Build every model; returns the relations by name (silver lazily, gold as stored).
 
     ``full_refresh`` rebuilds the dimension, fact and aggregates from scratch;
     otherwise they are maintained incrementally from their stored versions.
-    Running it twice over the same bronze gives the same tables.
+    ``until`` stops after the named relation (in ``MODEL_ORDER``). Running it
+    twice over the same bronze gives the same tables.
     """
     out: dict[str, DataFrame] = {}
+
+    def done(name: str) -> bool:
+        return until is not None and MODEL_ORDER.index(name) >= MODEL_ORDER.index(until)
+
     out["stg_orders"] = wh.publish_view(silver.stg_orders(bronze.orders), "stg_orders")
     out["stg_order_items"] = wh.publish_view(silver.stg_order_items(bronze.items), "stg_order_items")
     out["stg_users"] = wh.publish_view(silver.stg_users(bronze.users()), "stg_users")
     out["stg_products"] = wh.publish_view(silver.stg_products(bronze.products()), "stg_products")
 
+    if done("stg_products"):
+        return out
     out["scd_customers"] = update_history(wh, bronze)
     out["dim_products"] = wh.write(gold.dim_products(out["stg_products"]), "gold", "dim_products")
     out["dim_date"] = wh.write(gold.dim_date(out["stg_orders"]), "gold", "dim_date")
+    if done("dim_date"):
+        return out
 
     def previous(name: str) -> DataFrame | None:
         return None if full_refresh else wh.read("gold", name)
@@ -77,16 +87,23 @@ def refresh(wh: Warehouse, bronze: Bronze, full_refresh: bool = False) -> dict[s
     out["dim_customers"] = wh.write(
         dim_customers_update(previous("dim_customers"), out["scd_customers"]), "gold", "dim_customers"
     )
+    if done("dim_customers"):
+        return out
     keys = latest_customer_keys(out["dim_customers"])
     prev_fact = previous("fct_sales")
     if prev_fact is None:
         fact = gold.fct_sales(out["stg_orders"], out["stg_order_items"], keys, out["dim_products"])
     else:
-        fact = fct_sales_incremental(prev_fact, out["stg_orders"], out["stg_order_items"], keys, out["dim_products"])
+        fact = fct_sales_incremental(prev_fact, out["stg_orders"], out["stg_order_items"], keys, out["dim_products"],
+                                     staging=wh)
     out["fct_sales"] = wh.write(fact, "gold", "fct_sales")
+    if done("fct_sales"):
+        return out
     out["agg_daily_sales"] = wh.write(
         agg_daily_sales_incremental(previous("agg_daily_sales"), out["fct_sales"]), "gold", "agg_daily_sales"
     )
+    if done("agg_daily_sales"):
+        return out
     out["agg_sales_by_category"] = wh.write(
         agg_sales_by_category_incremental(previous("agg_sales_by_category"), out["fct_sales"]),
         "gold", "agg_sales_by_category",

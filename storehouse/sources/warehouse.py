@@ -30,6 +30,8 @@ class Warehouse:
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        # Versions written by this instance: (layer, name) -> (version, schema).
+        self._written: dict[tuple[str, str], tuple[int, object]] = {}
 
     def _fs_path(self, path: str):
         p = self._jvm.org.apache.hadoop.fs.Path(path)
@@ -54,6 +56,9 @@ class Warehouse:
 
     def read(self, layer: str, name: str) -> DataFrame | None:
         """The newest complete version of a table, or None if it was never written."""
+        if (layer, name) in self._written:
+            version, schema = self._written[(layer, name)]
+            return self.spark.read.schema(schema).parquet(f"{self.table_path(layer, name)}/v{version:06d}")
         versions = self._versions(layer, name)
         if not versions:
             return None
@@ -61,9 +66,8 @@ class Warehouse:
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Store ``df`` as the next version of the table and return the stored table."""
-        versions = self._versions(layer, name)
         fs, p = self._fs_path(self.table_path(layer, name))
-        nxt = versions[-1] + 1 if versions else 1
+        nxt = 1
         if fs.exists(p):
             for status in fs.listStatus(p):
                 m = _VERSION.match(status.getPath().getName())
@@ -74,7 +78,10 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        if partition_by:
+            return self.spark.read.parquet(path)
+        self._written[(layer, name)] = (nxt, df.schema)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Append rows to a table's current version (append-only tables never rewrite old rows)."""
@@ -83,7 +90,7 @@ class Warehouse:
             return self.write(df, layer, name)
         path = f"{self.table_path(layer, name)}/v{versions[-1]:06d}"
         df.write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Expose a relation without storing it."""
