@@ -3,10 +3,12 @@
 Every function is a pure DataFrame transformation; storing is left to the
 caller (see ``storehouse.plans.refresh``).
 
-Plan shape of the fact: current lines are shuffled once by ``order_id`` for
-the join with current orders, and the allocation denominator (the order's
-line total) is a window over that same partitioning, so it costs no extra
-shuffle. The two dimension lookups are left joins that adaptive execution
+Plan shape of the fact: the latest record of each order and line is an
+aggregation with map-side combining (copies collapse before any shuffle);
+current lines are then shuffled by ``order_id`` for the join with current
+orders, which are already partitioned by it, and the allocation denominator
+(the order's line total) is a window over that same partitioning, so it
+costs no extra shuffle. The two dimension lookups are left joins that adaptive execution
 turns into broadcasts when the dimension measures below the broadcast
 threshold at run time, and into skew-split sort-merge joins otherwise (one
 product or one user can hold a large share of all lines).
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from storehouse.functions.keys import surrogate_key
 from storehouse.functions.money import allocate_usd, sum_money, to_micros
-from storehouse.operators.current import latest_within
+from storehouse.operators.current import current_order_items, current_orders
 from storehouse.sources.schemas import FACT_COLUMNS
 
 # Bronze columns the fact reads; projecting them before the latest-row
@@ -114,10 +116,10 @@ def fct_sales(orders: DataFrame, lines: DataFrame, customer_keys: DataFrame, pro
     denominator is summed over the joined lines themselves.
     """
     if not already_current:
-        # Both sides are shuffled once, by order_id; the join and the
-        # allocation window then run inside that partitioning.
-        orders = latest_within(orders.select(*_FACT_ORDER_COLUMNS), "order_id", ["order_id"])
-        lines = latest_within(lines.select(*_FACT_LINE_COLUMNS), "order_id", ["order_id", "order_item_id"])
+        # Latest records come from aggregations with map-side combining, so a
+        # line or order loaded many times never piles its copies into one task.
+        orders = current_orders(orders.select(*_FACT_ORDER_COLUMNS))
+        lines = current_order_items(lines.select(*_FACT_LINE_COLUMNS))
     return _finish_fact(_fact_rows(lines, orders, order_totals), customer_keys, products)
 
 
