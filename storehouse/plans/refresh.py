@@ -11,6 +11,8 @@ lineage and lets a lost executor recompute from stored tables only.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,3 +117,26 @@ def relation_counts(spark, relations: dict[str, DataFrame]) -> DataFrame:
     """One row per relation with its row count, in build order."""
     rows = [(name, int(relations[name].count())) for name in MODEL_ORDER if name in relations]
     return spark.createDataFrame(rows, "relation string, rows bigint")
+
+
+def load_days(bronze: Bronze) -> list:
+    """Calendar days on which any bronze table received a load, ascending (one small row per day)."""
+    days = None
+    for df in (bronze.orders, bronze.items, bronze.user_extracts, bronze.product_extracts):
+        d = df.select(F.to_date("ingestion_ts").alias("load_day"))
+        days = d if days is None else days.unionByName(d)
+    return [r[0] for r in days.distinct().orderBy("load_day").collect()]
+
+
+def replay_load_days(wh: Warehouse, bronze: Bronze, days: list | None = None) -> dict[str, DataFrame]:
+    """Backfill: run the incremental refresh once per load day, in order, as the daily job would have.
+
+    Each step sees bronze as it stood at the end of that day, so late lines,
+    lookback windows and key assignment behave exactly as in daily operation.
+    The cost is one refresh per day; returns the tables after the last day.
+    """
+    out: dict[str, DataFrame] = {}
+    for day in days if days is not None else load_days(bronze):
+        end = _dt.datetime.combine(day, _dt.time(23, 59, 59, 999999))
+        out = refresh(wh, bronze.as_of(end))
+    return out

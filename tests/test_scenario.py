@@ -124,3 +124,15 @@ def test_batch_two_incremental_and_full(spark, tmp_path):
 
     again = refresh(wh, _bronze(spark, 2), full_refresh=True)
     assert {k: v.count() for k, v in again.items()} == {k: v.count() for k, v in full.items()}
+
+
+def test_replaying_load_days_equals_running_the_daily_job(spark, tmp_path):
+    from storehouse.plans.refresh import load_days, replay_load_days
+    bronze = _bronze(spark, 2)
+    assert load_days(bronze) == [dt.date(2025, 1, 6), dt.date(2025, 1, 7)]
+    replayed = replay_load_days(Warehouse(spark, str(tmp_path / "replay")), bronze)
+    wh = Warehouse(spark, str(tmp_path / "daily"))
+    refresh(wh, _bronze(spark, 1))
+    daily = refresh(wh, bronze)
+    for name in ("dim_customers", "fct_sales", "agg_daily_sales", "agg_sales_by_category"):
+        assert sorted(map(tuple, replayed[name].collect())) == sorted(map(tuple, daily[name].collect()))
