@@ -50,3 +50,18 @@ def sale_date(order_date: Column | str) -> Column:
     """Calendar date of a UTC timestamp."""
     col = F.col(order_date) if isinstance(order_date, str) else order_date
     return F.to_date(col)
+
+
+def ntz_literal(value: _dt.datetime | _dt.date | str | Column) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal from a naive datetime or ISO text.
+
+    The value goes through its ISO text, so neither the Python process's nor
+    the session's time zone can shift it.
+    """
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, _dt.datetime):
+        value = value.isoformat(sep=" ")
+    elif isinstance(value, _dt.date):
+        value = value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storehouse.functions.calendar import FAR_FUTURE_DATE
+from storehouse.functions.calendar import FAR_FUTURE_DATE, ntz_literal
 from storehouse.functions.keys import surrogate_key
 from storehouse.operators.incremental import merge_upsert
 from storehouse.operators.sequence import assign_sequence_keys
@@ -135,7 +135,7 @@ def scd2_step(
     the history is returned unchanged, so a rerun changes nothing.
     """
     tracked = list(tracked)
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz_literal(as_of)
     src = source.select(key, *tracked).dropDuplicates([key])
     new_version_cols = [key, *tracked, version_id(key, ts).alias("scd_id"), ts.alias("valid_from"),
                         F.lit(None).cast("timestamp_ntz").alias("valid_to")]

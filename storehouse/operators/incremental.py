@@ -14,23 +14,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storehouse.functions.calendar import WATERMARK_FLOOR
+from storehouse.functions.calendar import WATERMARK_FLOOR, ntz_literal
 
 
 class DuplicateKeyError(ValueError):
     """A merge source holds a key more than once."""
 
 
-def high_water(target: DataFrame, col: str, default: object) -> Column:
+def high_water(target: DataFrame, col: str, default: Column) -> Column:
     """Greatest value of ``col`` in ``target``, or ``default`` if it has none (a scalar subquery)."""
-    return target.agg(F.coalesce(F.max(col), F.lit(default))).scalar()
+    return target.agg(F.coalesce(F.max(col), default)).scalar()
 
 
 def watermark(target: DataFrame | None, col: str = "ingestion_ts") -> Column:
     """The target's latest load time, or 1900-01-01 for a missing or empty target."""
     if target is None:
-        return F.lit(WATERMARK_FLOOR).cast("timestamp_ntz")
-    return high_water(target, col, WATERMARK_FLOOR)
+        return ntz_literal(WATERMARK_FLOOR)
+    return high_water(target, col, ntz_literal(WATERMARK_FLOOR))
 
 
 def after_watermark(df: DataFrame, target: DataFrame | None, col: str = "ingestion_ts",
@@ -112,4 +112,4 @@ def replace_groups(previous: DataFrame, recomputed: DataFrame, keys: Sequence[st
 
 def as_timestamp(value: _dt.datetime | str) -> Column:
     """A timestamp literal without time zone."""
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storehouse.functions.calendar import ntz_literal
 from storehouse.functions.money import allocate_usd, cents_to_double, round_micros_to_cents, to_micros
 from storehouse.operators.current import current_order_items, current_orders
 from storehouse.operators import history as history_ops
@@ -350,7 +351,7 @@ def check_freshness(spark: SparkSession, sf_dir: str, now: str = DEFAULT_NOW) ->
         for name, df in [("orders", b.orders), ("order_items", b.items), ("users", b.users()),
                          ("products", b.products())]
     ])
-    return quality.freshness(newest, F.lit(now).cast("timestamp_ntz"))
+    return quality.freshness(newest, ntz_literal(now))
 
 
 def run_checks(spark: SparkSession, sf_dir: str, layer: str = "all") -> DataFrame:
@@ -421,7 +422,7 @@ def dim_customers_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = None
     dim = None
     for as_of in load_times:
-        source = user_snapshots(extracts.where(F.col("ingestion_ts") == F.lit(as_of).cast("timestamp_ntz")))
+        source = user_snapshots(extracts.where(F.col("ingestion_ts") == ntz_literal(as_of)))
         history = wh.write(scd2_step(history, source, as_of), "snapshots", "scd_customers")
         dim = wh.write(dim_customers_update(dim, history), "gold", "dim_customers")
     if dim is None:

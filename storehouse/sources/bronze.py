@@ -13,6 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storehouse.functions.calendar import ntz_literal
+
 BRONZE_ORDERS = "bronze_orders"
 BRONZE_ORDER_ITEMS = "bronze_order_items"
 USER_EXTRACTS = "user_extracts"
@@ -27,20 +29,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
-def _ts(value: _dt.datetime | str | Column) -> Column:
-    if isinstance(value, Column):
-        return value
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def loaded_up_to(df: DataFrame, cut: _dt.datetime | str | Column, ts_col: str = "ingestion_ts") -> DataFrame:
     """The table as it stood at ``cut``: rows loaded at or before it."""
-    return df.where(F.col(ts_col) <= _ts(cut))
+    return df.where(F.col(ts_col) <= ntz_literal(cut))
 
 
 def loaded_after(df: DataFrame, cut: _dt.datetime | str | Column, ts_col: str = "ingestion_ts") -> DataFrame:
     """Rows loaded strictly after ``cut``."""
-    return df.where(F.col(ts_col) > _ts(cut))
+    return df.where(F.col(ts_col) > ntz_literal(cut))
 
 
 def latest_extract(extracts: DataFrame, ts_col: str = "ingestion_ts") -> DataFrame:

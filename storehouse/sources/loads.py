@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storehouse.functions.calendar import ntz_literal
 from storehouse.sources.warehouse import Warehouse
 
 # Source label stamped on records fetched from the user and catalog APIs.
@@ -23,7 +24,7 @@ def add_audit_columns(df: DataFrame, source: str, batch_time: _dt.datetime | str
     """Stamp every row with one ``source`` label and one load time, replacing earlier values."""
     return df.withColumns({
         "source": F.lit(source),
-        "ingestion_ts": F.lit(batch_time).cast("timestamp_ntz"),
+        "ingestion_ts": ntz_literal(batch_time),
     })
 
 
@@ -46,7 +47,7 @@ def replay_replace(wh: Warehouse, extracts: DataFrame, table: str, ts_col: str =
     times = [r[0] for r in extracts.select(ts_col).distinct().orderBy(ts_col).collect()]
     current = None
     for ts in times:
-        current = load_replace(wh, extracts.where(F.col(ts_col) == F.lit(ts).cast("timestamp_ntz")), table)
+        current = load_replace(wh, extracts.where(F.col(ts_col) == ntz_literal(ts)), table)
     if current is None:
         return load_replace(wh, extracts.limit(0), table)
     return current
