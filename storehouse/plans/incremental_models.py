@@ -62,6 +62,14 @@ def fct_sales_incremental(previous: DataFrame | None, orders: DataFrame, items:
     return merge_update(previous, delta, ["order_item_id"], FACT_UPDATE_COLUMNS)
 
 
+def staged_fact_delta(previous: DataFrame, orders: DataFrame, items: DataFrame, customer_keys: DataFrame,
+                      products: DataFrame, staging) -> DataFrame:
+    """The fact delta after ``previous``'s watermark, stored once in ``staging`` and checked for repeated keys."""
+    delta = staging.write(fact_delta(previous, orders, items, customer_keys, products), "staging", "fct_sales_delta")
+    reject_duplicate_keys(delta, ["order_item_id"])
+    return delta
+
+
 def aggregate_incremental(previous: DataFrame | None, fact: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
                           keys: Sequence[str], lookback_days: int = 1) -> DataFrame:
     """Recompute the groups of days inside the lookback window and upsert them.

@@ -29,7 +29,7 @@ from storehouse.operators.history import (
     version_as_of,
 )
 from storehouse.operators import quality, rules
-from storehouse.plans import checks, gold, incremental_models, refresh, reports, silver
+from storehouse.plans import checks, fact_store, gold, incremental_models, refresh, reports, silver
 from storehouse.plans.models import Bronze, build_models, customer_history
 from storehouse.plans.reference_sql import CUT_TIME, FRESHNESS_NOW, SEED
 from storehouse.session import new_run_folder
@@ -373,16 +373,16 @@ def fct_sales_incremental(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_C
     """The fact stored at ``cut`` brought up to date by one incremental merge on ``order_item_id``."""
     wh = _warehouse(spark, "fct_sales_incremental")
     b, previous, keys, products = _fact_at_cut_and_now(spark, sf_dir, cut, wh)
-    nxt = incremental_models.fct_sales_incremental(previous, b.orders, b.items, keys, products, staging=wh)
-    return wh.write(nxt, "gold", "fct_sales")
+    delta = incremental_models.staged_fact_delta(previous, b.orders, b.items, keys, products, staging=wh)
+    return fact_store.merge_fact(wh, delta)
 
 
 def _agg_incremental(spark: SparkSession, sf_dir: str, cut: str, name: str, full, incremental) -> DataFrame:
     wh = _warehouse(spark, name)
     b, previous_fact, keys, products = _fact_at_cut_and_now(spark, sf_dir, cut, wh)
     previous = wh.write(full(previous_fact), "gold", name)
-    fact = wh.write(incremental_models.fct_sales_incremental(previous_fact, b.orders, b.items, keys, products,
-                                                             staging=wh), "gold", "fct_sales")
+    delta = incremental_models.staged_fact_delta(previous_fact, b.orders, b.items, keys, products, staging=wh)
+    fact = fact_store.merge_fact(wh, delta)
     return wh.write(incremental(previous, fact), "gold", name)
 
 

@@ -6,7 +6,9 @@ views only. The history is the one table that cannot be rebuilt from bronze
 (the users table is replaced on every load), so it is kept across runs even
 by a full refresh; a fresh warehouse backfills it from the stacked extracts.
 Each stored table is read back before the next model uses it, which cuts the
-lineage and lets a lost executor recompute from stored tables only.
+lineage and lets a lost executor recompute from stored tables only. The fact
+is stored partitioned by first-load day and merged partition by partition
+(see ``storehouse.plans.fact_store``).
 """
 
 from __future__ import annotations
@@ -23,11 +25,11 @@ from storehouse.operators.history import (
     scd2_step,
     user_snapshots,
 )
-from storehouse.plans import gold, silver
+from storehouse.plans import fact_store, gold, silver
 from storehouse.plans.incremental_models import (
     agg_daily_sales_incremental,
     agg_sales_by_category_incremental,
-    fct_sales_incremental,
+    staged_fact_delta,
 )
 from storehouse.plans.models import Bronze
 from storehouse.sources.warehouse import Warehouse
@@ -92,13 +94,14 @@ def refresh(wh: Warehouse, bronze: Bronze, full_refresh: bool = False,
     if done("dim_customers"):
         return out
     keys = latest_customer_keys(out["dim_customers"])
-    prev_fact = previous("fct_sales")
+    prev_fact = None if full_refresh else fact_store.read_fact(wh)
     if prev_fact is None:
         fact = gold.fct_sales(out["stg_orders"], out["stg_order_items"], keys, out["dim_products"])
+        out["fct_sales"] = fact_store.store_fact(wh, fact)
     else:
-        fact = fct_sales_incremental(prev_fact, out["stg_orders"], out["stg_order_items"], keys, out["dim_products"],
-                                     staging=wh)
-    out["fct_sales"] = wh.write(fact, "gold", "fct_sales")
+        delta = staged_fact_delta(prev_fact, out["stg_orders"], out["stg_order_items"], keys, out["dim_products"],
+                                  staging=wh)
+        out["fct_sales"] = fact_store.merge_fact(wh, delta)
     if done("fct_sales"):
         return out
     out["agg_daily_sales"] = wh.write(

@@ -83,6 +83,29 @@ class Warehouse:
         self._written[(layer, name)] = (nxt, df.schema)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def overwrite_partitions(self, df: DataFrame, layer: str, name: str, partition_col: str) -> None:
+        """Replace, in the table's current version, exactly the partitions that ``df`` holds rows for.
+
+        Other partitions are not read or rewritten. ``df`` must not be read
+        from the same table (stage it first): the partitions it replaces are
+        deleted before its rows are written.
+        """
+        versions = self._versions(layer, name)
+        if not versions:
+            self.write(df, layer, name, partition_by=[partition_col])
+            return
+        path = f"{self.table_path(layer, name)}/v{versions[-1]:06d}"
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))
+
+    def read_partitioned(self, layer: str, name: str, schema) -> DataFrame | None:
+        """The newest version of a partitioned table, read with its full schema (partition column included)."""
+        versions = self._versions(layer, name)
+        if not versions:
+            return None
+        df = self.spark.read.schema(schema).parquet(f"{self.table_path(layer, name)}/v{versions[-1]:06d}")
+        return df.select(*schema.fieldNames())
+
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Append rows to a table's current version (append-only tables never rewrite old rows)."""
         versions = self._versions(layer, name)
