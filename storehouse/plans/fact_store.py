@@ -1,7 +1,7 @@
 """Storage of the sales fact, partitioned so that merges rewrite only what they touch.
 
-The fact is stored partitioned by ``load_day``: the calendar day of the load
-time the line had when it first entered the fact. Like the surrogate keys, a
+The fact is stored partitioned by ``load_day``: the load time the line had
+when it first entered the fact, truncated to ``GRANULARITY``. Like the surrogate keys, a
 line keeps that value on every later merge, so a merged line never moves to
 another partition. A merge therefore:
 
@@ -31,6 +31,25 @@ from storehouse.sources.warehouse import Warehouse
 PARTITION = "load_day"
 LAYER, NAME = "gold", "fct_sales"
 
+# Partition granularity: the first-load day truncated to this unit ("day",
+# "week" or "month"). A daily merge rewrites the current unit's partition plus
+# those of the lines it updates. Months keep files few and large; days keep
+# the daily rewrite smallest when a month holds terabytes.
+GRANULARITY = "month"
+
+
+def _partition_value(ts_col: str = "ingestion_ts"):
+    day = F.to_date(ts_col)
+    if GRANULARITY == "day":
+        return day
+    return F.to_date(F.date_trunc(GRANULARITY, F.col(ts_col)))
+
+
+def _clustered(df: DataFrame) -> DataFrame:
+    """Rows range-partitioned by (partition, line id): about one file per partition per writing task,
+    and a partition with a large share of the rows is split across tasks."""
+    return df.repartitionByRange(PARTITION, "order_item_id")
+
 
 def _stored_schema(fact: DataFrame) -> T.StructType:
     return T.StructType([*fact.select(*FACT_COLUMNS).schema.fields, T.StructField(PARTITION, T.DateType())])
@@ -43,8 +62,8 @@ def public(stored: DataFrame) -> DataFrame:
 
 def store_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
     """Store a fully built fact as a new version; returns the stored fact (public columns)."""
-    placed = fact.select(*FACT_COLUMNS).withColumn(PARTITION, F.to_date("ingestion_ts"))
-    wh.write(placed, LAYER, NAME, partition_by=[PARTITION])
+    placed = fact.select(*FACT_COLUMNS).withColumn(PARTITION, _partition_value())
+    wh.write(_clustered(placed), LAYER, NAME, partition_by=[PARTITION])
     return read_fact(wh, placed.schema)
 
 
@@ -78,7 +97,7 @@ def merge_fact(wh: Warehouse, delta: DataFrame) -> DataFrame:
     placed = (
         delta.select(*FACT_COLUMNS)
         .join(existing, "order_item_id", "left")
-        .withColumn(PARTITION, F.coalesce(F.col(PARTITION), F.to_date("ingestion_ts")))
+        .withColumn(PARTITION, F.coalesce(F.col(PARTITION), _partition_value()))
         .select(*FACT_COLUMNS, PARTITION)
     )
     placed = wh.write(placed, "staging", "fct_sales_placed")
@@ -87,6 +106,6 @@ def merge_fact(wh: Warehouse, delta: DataFrame) -> DataFrame:
         return public(stored)
     current = stored.where(F.col(PARTITION).isin(touched))
     merged = merge_update(current, placed, ["order_item_id"], FACT_UPDATE_COLUMNS)
-    staged = wh.write(merged, "staging", "fct_sales_touched", partition_by=[PARTITION])
+    staged = wh.write(_clustered(merged), "staging", "fct_sales_touched", partition_by=[PARTITION])
     wh.overwrite_partitions(staged.select(*FACT_COLUMNS, PARTITION), LAYER, NAME, PARTITION)
     return read_fact(wh, _stored_schema(delta))

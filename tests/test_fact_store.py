@@ -2,6 +2,7 @@
 
 import os
 
+from storehouse.plans import fact_store
 from storehouse.plans.refresh import refresh
 from storehouse.sources.warehouse import Warehouse
 from tests.compare import spark_rows
@@ -18,7 +19,8 @@ def _files(root):
     return out
 
 
-def test_merge_rewrites_only_touched_partitions_and_reruns_change_nothing(spark, tmp_path):
+def test_merge_rewrites_only_touched_partitions_and_reruns_change_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fact_store, "GRANULARITY", "day")
     wh = Warehouse(spark, str(tmp_path))
     refresh(wh, _bronze(spark, 1))
     fact_root = os.path.join(str(tmp_path), "gold", "fct_sales")
