@@ -1,4 +1,4 @@
-"""Bronze and silver column contracts.
+"""Bronze and silver column definitions.
 
 Order and order-line records are flat; user and product records are nested
 API objects. Identifiers that look numeric but carry leading zeros (postal
