@@ -46,9 +46,13 @@ def _partition_value(ts_col: str = "ingestion_ts"):
 
 
 def _clustered(df: DataFrame) -> DataFrame:
-    """Rows range-partitioned by (partition, line id): about one file per partition per writing task,
-    and a partition with a large share of the rows is split across tasks."""
-    return df.repartitionByRange(PARTITION, "order_item_id")
+    """Rows grouped by partition before the write, so each partition gets few, large files.
+
+    The rebalance hint lets adaptive execution split a partition holding a
+    large share of the rows across several tasks and merge small ones,
+    without a sampling pass.
+    """
+    return df.hint("rebalance", PARTITION)
 
 
 def _stored_schema(fact: DataFrame) -> T.StructType:
