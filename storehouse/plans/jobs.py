@@ -632,3 +632,13 @@ def ingest_day(spark: SparkSession, sf_dir: str, day: str | None = None, batch_t
         batch_time = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time(2, 0))
     wh = _warehouse(spark, "ingest_day")
     return loads.ingest_day(wh, lines, day, batch_time)
+
+
+def daily_revenue_by_currency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily orders with local and USD revenue per order currency."""
+    return reports.daily_revenue_by_currency(_stored_fact(spark, sf_dir, "daily_revenue_by_currency"))
+
+
+def customer_order_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders, lines, USD revenue and first and last order time of every customer on the fact."""
+    return reports.customer_order_summary(_stored_fact(spark, sf_dir, "customer_order_summary"))

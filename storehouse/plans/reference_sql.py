@@ -787,3 +787,17 @@ UNION ALL SELECT 'order_items', count(*), count(*) FILTER (WHERE NOT malformed),
 UNION ALL SELECT 'users', CAST(n AS BIGINT), CAST(n AS BIGINT), 0, 'replace' FROM u
 UNION ALL SELECT 'products', CAST(n AS BIGINT), CAST(n AS BIGINT), 0, 'replace' FROM p
 """
+
+
+DAILY_REVENUE_BY_CURRENCY = _with(f"""
+SELECT CAST(order_date AS DATE) AS sale_date, currency, count(DISTINCT order_id) AS total_orders,
+       {_sum_money('final_price_local')} AS revenue_local, {_sum_money('final_price_usd')} AS revenue_usd
+FROM fct_sales GROUP BY 1, 2
+""")
+
+CUSTOMER_ORDER_SUMMARY = _with(f"""
+SELECT user_id, count(DISTINCT order_id) AS orders, count(*) AS lines,
+       {_sum_money('final_price_usd')} AS revenue_usd, min(order_date) AS first_order_date,
+       max(order_date) AS last_order_date
+FROM fct_sales WHERE user_id IS NOT NULL GROUP BY user_id
+""")

@@ -96,3 +96,27 @@ def approx_daily_distinct_orders(fact: DataFrame) -> DataFrame:
     return daily_order_sketches(fact).select(
         "sale_date", F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_orders")
     )
+
+
+def daily_revenue_by_currency(fact: DataFrame) -> DataFrame:
+    """Per order day and order currency: distinct orders, local revenue and USD revenue, exact in cents.
+
+    Local amounts of different currencies are never added together; NULL
+    currency and NULL day form their own groups.
+    """
+    return fact.groupBy(F.to_date("order_date").alias("sale_date"), "currency").agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        sum_money("final_price_local").alias("revenue_local"),
+        sum_money("final_price_usd").alias("revenue_usd"),
+    )
+
+
+def customer_order_summary(fact: DataFrame) -> DataFrame:
+    """Per user on the fact: distinct orders, lines, USD revenue (exact in cents), first and last order time."""
+    return fact.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        sum_money("final_price_usd").alias("revenue_usd"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
