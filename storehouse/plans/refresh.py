@@ -81,7 +81,9 @@ def refresh(wh: Warehouse, bronze: Bronze, full_refresh: bool = False,
         return out
     out["scd_customers"] = update_history(wh, bronze)
     out["dim_products"] = wh.write(gold.dim_products(out["stg_products"]), "gold", "dim_products")
-    out["dim_date"] = wh.write(gold.dim_date(out["stg_orders"]), "gold", "dim_date")
+    if until is None or until == "dim_date":
+        # Only the date checks read it; partial builds for the fact skip it.
+        out["dim_date"] = wh.write(gold.dim_date(out["stg_orders"]), "gold", "dim_date")
     if done("dim_date"):
         return out
 
