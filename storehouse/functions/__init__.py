@@ -12,8 +12,8 @@ from storehouse.functions.keys import surrogate_key, uniform_draw
 from storehouse.functions.calendar import (
     FAR_FUTURE_DATE,
     WATERMARK_FLOOR,
+    ntz_literal,
     parse_iso_utc,
-    sale_date,
 )
 
 __all__ = [
@@ -27,6 +27,6 @@ __all__ = [
     "uniform_draw",
     "FAR_FUTURE_DATE",
     "WATERMARK_FLOOR",
+    "ntz_literal",
     "parse_iso_utc",
-    "sale_date",
 ]

@@ -46,12 +46,6 @@ def parse_iso_utc(text: Column) -> Column:
     return F.when(has_offset, parsed - shift).otherwise(parsed)
 
 
-def sale_date(order_date: Column | str) -> Column:
-    """Calendar date of a UTC timestamp."""
-    col = F.col(order_date) if isinstance(order_date, str) else order_date
-    return F.to_date(col)
-
-
 def ntz_literal(value: _dt.datetime | _dt.date | str | Column) -> Column:
     """A ``TIMESTAMP_NTZ`` literal from a naive datetime or ISO text.
 

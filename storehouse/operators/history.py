@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storehouse.functions.calendar import FAR_FUTURE_DATE, ntz_literal
-from storehouse.functions.keys import surrogate_key
 from storehouse.operators.incremental import merge_upsert
 from storehouse.operators.sequence import assign_sequence_keys
 from storehouse.sources.schemas import DIM_CUSTOMERS_COLUMNS, TRACKED_USER_COLUMNS

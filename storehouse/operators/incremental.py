@@ -8,7 +8,6 @@ subqueries, evaluated once and pushed into the scans as filters.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -103,13 +102,3 @@ def merge_update(target: DataFrame, source: DataFrame, keys: Sequence[str], upda
         else:
             out.append(F.when(in_t, F.col(f"_t_{c}")).otherwise(F.col(f"_s_{c}")).alias(c))
     return joined.select(*out)
-
-
-def replace_groups(previous: DataFrame, recomputed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert recomputed aggregate groups into the stored aggregate (groups never vanish)."""
-    return merge_upsert(previous, recomputed, keys)
-
-
-def as_timestamp(value: _dt.datetime | str) -> Column:
-    """A timestamp literal without time zone."""
-    return ntz_literal(value)

@@ -10,7 +10,6 @@ becomes one row and never skews the join.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,17 +102,6 @@ def freshness(newest: DataFrame, now: Column, warn_hours: float = 24, error_hour
     return newest.select("table_name", "newest", age.alias("age_hours"), status.alias("status"))
 
 
-@dataclass(frozen=True)
-class CheckResult:
-    """One check instance and the DataFrame that counts its failures."""
-
-    layer: str
-    table_name: str
-    check_name: str
-    column_name: str
-    failures: DataFrame  # one row, one column: the failure count
-
-
 def count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("failures"))
 

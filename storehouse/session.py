@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "storehouse", shuffle_partitions: int = 8,
@@ -61,13 +61,3 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     path = os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and return it.
-
-    Used by iterative jobs (history replay) so each step's plan stays short
-    and a lost executor recomputes from the last checkpoint, not from bronze.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -194,6 +194,41 @@ def unwrap_product_pages(landing_lines: DataFrame) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------- conform ----
+
+def text_schema(dtype: T.DataType) -> T.DataType:
+    """The same shape with every leaf as text, so any JSON scalar is kept as sent."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, text_schema(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(text_schema(dtype.elementType))
+    return T.StringType()
+
+
+def conform(col: Column, dtype: T.DataType) -> Column:
+    """Cast a text-leaved value to ``dtype``, through nested structs and arrays.
+
+    Quoted numbers read as numbers, ISO text as dates and UTC timestamps; a
+    leaf that cannot be read becomes NULL.
+    """
+    if isinstance(dtype, T.StructType):
+        fields = [conform(col.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(col.isNull(), F.lit(None).cast(dtype)).otherwise(F.struct(*fields))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(col, lambda x: conform(x, dtype.elementType))
+    if isinstance(dtype, T.DateType):
+        return col.try_cast("date")
+    return _typed(col, dtype)
+
+
+def api_records(landing_lines: DataFrame, entity: str, field: str, record: T.StructType) -> DataFrame:
+    """Every record of saved API pages, typed with the full nested ``record`` schema."""
+    pages = entity_lines(landing_lines, entity)
+    parsed = pages.select(F.from_json(F.col("line"), _page_schema(field, text_schema(record))).alias("_p"))
+    recs = parsed.select(F.explode(F.col(f"_p.{field}")).alias("_r"))
+    return recs.select(*[conform(F.col(f"_r.{f.name}"), f.dataType).alias(f.name) for f in record.fields])
+
+
 # -------------------------------------------------------------- writing ----
 
 def write_landing(df: DataFrame, root: str, entity: str, dt: _dt.date | str) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storehouse.functions.calendar import ntz_literal
+from storehouse.sources.schemas import PRODUCT_RECORD_SCHEMA, USER_RECORD_SCHEMA
 from storehouse.sources.warehouse import Warehouse
 
 # Source label stamped on records fetched from the user and catalog APIs.
@@ -28,6 +29,13 @@ def add_audit_columns(df: DataFrame, source: str, batch_time: _dt.datetime | str
     })
 
 
+def bronze_entity(records: DataFrame, last_core: str) -> DataFrame:
+    """API records in bronze column order: core fields, then source and load time, then the rest."""
+    cols = [c for c in records.columns if c not in ("source", "ingestion_ts")]
+    cut = cols.index(last_core) + 1
+    return records.select(*cols[:cut], "source", "ingestion_ts", *cols[cut:])
+
+
 def load_replace(wh: Warehouse, df: DataFrame, table: str) -> DataFrame:
     """Replace a bronze table with ``df`` (a new version; readers switch once it is complete)."""
     return wh.write(df, "bronze", table)
@@ -78,11 +86,14 @@ def ingest_day(wh: Warehouse, landing_lines: DataFrame, day: _dt.date, batch_tim
             wh.append(parsed.where(F.col("_malformed")).select("entity", "dt", "file_path", "line_no", "line"),
                       "quarantine", entity)
         summary.append((entity, read, read - bad, bad, "append"))
-    for entity, unwrap in (("users", landing.unwrap_user_pages), ("products", landing.unwrap_product_pages)):
-        records = unwrap(today).drop("dt")
+    for entity, source, field, record, last_core in (
+        ("users", "users_api", "users", USER_RECORD_SCHEMA, "role"),
+        ("products", "products_api", "products", PRODUCT_RECORD_SCHEMA, "stock"),
+    ):
+        records = landing.api_records(today, source, field, record)
         n = records.count()
         if n:
-            load_replace(wh, add_audit_columns(records, CATALOG_SOURCE, batch_time), entity)
+            load_replace(wh, bronze_entity(add_audit_columns(records, CATALOG_SOURCE, batch_time), last_core), entity)
         summary.append((entity, n, n, 0, "replace"))
     return spark.createDataFrame(
         summary, "entity string, lines_read bigint, rows_loaded bigint, rows_rejected bigint, write_mode string")

@@ -65,7 +65,7 @@ _ADDRESS = T.StructType([
     T.StructField("country", T.StringType()),
 ])
 
-# One user record as the user API sends it.
+# One user record as the user API sends it, typed as bronze stores it.
 USER_RECORD_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("firstName", T.StringType()),
@@ -74,7 +74,7 @@ USER_RECORD_SCHEMA = T.StructType([
     T.StructField("phone", T.StringType()),
     T.StructField("gender", T.StringType()),
     T.StructField("age", T.LongType()),
-    T.StructField("birthDate", T.StringType()),
+    T.StructField("birthDate", T.DateType()),
     T.StructField("role", T.StringType()),
     T.StructField("maidenName", T.StringType()),
     T.StructField("username", T.StringType()),
@@ -115,7 +115,7 @@ USER_RECORD_SCHEMA = T.StructType([
     ])),
 ])
 
-# One product record as the catalog API sends it.
+# One product record as the catalog API sends it, typed as bronze stores it.
 PRODUCT_RECORD_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("title", T.StringType()),
@@ -142,15 +142,15 @@ PRODUCT_RECORD_SCHEMA = T.StructType([
         T.StructField("depth", T.DoubleType()),
     ])),
     T.StructField("meta", T.StructType([
-        T.StructField("createdAt", T.StringType()),
-        T.StructField("updatedAt", T.StringType()),
+        T.StructField("createdAt", T.TimestampNTZType()),
+        T.StructField("updatedAt", T.TimestampNTZType()),
         T.StructField("barcode", T.StringType()),
         T.StructField("qrCode", T.StringType()),
     ])),
     T.StructField("reviews", T.ArrayType(T.StructType([
         T.StructField("rating", T.LongType()),
         T.StructField("comment", T.StringType()),
-        T.StructField("date", T.StringType()),
+        T.StructField("date", T.TimestampNTZType()),
         T.StructField("reviewerName", T.StringType()),
         T.StructField("reviewerEmail", T.StringType()),
     ]))),
@@ -159,15 +159,6 @@ PRODUCT_RECORD_SCHEMA = T.StructType([
 # Columns the history tracks for each user version.
 TRACKED_USER_COLUMNS = ["first_name", "last_name", "email", "phone", "gender", "age", "birth_date", "role"]
 
-STG_USERS_COLUMNS = [
-    "user_id", "first_name", "last_name", "email", "phone", "gender", "age", "birth_date", "role",
-    "source", "ingestion_ts",
-]
-
-STG_PRODUCTS_COLUMNS = [
-    "product_id", "title", "category", "brand", "price", "discount_percentage", "rating", "stock",
-    "source", "ingestion_ts",
-]
 
 FACT_COLUMNS = [
     "order_item_id", "order_id", "user_id", "customer_key", "product_id", "product_key", "category",
@@ -187,7 +178,6 @@ DIM_CUSTOMERS_COLUMNS = [
     *TRACKED_USER_COLUMNS,
 ]
 
-HISTORY_COLUMNS = ["user_id", *TRACKED_USER_COLUMNS, "scd_id", "valid_from", "valid_to"]
 
 # Order statuses the fact accepts.
 ACCEPTED_ORDER_STATUSES = ["completed", "returned"]

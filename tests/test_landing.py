@@ -63,3 +63,37 @@ def test_ndjson_round_trip_keeps_nulls_micros_and_unicode(spark, tmp_path):
     back = landing.read_landed_json(spark, path)
     from tests.compare import spark_rows
     assert spark_rows(back) == spark_rows(orders)
+
+
+def test_conformed_api_pages_equal_the_latest_extracts(spark):
+    from storehouse.plans.models import Bronze
+    from storehouse.sources.bronze import read_table
+    from storehouse.sources.schemas import PRODUCT_RECORD_SCHEMA, USER_RECORD_SCHEMA
+    from tests.compare import data_dir, spark_rows
+
+    folder = data_dir("sf0.01")
+    lines = read_table(spark, folder, "landing_lines")
+    bronze = Bronze.read(spark, folder)
+    cases = [
+        ("users_api", "users", USER_RECORD_SCHEMA, bronze.users(),
+         ["id", "firstName", "lastName", "email", "phone", "gender", "age", "birthDate", "role", "address"]),
+        ("products_api", "products", PRODUCT_RECORD_SCHEMA, bronze.products(),
+         ["id", "title", "category", "brand", "price", "discountPercentage", "rating", "stock", "tags"]),
+    ]
+    for entity, field, record, extract, carried in cases:
+        got = landing.api_records(lines, entity, field, record)
+        assert got.columns == record.fieldNames()
+        assert spark_rows(got.select(*carried).dropDuplicates()) == spark_rows(extract.select(*carried).dropDuplicates())
+
+
+def test_conform_reads_quoted_numbers_in_nested_fields(spark):
+    # Made-up API page for the test: numbers sent as strings at every depth.
+    page = ('{"users": [{"id": "5", "age": "41", "height": "170.5", '
+            '"address": {"postalCode": "02912", "coordinates": {"lat": "1.5", "lng": -2}}}]}')
+    df = spark.createDataFrame([("users_api", dt.date(2025, 1, 4), "p", 1, page)],
+                               "entity string, dt date, file_path string, line_no long, line string")
+    from storehouse.sources.schemas import USER_RECORD_SCHEMA
+    row = landing.api_records(df, "users_api", "users", USER_RECORD_SCHEMA).collect()[0]
+    assert (row.id, row.age, row.height) == (5, 41, 170.5)
+    assert row.address.postalCode == "02912" and row.address.coordinates.lat == 1.5
+    assert row.address.coordinates.lng == -2.0 and row.hair is None
