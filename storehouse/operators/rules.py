@@ -276,3 +276,41 @@ def return_risk(lines: DataFrame, categories: DataFrame, seed: int) -> DataFrame
     return with_cat.select(
         "order_id", "last_category", rate.alias("rate"), (uniform_draw("order_id", seed) < rate).alias("flagged")
     )
+
+
+def weighted_pick(df: DataFrame, key: str, seed: int, weights: DataFrame, label_col: str, weight_col: str,
+                  order_col: str, out: str, buckets: int = 1024) -> DataFrame:
+    """Pick, for each row, the first label (in ``order_col`` order) whose cumulative weight is >= u(key, seed).
+
+    When the weights sum to less than 1, a draw above the total takes the last
+    label. ``weights`` may be as large as a catalog: cumulative weights are
+    computed once over it, each label's interval (previous cumulative,
+    cumulative] is spread over the fixed-width ``buckets`` of [0, 1) it
+    overlaps, and rows find their label with an equi-join on the bucket of u
+    plus a range condition. The join reads at most labels + buckets interval
+    rows and never pairs a row with more than the intervals of its bucket.
+    """
+    running = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = weights.select(
+        F.col(label_col).alias("_label"),
+        F.col(order_col).alias("_order"),
+        F.sum(F.col(weight_col).cast("double")).over(running).alias("_hi"),
+    )
+    # Each lower bound is exactly the previous upper bound, so intervals tile (0, total].
+    cum = cum.withColumn("_lo", F.coalesce(F.lag("_hi").over(Window.orderBy("_order")), F.lit(0.0)))
+    last = cum.orderBy(F.col("_order").desc()).limit(1)
+    tail = last.select("_label", "_order", F.lit(1.0).alias("_hi"), F.col("_hi").alias("_lo"))
+    first_label = cum.orderBy("_order").select("_label").limit(1).scalar()
+    intervals = cum.select("_label", "_order", "_hi", "_lo").unionByName(tail).where(F.col("_hi") > F.col("_lo"))
+    spread = intervals.withColumn(
+        "_bucket",
+        F.explode(F.sequence(F.floor(F.col("_lo") * buckets).cast("int"),
+                             F.least(F.floor(F.col("_hi") * buckets), F.lit(buckets - 1)).cast("int"))),
+    )
+    drawn = df.withColumn("_u", uniform_draw(key, seed)).withColumn(
+        "_bucket", F.floor(F.col("_u") * buckets).cast("int"))
+    cond = ((F.col("d._bucket") == F.col("s._bucket")) & (F.col("d._u") > F.col("s._lo"))
+            & (F.col("d._u") <= F.col("s._hi")))
+    joined = drawn.alias("d").join(spread.alias("s"), cond, "left").select("d.*", F.col("s._label").alias("_picked"))
+    picked = F.when(F.col("_u") == 0, first_label).otherwise(F.col("_picked"))
+    return joined.withColumn(out, picked).drop("_u", "_bucket", "_picked")
