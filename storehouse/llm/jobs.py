@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storehouse.llm.bpe import encode_texts
 from storehouse.llm.line_dedup import drop_common_lines
+from storehouse.llm.simhash import near_duplicate_groups
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +20,17 @@ def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its lines, how many of them ten documents or more share, and a digest of the rest."""
     kept = drop_common_lines(table(spark, folder, "documents"), min_docs=10, min_chars=1)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the smallest id in its group of near duplicates."""
+    return near_duplicate_groups(table(spark, folder, "documents"), shingle_words=3).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def token_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the number and a digest of its token ids, and a digest of the text decoded from them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coded = encode_texts(table(spark, folder, "documents"), path)
+    return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
