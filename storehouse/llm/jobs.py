@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storehouse.llm.bpe import encode_texts
+from storehouse.llm.chat_format import format_turns, read_back
+from storehouse.llm.license_scan import scan_licenses
 from storehouse.llm.line_dedup import drop_common_lines
 from storehouse.llm.simhash import near_duplicate_groups
+from storehouse.llm.warc import read_archives, write_archives
+from storehouse.session import new_run_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +38,30 @@ def token_encoding(spark: SparkSession, folder: str) -> DataFrame:
     coded = encode_texts(table(spark, folder, "documents"), path)
     return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, read the archives back, and list each record with the page it repeats, if any."""
+    archives = new_run_folder(spark, "archives")
+    write_archives(table(spark, folder, "pages"), archives)
+    return read_archives(spark, archives, payloads=False).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+#: License phrases that are counted wherever they stand.
+LICENSE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, places of well-known license phrases, and labels of all licenses found."""
+    scanned = scan_licenses(table(spark, folder, "documents"), LICENSE_PHRASES)
+    return scanned.select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
+        F.col("license_score").alias("score"), "licenses")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation: digests of its turns and learned texts, read back from the formatted text."""
+    return read_back(format_turns(turns))
