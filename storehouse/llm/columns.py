@@ -30,3 +30,12 @@ def each_bytes(column: pa.Array, step: int = 256) -> Iterator[bytes]:
     for start in range(0, len(column), step):
         for value in column.slice(start, step).cast(pa.binary()).to_pylist():
             yield value or b""
+
+
+#: Makes every ASCII character but letters and digits a space.
+_BETWEEN_WORDS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text, A-Z lower-cased: runs of ASCII letters and digits and non-ASCII characters."""
+    return text.lower().translate(_BETWEEN_WORDS).split()

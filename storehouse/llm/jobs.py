@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storehouse.llm.bpe import encode_texts
 from storehouse.llm.chat_format import format_turns, read_back
+from storehouse.llm.decontaminate import mark_leaks
 from storehouse.llm.license_scan import scan_licenses
 from storehouse.llm.line_dedup import drop_common_lines
 from storehouse.llm.simhash import near_duplicate_groups
@@ -65,3 +66,9 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Per conversation: digests of its turns and learned texts, read back from the formatted text."""
     return read_back(format_turns(turns))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each benchmark item found in a document, with its alignment score and place."""
+    marked = mark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

@@ -10,12 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storehouse.llm.columns import each_bytes
+from storehouse.llm.columns import each_bytes, words_of
 from storehouse.llm.license_rules import Rule, rules
 
-#: Makes every ASCII character but letters and digits a space.
-BETWEEN_WORDS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
-
 
 @cache
 def _by_keyword() -> dict[bytes, list[Rule]]:
@@ -76,7 +73,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str], text_col: str = "
     types = [*[pa.int64()] * 4, *[pa.list_(pa.string())] * 2, pa.list_(detection), pa.float64()]
 
     def scan(text: bytes, keywords: frozenset[bytes]) -> tuple:
-        split = text.lower().translate(BETWEEN_WORDS).split()
+        split = words_of(text)
         present = keywords.intersection(split)
         if not present:
             return len(split), 0, None, None, [], [], [], 0.0
