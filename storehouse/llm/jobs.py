@@ -12,6 +12,7 @@ from storehouse.llm.chat_format import format_turns, read_back
 from storehouse.llm.decontaminate import mark_leaks
 from storehouse.llm.license_scan import scan_licenses
 from storehouse.llm.line_dedup import drop_common_lines
+from storehouse.llm.line_quality import fit_line_model, quality_score
 from storehouse.llm.simhash import near_duplicate_groups
 from storehouse.llm.warc import read_archives, write_archives
 from storehouse.session import new_run_folder
@@ -72,3 +73,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each benchmark item found in a document, with its alignment score and place."""
     marked = mark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+#: Documents that score lower count as bad.
+QUALITY_THRESHOLD = 0.3
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model that never saw a fifth of the labels."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_line_model(docs, table(spark, folder, "labels").filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int")))
