@@ -14,6 +14,7 @@ from storehouse.llm.license_scan import scan_licenses
 from storehouse.llm.line_dedup import drop_common_lines
 from storehouse.llm.line_quality import fit_line_model, quality_score
 from storehouse.llm.simhash import near_duplicate_groups
+from storehouse.llm.syncmers import fingerprint_likeness, text_fingerprint
 from storehouse.llm.warc import read_archives, write_archives
 from storehouse.session import new_run_folder
 
@@ -86,3 +87,15 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_line_model(docs, table(spark, folder, "labels").filter(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int")))
+
+
+def fingerprint_report(versions: DataFrame) -> DataFrame:
+    """Compare documents (``doc_id``, ``text``) with an ``edited_text`` and with the ``next_text``, by fingerprints alone."""
+    marked = versions.withColumns({
+        "fingerprint": text_fingerprint(F.col("text")), "edited_fingerprint": text_fingerprint(F.col("edited_text")),
+        "next_fingerprint": text_fingerprint(F.col("next_text"))})
+    return marked.select(
+        "doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        fingerprint_likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprint_likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
