@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storehouse.llm.bpe import encode_texts
 from storehouse.llm.chat_format import format_turns, read_back
 from storehouse.llm.decontaminate import mark_leaks
+from storehouse.llm.language_model import score_texts
 from storehouse.llm.license_scan import scan_licenses
 from storehouse.llm.line_dedup import drop_common_lines
 from storehouse.llm.line_quality import fit_line_model, quality_score
@@ -99,3 +100,10 @@ def fingerprint_report(versions: DataFrame) -> DataFrame:
         F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         fingerprint_likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         fingerprint_likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a language model that never saw a seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = score_texts(table(spark, folder, "documents"), learned=~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

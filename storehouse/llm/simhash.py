@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from storehouse.llm import golay
-from storehouse.llm.columns import each_bytes
+from storehouse.llm.columns import each_bytes, row_identity
 from storehouse.llm.components import connected_components
 from storehouse.session import new_run_folder
 
@@ -115,3 +115,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, id_col: str =
     smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
     groups = labelled.join(smallest, "component").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Drop near duplicates: of each group, the document with the smallest id stays.
+
+    Documents without an id come last, in an order that their texts decide. Of
+    rows equal in id and text, one stays.
+    """
+    rank = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"),
+                    row_identity(F.col(id_col), F.col(text_col)).alias("row"))
+    ranked = docs.withColumn("__rank", rank)
+    groups = near_duplicate_groups(ranked, shingle_words, "__rank", text_col)
+    first = groups.filter(F.col("__rank") == F.col("component_id")).select("__rank").distinct()
+    return ranked.join(first, "__rank", "left_semi").dropDuplicates(["__rank"]).drop("__rank")

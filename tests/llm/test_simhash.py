@@ -5,7 +5,7 @@ import xxhash
 
 from storehouse.llm import golay
 from storehouse.llm.components import connected_components
-from storehouse.llm.simhash import fingerprint, link_fingerprints, near_duplicate_groups
+from storehouse.llm.simhash import fingerprint, keep_one_of_each_group, link_fingerprints, near_duplicate_groups
 
 
 def closure(nodes, linked):
@@ -84,3 +84,14 @@ def test_groups_take_the_smallest_id(spark):
     want = [(rows[i][0], marks[i], least[group[i]]) for i in range(len(rows))]
     assert sorted(((r[0], r[1] % (1 << 64), r[2]) for r in got), key=repr) == sorted(want, key=repr)
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(400))
+    rows = [(9, text), (4, text.upper()), (None, text), (1, "something else entirely here"), (None, None), (None, ""), (6, "A b c"),
+            (6, "A b c"), (None, "no id at all here"), (None, "no id at all here")]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, fingerprint int")
+    kept = keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text or "") for r in kept.collect()), key=repr) == sorted(
+        [(4, text.upper()), (1, rows[3][1]), (None, ""), (6, "A b c"), (None, "no id at all here")], key=repr)
