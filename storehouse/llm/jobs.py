@@ -15,7 +15,7 @@ from storehouse.llm.license_scan import scan_licenses
 from storehouse.llm.line_dedup import drop_common_lines
 from storehouse.llm.line_quality import fit_line_model, quality_score
 from storehouse.llm.simhash import near_duplicate_groups
-from storehouse.llm.syncmers import fingerprint_likeness, text_fingerprint
+from storehouse.llm.syncmers import compare_texts
 from storehouse.llm.warc import read_archives, write_archives
 from storehouse.session import new_run_folder
 
@@ -92,14 +92,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint_report(versions: DataFrame) -> DataFrame:
     """Compare documents (``doc_id``, ``text``) with an ``edited_text`` and with the ``next_text``, by fingerprints alone."""
-    marked = versions.withColumns({
-        "fingerprint": text_fingerprint(F.col("text")), "edited_fingerprint": text_fingerprint(F.col("edited_text")),
-        "next_fingerprint": text_fingerprint(F.col("next_text"))})
-    return marked.select(
+    edited, after = (F.col("__compared.others")[i] for i in range(2))
+    return versions.withColumn("__compared", compare_texts(F.col("text"), F.col("edited_text"), F.col("next_text"))).select(
         "doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-        F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-        fingerprint_likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprint_likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+        F.sha2("edited_text", 256).alias("edited_sha256"), "__compared.fingerprint",
+        edited["fingerprint"].alias("edited_fingerprint"), edited["likeness"].alias("near_edited"), after["likeness"].alias("near_next"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,3 +110,19 @@ def fingerprint_likeness(one: Column, other: Column) -> Column:
         return pa.array([likeness(a.as_py() or "", b.as_py() or "") for a, b in zip(left, right, strict=True)], pa.float64())
 
     return compared(one, other)
+
+
+def compare_texts(text: Column, *others: Column) -> Column:
+    """A text's ``fingerprint`` and, for each of the ``others``, its ``fingerprint`` and ``likeness`` to the text's."""
+    versions = pa.list_(pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())]))
+
+    @F.arrow_udf("struct<fingerprint: string, others: array<struct<fingerprint: string, likeness: double>>>")
+    def compared(texts: pa.Array, *columns: pa.Array) -> pa.Array:
+        own, rows = [], []
+        for first, *rest in zip(texts, *columns, strict=True):
+            own.append(fingerprint(first.as_py() or ""))
+            marks = [fingerprint(other.as_py() or "") for other in rest]
+            rows.append([{"fingerprint": mark, "likeness": likeness(own[-1], mark)} for mark in marks])
+        return pa.StructArray.from_arrays([pa.array(own, pa.string()), pa.array(rows, versions)], ["fingerprint", "others"])
+
+    return compared(text, *others)

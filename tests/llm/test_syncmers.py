@@ -3,7 +3,9 @@ import random
 from pyspark.sql import functions as F
 
 from storehouse.llm import syncmers
-from storehouse.llm.syncmers import INNER, RUN, anchors, fingerprint, fingerprint_likeness, likeness, text_fingerprint
+from storehouse.llm.syncmers import (
+    INNER, RUN, anchors, compare_texts, fingerprint, fingerprint_likeness, likeness, text_fingerprint,
+)
 
 
 def prose(rng, n):
@@ -41,6 +43,10 @@ def test_odd_texts(spark):
     rows = frame.select("text", text_fingerprint(F.col("text")).alias("mark")).withColumn(
         "same", fingerprint_likeness(F.col("mark"), F.col("mark"))).collect()
     assert all(r.same == 1 for r in rows)
+    for row in frame.select("text", compare_texts(F.col("text"), F.lit("a"), F.col("text")).alias("all")).collect():
+        mark = fingerprint(row.text or "")
+        assert row["all"].asDict(True) == {"fingerprint": mark, "others": [
+            {"fingerprint": fingerprint("a"), "likeness": likeness(mark, fingerprint("a"))}, {"fingerprint": mark, "likeness": 1.0}]}
     assert [r.mark == "" for r in rows] == [not t for t in texts]
     assert likeness(fingerprint("a"), fingerprint("b")) == likeness("", fingerprint("b")) == 0
     assert frame.limit(0).select(text_fingerprint(F.col("text"))).count() == 0
