@@ -17,33 +17,26 @@ from pyspark.sql import functions as F
 WATERMARK_FLOOR = _dt.datetime(1900, 1, 1, 0, 0, 0)
 FAR_FUTURE_DATE = _dt.date(9999, 12, 31)
 
-# A trailing UTC designator or numeric offset such as +00:00, -0530.
-_OFFSET_SUFFIX = r"(Z|z|[+-]\d{2}:?\d{2})$"
-_OFFSET_PARTS = r"([+-])(\d{2}):?(\d{2})$"
+# ISO 8601: a date, or a date and time with any number of fractional digits and an optional offset.
+_DATE = r"\d{4}-\d{2}-\d{2}"
+_TIME = r"\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
+_OFFSET = r"[Zz]|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
+_ISO = rf"^\s*({_DATE}(?:[Tt ]{_TIME})?)((?<=:\d\d|\.\d{{1,20}}) ?(?:{_OFFSET}))?\s*$"
 
 
 def parse_iso_utc(text: Column) -> Column:
-    """ISO-8601 text to a UTC ``TIMESTAMP_NTZ``; NULL when it cannot be read.
+    """ISO 8601 text to a UTC ``TIMESTAMP_NTZ``; NULL when it cannot be read.
 
-    Accepts a date and time separated by ``T`` or a blank, with up to six
-    fractional digits and an optional ``Z`` or ``±HH:MM`` offset. Text without
-    an offset is already UTC. Microseconds are kept.
+    Accepts a date, or a date and time separated by ``T`` or a blank, with an
+    optional ``Z``, ``±HH``, ``±HHMM`` or ``±HH:MM`` offset. Text without an
+    offset is already UTC; a zone name is not readable. Microseconds are kept.
     """
-    has_time = text.rlike(r"\d[T ]\d")
-    has_offset = has_time & text.rlike(_OFFSET_SUFFIX)
-    local = F.when(has_offset, F.regexp_replace(text, _OFFSET_SUFFIX, "")).otherwise(text)
-    parsed = local.try_cast("timestamp_ntz")
-    sign = F.when(F.regexp_extract(text, _OFFSET_PARTS, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(
-        text.rlike(_OFFSET_PARTS),
-        (
-            F.regexp_extract(text, _OFFSET_PARTS, 2).cast("int") * 60
-            + F.regexp_extract(text, _OFFSET_PARTS, 3).cast("int")
-        )
-        * sign,
-    ).otherwise(F.lit(0))
-    shift = F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
-    return F.when(has_offset, parsed - shift).otherwise(parsed)
+    local = F.regexp_extract(text, _ISO, 1).try_cast("timestamp_ntz")
+    offset = F.regexp_replace(F.regexp_extract(text, _ISO, 2), r"[Zz :]", "")
+    minutes = F.coalesce(F.substring(offset, 2, 2).try_cast("int"), F.lit(0)) * 60 + F.coalesce(
+        F.substring(offset, 4, 2).try_cast("int"), F.lit(0))
+    signed = F.when(offset.startswith("-"), -minutes).otherwise(minutes)
+    return F.when(text.rlike(_ISO), local - F.make_dt_interval(F.lit(0), F.lit(0), signed, F.lit(0)))
 
 
 def ntz_literal(value: _dt.datetime | _dt.date | str | Column) -> Column:

@@ -595,19 +595,11 @@ def unwrap_product_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def infer_landing_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Inferred top-level fields and types of each landed entity's JSON lines.
-
-    The saved lines are written back as the landing area's text files, one
-    folder per entity, and read with JSON schema inference over every line.
-    """
-    root = new_run_folder(spark, "landing")
-    lines = _landing(spark, sf_dir)
-    lines.where(~landing.is_blank(F.col("line"))).select("entity", "line").write.partitionBy("entity").text(root)
+    """Inferred top-level fields and types of each landed entity's well-formed JSON lines."""
+    lines, folder = _landing(spark, sf_dir), new_run_folder(spark, "landing")
     entities = [r[0] for r in lines.select("entity").distinct().orderBy("entity").collect()]
-    rows = []
-    for entity in entities:
-        schema = landing.infer_schema(spark, f"{root}/entity={entity}")
-        rows.extend((entity, f.name, f.dataType.simpleString(), f.nullable) for f in schema.fields)
+    rows = [(entity, f.name, f.dataType.simpleString(), f.nullable)
+            for entity in entities for f in landing.infer_schema(landing.entity_lines(lines, entity), f"{folder}/{entity}").fields]
     return spark.createDataFrame(rows, "entity string, field_name string, data_type string, nullable boolean")
 
 

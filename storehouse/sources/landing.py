@@ -17,6 +17,7 @@ whitespace-only lines are skipped. Unknown fields are dropped (and reported by
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,11 @@ NDJSON_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# How landed lines are parsed: JSON as the standard has it.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _BLANK = r"^\s*$"
+_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _as_text_schema(schema: T.StructType) -> T.StructType:
@@ -47,6 +52,8 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         # Integral text only: "12" and 12 read, 12.5 does not.
         return F.when(F.trim(raw).rlike(r"^[+-]?\d+$"), F.trim(raw).try_cast(dtype))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.when(raw.rlike(_DECIMAL), F.trim(raw).try_cast(dtype))
     return raw.try_cast(dtype)
 
 
@@ -54,6 +61,19 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | line.rlike(_BLANK)
 
 
+def is_one_object(line: Column) -> Column:
+    """True for a line that holds exactly one complete JSON object, with JSON white space around it.
+
+    Spark's parser stops after the first value, so the line is read as the
+    first of two elements of an array: whatever else it holds breaks the array
+    or adds elements.
+    """
+    end = "end of line"
+    both = F.from_json(F.concat(F.lit("["), line, F.lit(f',"{end}"]')), T.ArrayType(T.StringType()), STRICT_JSON)
+    whole = (F.size(both) == 2) & (F.get(both, F.lit(1)) == end)
+    return F.coalesce(whole & F.btrim(line, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line") -> DataFrame:
     """Add ``_record`` (the typed struct) and ``_malformed`` to non-blank landed lines.
 
@@ -61,16 +81,14 @@ def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line")
     rows and the quarantine together account for each non-blank line once.
     """
     line = F.col(line_col)
-    raw = F.from_json(line, _as_text_schema(schema))
-    trimmed = F.trim(line)
-    is_object = F.json_object_keys(line).isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    raw = F.from_json(line, _as_text_schema(schema), STRICT_JSON)
     parsed = lines.where(~is_blank(line)).withColumn("_raw", raw)
     typed = [_typed(F.col(f"_raw.{f.name}"), f.dataType).alias(f.name) for f in schema.fields]
     unreadable = None
     for f in schema.fields:
         bad = F.col(f"_raw.{f.name}").isNotNull() & _typed(F.col(f"_raw.{f.name}"), f.dataType).isNull()
         unreadable = bad if unreadable is None else unreadable | bad
-    malformed = ~is_object | F.col("_raw").isNull() | F.coalesce(unreadable, F.lit(False))
+    malformed = ~is_one_object(line) | F.col("_raw").isNull() | F.coalesce(unreadable, F.lit(False))
     return parsed.withColumns({"_record": F.struct(*typed), "_malformed": malformed}).drop("_raw")
 
 
@@ -221,28 +239,48 @@ def conform(col: Column, dtype: T.DataType) -> Column:
     return _typed(col, dtype)
 
 
+def unreadable(raw: Column, dtype: T.DataType) -> Column:
+    """True when a text-leaved value holds a leaf that ``conform`` cannot read as its type."""
+    if isinstance(dtype, T.StructType):
+        parts = [unreadable(raw.getField(f.name), f.dataType) for f in dtype.fields]
+        return raw.isNotNull() & reduce(lambda a, b: a | b, parts)
+    if isinstance(dtype, T.ArrayType):
+        return F.coalesce(F.exists(raw, lambda x: unreadable(x, dtype.elementType)), F.lit(False))
+    return raw.isNotNull() & conform(raw, dtype).isNull()
+
+
+def parse_pages(landing_lines: DataFrame, entity: str, field: str, record: T.StructType) -> DataFrame:
+    """Add ``_records`` (the page's typed records) and ``_malformed`` to the non-blank lines of saved API pages.
+
+    A page is malformed unless it is one JSON object whose ``field`` is a list
+    of records with readable values.
+    """
+    line = F.col("line")
+    raw = F.from_json(line, _page_schema(field, text_schema(record)), STRICT_JSON).getField(field)
+    pages = entity_lines(landing_lines, entity).where(~is_blank(line)).withColumn("_raw", raw)
+    bad = (~is_one_object(line) | F.col("_raw").isNull() | F.exists("_raw", lambda r: r.isNull())
+           | unreadable(F.col("_raw"), T.ArrayType(record)))
+    return pages.withColumns({
+        "_records": conform(F.col("_raw"), T.ArrayType(record)), "_malformed": F.coalesce(bad, F.lit(True))}).drop("_raw")
+
+
 def api_records(landing_lines: DataFrame, entity: str, field: str, record: T.StructType) -> DataFrame:
-    """Every record of saved API pages, typed with the full nested ``record`` schema."""
-    pages = entity_lines(landing_lines, entity)
-    parsed = pages.select(F.from_json(F.col("line"), _page_schema(field, text_schema(record))).alias("_p"))
-    recs = parsed.select(F.explode(F.col(f"_p.{field}")).alias("_r"))
-    return recs.select(*[conform(F.col(f"_r.{f.name}"), f.dataType).alias(f.name) for f in record.fields])
+    """Every record of the readable saved API pages, typed with the full nested ``record`` schema."""
+    pages = parse_pages(landing_lines, entity, field, record).where(~F.col("_malformed"))
+    return pages.select(F.inline("_records"))
 
 
 # -------------------------------------------------------------- writing ----
 
 def write_landing(df: DataFrame, root: str, entity: str, dt: _dt.date | str) -> str:
-    """Write rows as NDJSON under ``<root>/<entity>/dt=<dt>/`` and return that folder.
+    """Write rows as NDJSON to ``<root>/<entity>/dt=<dt>/`` and return that folder.
 
-    Only that day's folder is replaced (dynamic partition overwrite); other
-    days are untouched. NULLs are written as JSON null and timestamps keep
-    microseconds.
+    The day's earlier files are replaced, also by no rows; other days are
+    untouched. NULLs are written as JSON null and timestamps keep microseconds.
     """
-    folder = f"{root.rstrip('/')}/{entity}"
-    stamped = df.withColumn("dt", F.lit(str(dt)).cast("date"))
-    (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**NDJSON_OPTIONS).partitionBy("dt").json(folder))
-    return f"{folder}/dt={dt}"
+    folder = f"{root.rstrip('/')}/{entity}/dt={dt}"
+    df.write.mode("overwrite").options(**NDJSON_OPTIONS).json(folder)
+    return folder
 
 
 def read_landed_json(spark: SparkSession, path: str, schema: T.StructType = ORDERS_SCHEMA) -> DataFrame:
@@ -250,6 +288,10 @@ def read_landed_json(spark: SparkSession, path: str, schema: T.StructType = ORDE
     return spark.read.schema(schema).options(**NDJSON_OPTIONS).json(path)
 
 
-def infer_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Infer a nested schema from landed JSON lines (every line is sampled)."""
-    return spark.read.option("samplingRatio", "1.0").option("prefersDecimal", "false").json(path).schema
+def infer_schema(lines: DataFrame, folder: str) -> T.StructType:
+    """Infer a nested schema from the ``line`` column, through text files in a new ``folder``.
+
+    Every line that is one JSON object counts; others don't.
+    """
+    lines.where(is_one_object(F.col("line"))).select(F.btrim("line", F.lit(" \t\r\n"))).write.text(folder)
+    return lines.sparkSession.read.options(samplingRatio="1.0", prefersDecimal="false", **STRICT_JSON).json(folder).schema

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storehouse.functions.calendar import ntz_literal
+from storehouse.sources import landing
 from storehouse.sources.schemas import PRODUCT_RECORD_SCHEMA, USER_RECORD_SCHEMA
 from storehouse.sources.warehouse import Warehouse
 
@@ -64,36 +65,40 @@ def replay_replace(wh: Warehouse, extracts: DataFrame, table: str, ts_col: str =
 def ingest_day(wh: Warehouse, landing_lines: DataFrame, day: _dt.date, batch_time: _dt.datetime) -> DataFrame:
     """Load one landing day: append typed orders and lines, replace users and products.
 
-    Orders and lines keep the source and load time their files carry;
-    malformed lines go to the quarantine layer with file and line number.
-    User and product records are stamped with the catalog source and
-    ``batch_time``. An entity with no file that day loads nothing. Returns one
-    row per entity with lines read, rows loaded, rows rejected and the write
-    mode. Rerunning a day appends the same order and line rows again and
-    replaces users and products with the same rows.
-    """
-    from storehouse.sources import landing  # local import: landing imports this module's helpers
+    Orders and lines keep the source and load time their files carry. User and
+    product records are stamped with the catalog source and ``batch_time``.
+    Malformed lines and API pages go to the quarantine layer with file and line
+    number. One malformed page makes an extract incomplete: its table then
+    stays as it is. An entity with no file that day loads nothing.
 
+    Returns one row per entity with lines read (for API pages: records, and one
+    for each malformed page), rows loaded, rows rejected and the write mode.
+    Rerunning a day appends the same order and line rows again and replaces
+    users and products with the same rows.
+    """
     spark = landing_lines.sparkSession
     today = landing_lines.where(F.col("dt") == F.lit(day))
+
+    def quarantine(parsed: DataFrame, entity: str) -> None:
+        wh.append(parsed.where("_malformed").select("entity", "dt", "file_path", "line_no", "line"), "quarantine", entity)
+
     summary = []
     for entity in ("orders", "order_items"):
         parsed = landing.parse_lines(landing.entity_lines(today, entity), landing.ENTITY_SCHEMAS[entity])
-        counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_malformed")).alias("bad")).first()
-        read, bad = int(counts["n"]), int(counts["bad"] or 0)
+        read, bad = parsed.agg(F.count("*"), F.count_if("_malformed")).first()
         if read:
             load_append(wh, parsed.where(~F.col("_malformed")).select("_record.*"), entity)
-            wh.append(parsed.where(F.col("_malformed")).select("entity", "dt", "file_path", "line_no", "line"),
-                      "quarantine", entity)
+            quarantine(parsed, entity)
         summary.append((entity, read, read - bad, bad, "append"))
-    for entity, source, field, record, last_core in (
-        ("users", "users_api", "users", USER_RECORD_SCHEMA, "role"),
-        ("products", "products_api", "products", PRODUCT_RECORD_SCHEMA, "stock"),
-    ):
-        records = landing.api_records(today, source, field, record)
-        n = records.count()
-        if n:
+    for entity, record, last_core in (("users", USER_RECORD_SCHEMA, "role"), ("products", PRODUCT_RECORD_SCHEMA, "stock")):
+        pages = landing.parse_pages(today, f"{entity}_api", entity, record)
+        read, bad = pages.agg(
+            F.coalesce(F.sum(F.when(F.col("_malformed"), 1).otherwise(F.size("_records"))), F.lit(0)), F.count_if("_malformed")).first()
+        if bad:
+            quarantine(pages, f"{entity}_api")
+        elif read:
+            records = pages.select(F.inline("_records"))
             load_replace(wh, bronze_entity(add_audit_columns(records, CATALOG_SOURCE, batch_time), last_core), entity)
-        summary.append((entity, n, n, 0, "replace"))
+        summary.append((entity, read, 0 if bad else read, read if bad else 0, "replace"))
     return spark.createDataFrame(
         summary, "entity string, lines_read bigint, rows_loaded bigint, rows_rejected bigint, write_mode string")

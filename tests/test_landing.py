@@ -97,3 +97,57 @@ def test_conform_reads_quoted_numbers_in_nested_fields(spark):
     assert (row.id, row.age, row.height) == (5, 41, 170.5)
     assert row.address.postalCode == "02912" and row.address.coordinates.lat == 1.5
     assert row.address.coordinates.lng == -2.0 and row.hair is None
+
+
+def test_only_one_whole_json_object_is_a_record(spark, tmp_path):
+    # Made-up lines: what follows a first object, or surrounds it, decides.
+    good = ['{"order_id": "a"}', '\t {"order_id": "a"} \r', '{"order_id": "a", "x": {"y": [1, {}]}}', '{"order_id": "]}"}']
+    bad = ['{"order_id": "a"} {"order_id": "b"}', '{"order_id": "a"} junk }', '{"order_id": "a"}, {"order_id": "b"}', '{"order_id": "a"}]',
+           '{"order_id": "a"}, "x": 1', "{'order_id': 'a'}", '{"order_id": "a"', '[{"order_id": "a"}]', '"a"', "null", '{"user_id": NaN}',
+           '{"total_amount_usd": "1.5d"}', '{"total_amount_usd": "NaN"}', '{"user_id": "1.5"}', '{"order_date": "2025-01-04 02:00 Europe/Paris"}']
+    rows = [("orders", dt.date(2025, 1, 4), "f", i, line) for i, line in enumerate(good + bad)]
+    lines = spark.createDataFrame(rows, "entity string, dt date, file_path string, line_no long, line string")
+    assert {r.line_no for r in landing.quarantine(lines, ("orders",)).collect()} == set(range(len(good), len(rows)))
+    assert landing.read_landing(lines, "orders").count() == len(good)
+    assert landing.infer_schema(lines.where(f"line_no < {len(good)} or line_no = {len(rows) - 8}"), f"{tmp_path}/all").fieldNames() == ["order_id", "x"]
+
+
+def test_offsets_become_utc(spark):
+    from pyspark.sql import functions as F
+
+    from storehouse.functions.calendar import parse_iso_utc
+    cases = {"2025-01-04T02:00:00+05": dt.datetime(2025, 1, 3, 21), "2025-01-04 02:00:00.1234567Z": dt.datetime(2025, 1, 4, 2, 0, 0, 123456),
+             "2025-01-04T02:00-0530": dt.datetime(2025, 1, 4, 7, 30), "2025-01-04": dt.datetime(2025, 1, 4), "2025-01-04T02:00:00 +01:00": dt.datetime(2025, 1, 4, 1),
+             "2025-01-04T02:00:00+25:00": None, "2025-01-04 02:00 CET": None, "2025-13-04": None, "2025-01-04+05": None, "02:00": None, "": None}
+    frame = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r.t: r.u for r in frame.select("t", parse_iso_utc(F.col("t")).alias("u")).collect()} == cases
+
+
+def test_an_empty_day_replaces_the_files_of_that_day(spark, tmp_path):
+    orders = landing.read_landing(_lines(spark), "orders")
+    other = landing.write_landing(orders, str(tmp_path), "orders", "2025-01-03")
+    for rows in (orders, orders.limit(0)):
+        path = landing.write_landing(rows, str(tmp_path), "orders", "2025-01-04")
+        assert landing.read_landed_json(spark, path).count() == rows.count()
+    assert landing.read_landed_json(spark, other).count() == orders.count()
+
+
+def test_an_incomplete_extract_leaves_the_table_as_it_is(spark, tmp_path):
+    from storehouse.sources.loads import ingest_day
+    from storehouse.sources.warehouse import Warehouse
+
+    # Made-up API pages: the second day's second page is cut off, the third day's holds an unreadable age.
+    page = lambda *ids: '{"users": [' + ", ".join(f'{{"id": {i}, "age": "{i}"}}' for i in ids) + '], "total": 3}'
+    days = {4: [page(1, 2), page(3)], 5: [page(1), page(2)[:-20]], 6: [page(9).replace('"9"', '"nine"')], 7: ["  "], 8: [page(7)]}
+    rows = [("users_api", dt.date(2025, 1, d), f"f{d}", i, line) for d, lines in days.items() for i, line in enumerate(lines)]
+    rows += [("orders", dt.date(2025, 1, 4), "o", i, line) for i, line in enumerate(LINES)]
+    lines = spark.createDataFrame(rows, "entity string, dt date, file_path string, line_no long, line string")
+    wh, want = Warehouse(spark, str(tmp_path)), {4: (3, 3, 0, {1, 2, 3}), 5: (2, 0, 2, {1, 2, 3}), 6: (1, 0, 1, {1, 2, 3}),
+                                                 7: (0, 0, 0, {1, 2, 3}), 8: (1, 1, 0, {7})}
+    for day, (read, loaded, rejected, ids) in want.items():
+        report = {r.entity: r for r in ingest_day(wh, lines, dt.date(2025, 1, day), dt.datetime(2025, 1, day + 1, 2)).collect()}
+        assert tuple(report["users"])[1:4] == (read, loaded, rejected)
+        assert {r.id for r in wh.read("bronze", "users").collect()} == ids
+        if day == 4:
+            assert tuple(report["orders"])[1:4] == (6, 3, 3)
+    assert {(r.file_path, r.line_no) for r in wh.read("quarantine", "users_api").collect()} == {("f5", 1), ("f6", 0)}
