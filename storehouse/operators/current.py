@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "ingesti
     return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def latest_in_group(df: DataFrame, group: str, key: str, order_col: str = "ingestion_ts") -> DataFrame:
+    """The latest row of each ``key``, with rows dealt out by ``group`` alone.
+
+    Every key belongs to one group, so a join or window on the group needs no
+    further shuffle of these rows.
+    """
+    newest = Window.partitionBy(*dict.fromkeys((group, key))).orderBy(F.col(order_col).desc_nulls_last())
+    return df.repartition(F.col(group)).withColumn("_newest", F.row_number().over(newest)).where("_newest = 1").drop("_newest")
+
+
 def current_orders(orders: DataFrame) -> DataFrame:
     """Current order records: the latest load of each ``order_id``."""
     return latest_per_key(orders, ["order_id"])

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storehouse.functions.calendar import FAR_FUTURE_DATE, ntz_literal
-from storehouse.operators.incremental import merge_upsert
 from storehouse.operators.sequence import assign_sequence_keys
 from storehouse.sources.schemas import DIM_CUSTOMERS_COLUMNS, TRACKED_USER_COLUMNS
 
@@ -211,25 +210,14 @@ def dim_customers_update(previous: DataFrame | None, history: DataFrame) -> Data
     """
     if previous is None:
         return dim_customers(history)
-    snap = customer_versions(history)
-    new_rows = snap.join(previous.select("scd_id"), "scd_id", "left_anti")
-    base = previous.agg(F.coalesce(F.max("customer_key"), F.lit(CUSTOMER_KEY_BASE))).scalar()
-    keyed = _key_versions(new_rows, base)
-    closed = (
-        previous.alias("e")
-        .join(snap.alias("s"), F.col("e.scd_id") == F.col("s.scd_id"), "inner")
-        .where(F.col("e.is_current") & ~F.col("s.is_current"))
-        .select(
-            F.col("e.customer_key").alias("customer_key"),
-            F.col("e.user_id").alias("user_id"),
-            F.col("e.scd_id").alias("scd_id"),
-            F.col("e.valid_from").alias("valid_from"),
-            F.col("s.valid_to").alias("valid_to"),
-            F.col("s.is_current").alias("is_current"),
-            *[F.col(f"e.{c}").alias(c) for c in TRACKED_USER_COLUMNS],
-        )
-    )
-    return merge_upsert(previous, keyed.unionByName(closed), ["scd_id"]).select(*DIM_CUSTOMERS_COLUMNS)
+    both = previous.select(F.struct("*").alias("kept")).join(
+        customer_versions(history).select(F.struct("*").alias("seen")), F.col("kept.scd_id") == F.col("seen.scd_id"), "full_outer")
+    ended = F.col("kept.is_current") & ~F.coalesce(F.col("seen.is_current"), F.lit(True))
+    changed = {c: F.when(ended, F.col(f"seen.{c}")).otherwise(F.col(f"kept.{c}")) for c in ("valid_to", "is_current")}
+    known = both.where("kept is not null").select(
+        *(changed.get(c, F.col(f"kept.{c}")).alias(c) for c in DIM_CUSTOMERS_COLUMNS))
+    top = previous.agg(F.coalesce(F.max("customer_key"), F.lit(CUSTOMER_KEY_BASE))).scalar()
+    return known.unionByName(_key_versions(both.where("kept is null").select("seen.*"), top))
 
 
 def latest_customer_keys(dim: DataFrame) -> DataFrame:
@@ -260,8 +248,7 @@ def version_as_of(facts: DataFrame, history: DataFrame, at: str, key: str = "use
 def latest_state(extracts: DataFrame, keys: Sequence[str], ts_col: str = "ingestion_ts") -> DataFrame:
     """Keyed upsert of stacked extracts in load order that never deletes: the last known row per key.
 
-    Equals folding ``upsert_extract`` over the extracts in ascending load
-    time. ``present_in_latest`` marks keys found in the newest extract.
+    ``present_in_latest`` marks keys found in the newest extract.
     """
     newest = extracts.agg(F.max(ts_col)).scalar()
     others = [c for c in extracts.columns if c not in keys]
@@ -269,10 +256,3 @@ def latest_state(extracts: DataFrame, keys: Sequence[str], ts_col: str = "ingest
     return last.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]).withColumn(
         "present_in_latest", F.col(ts_col) == newest)
 
-
-def upsert_extract(target: DataFrame | None, extract: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One step of the last-known-state table: identical repeats collapse, matches are replaced, nothing is deleted."""
-    source = extract.dropDuplicates(list(keys))
-    if target is None:
-        return source
-    return merge_upsert(target, source, keys)

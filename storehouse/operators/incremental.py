@@ -1,13 +1,12 @@
 """Watermarks, lookback windows and merges for incremental tables.
 
 Parquet has no ``MERGE``: a merge computes the next version of the table as a
-DataFrame, which the caller writes to a new location. Bounds read from the
-target (its high-water mark, its latest date) are uncorrelated scalar
-subqueries, evaluated once and pushed into the scans as filters.
+DataFrame, which the caller writes to a new location.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -38,21 +37,19 @@ def after_watermark(df: DataFrame, target: DataFrame | None, col: str = "ingesti
     return df.where(F.col(col) > watermark(target, target_col))
 
 
-def lookback_bound(target: DataFrame, date_col: str = "sale_date", days: int = 1) -> Column:
-    """Latest date stored in ``target`` minus ``days`` (NULL for an empty target)."""
-    return F.date_sub(target.agg(F.max(date_col)).scalar(), days)
+def within_lookback(df: DataFrame, ts_col: str, target: DataFrame, date_col: str = "sale_date", days: int = 1) -> DataFrame:
+    """Rows whose ``ts_col`` lies on or after the target's latest date minus ``days``.
 
-
-def within_lookback(df: DataFrame, date_expr: Column, target: DataFrame, date_col: str = "sale_date",
-                    days: int = 1, target_is_empty: bool = False) -> DataFrame:
-    """Rows whose date is on or after the target's latest date minus ``days``.
-
-    Rows with a NULL date are excluded. An empty target means a first build,
-    so every row is kept.
+    Rows with a NULL time are excluded. An empty target means a first build,
+    so every row is kept. The bound is a plain value compared with the stored
+    column, so only the files that can hold such rows are read.
     """
-    if target_is_empty:
+    if is_empty(target):
         return df
-    return df.where(date_expr >= lookback_bound(target, date_col, days))
+    latest = target.agg(F.max(date_col)).first()[0]
+    if latest is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(ts_col) >= ntz_literal(latest - _dt.timedelta(days=days)))
 
 
 def is_empty(df: DataFrame) -> bool:

@@ -10,8 +10,7 @@ another partition. A merge therefore:
    partition), where the delta is the small side;
 2. reads only the touched partitions (partition pruning), merges the delta
    into them, and stages the result;
-3. replaces exactly those partitions of the stored fact from the stage
-   (dynamic partition overwrite).
+3. replaces exactly those partitions of the stored fact from the stage.
 
 A daily run rewrites the partitions of the day's new lines and of the lines
 it updates, not the whole fact. Readers get the fact's own columns; the
@@ -22,7 +21,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storehouse.operators.incremental import merge_update
 from storehouse.sources.schemas import FACT_COLUMNS, FACT_UPDATE_COLUMNS
@@ -55,10 +53,6 @@ def _clustered(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", PARTITION)
 
 
-def _stored_schema(fact: DataFrame) -> T.StructType:
-    return T.StructType([*fact.select(*FACT_COLUMNS).schema.fields, T.StructField(PARTITION, T.DateType())])
-
-
 def public(stored: DataFrame) -> DataFrame:
     """The fact's own columns, without the storage partition column."""
     return stored.select(*FACT_COLUMNS)
@@ -67,22 +61,11 @@ def public(stored: DataFrame) -> DataFrame:
 def store_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
     """Store a fully built fact as a new version; returns the stored fact (public columns)."""
     placed = fact.select(*FACT_COLUMNS).withColumn(PARTITION, _partition_value())
-    wh.write(_clustered(placed), LAYER, NAME, partition_by=[PARTITION])
-    return read_fact(wh, placed.schema)
-
-
-def read_stored(wh: Warehouse, schema: T.StructType | None = None) -> DataFrame | None:
-    """The stored fact with its partition column, or None if there is none."""
-    if schema is None:
-        versions = wh.read(LAYER, NAME)
-        if versions is None:
-            return None
-        schema = _stored_schema(versions)
-    return wh.read_partitioned(LAYER, NAME, schema)
+    return public(wh.write(_clustered(placed), LAYER, NAME, partition_by=[PARTITION]))
 
 
-def read_fact(wh: Warehouse, schema: T.StructType | None = None) -> DataFrame | None:
-    stored = read_stored(wh, schema)
+def read_fact(wh: Warehouse) -> DataFrame | None:
+    stored = wh.read(LAYER, NAME)
     return None if stored is None else public(stored)
 
 
@@ -93,7 +76,7 @@ def merge_fact(wh: Warehouse, delta: DataFrame) -> DataFrame:
     their surrogate keys and partition; new lines are placed in the partition
     of their own load day. Only touched partitions are rewritten.
     """
-    stored = read_stored(wh, _stored_schema(delta))
+    stored = wh.read(LAYER, NAME)
     if stored is None:
         return store_fact(wh, delta)
     ids = delta.select("order_item_id")
@@ -110,6 +93,4 @@ def merge_fact(wh: Warehouse, delta: DataFrame) -> DataFrame:
         return public(stored)
     current = stored.where(F.col(PARTITION).isin(touched))
     merged = merge_update(current, placed, ["order_item_id"], FACT_UPDATE_COLUMNS)
-    staged = wh.write(_clustered(merged), "staging", "fct_sales_touched", partition_by=[PARTITION])
-    wh.overwrite_partitions(staged.select(*FACT_COLUMNS, PARTITION), LAYER, NAME, PARTITION)
-    return read_fact(wh, _stored_schema(delta))
+    return public(wh.replace_partitions(_clustered(merged), LAYER, NAME, PARTITION))

@@ -3,12 +3,10 @@
 Every function is a pure DataFrame transformation; storing is left to the
 caller (see ``storehouse.plans.refresh``).
 
-Plan shape of the fact: the latest record of each order and line is an
-aggregation with map-side combining (copies collapse before any shuffle);
-current lines are then shuffled by ``order_id`` for the join with current
-orders, which are already partitioned by it, and the allocation denominator
-(the order's line total) is a window over that same partitioning, so it
-costs no extra shuffle. The two dimension lookups are left joins that adaptive execution
+Plan shape of the fact: orders and lines are each shuffled once, by
+``order_id``. Picking the latest records, joining lines to their order and
+summing the order's line total (the allocation denominator) all work within
+that partitioning. The two dimension lookups are left joins that adaptive execution
 turns into broadcasts when the dimension measures below the broadcast
 threshold at run time, and into skew-split sort-merge joins otherwise (one
 product or one user can hold a large share of all lines).
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 
 from storehouse.functions.keys import surrogate_key
 from storehouse.functions.money import allocate_usd, sum_money, to_micros
-from storehouse.operators.current import current_order_items, current_orders
+from storehouse.operators.current import latest_in_group
 from storehouse.sources.schemas import FACT_COLUMNS
 
 # Bronze columns the fact reads; projecting them before the latest-row
@@ -75,12 +73,10 @@ def order_line_totals(lines: DataFrame) -> DataFrame:
 
 def _fact_rows(lines: DataFrame, orders: DataFrame, order_totals: DataFrame | None) -> DataFrame:
     o = orders.select(
-        "order_id", "user_id", "order_date", "order_status", "currency", "total_amount_usd",
-        F.col("ingestion_ts").alias("_order_ts"),
+        "order_id", "user_id", "order_date", "order_status", "currency", "total_amount_usd", "ingestion_ts",
     )
     i = lines.select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct", "final_price",
-        F.col("ingestion_ts").alias("_line_ts"),
     )
     joined = i.join(o, "order_id", "inner")
     if order_totals is None:
@@ -99,7 +95,7 @@ def _finish_fact(rows: DataFrame, customer_keys: DataFrame, products: DataFrame)
         "order_date", "order_status", "currency", "quantity", "unit_price", "discount_pct",
         F.col("final_price").alias("final_price_local"),
         allocate_usd("final_price", F.col("_line_total"), "total_amount_usd").alias("final_price_usd"),
-        F.coalesce("_order_ts", "_line_ts").alias("ingestion_ts"),
+        "ingestion_ts",
     ).select(*FACT_COLUMNS)
 
 
@@ -116,10 +112,9 @@ def fct_sales(orders: DataFrame, lines: DataFrame, customer_keys: DataFrame, pro
     denominator is summed over the joined lines themselves.
     """
     if not already_current:
-        # Latest records come from aggregations with map-side combining, so a
-        # line or order loaded many times never piles its copies into one task.
-        orders = current_orders(orders.select(*_FACT_ORDER_COLUMNS))
-        lines = current_order_items(lines.select(*_FACT_LINE_COLUMNS))
+        # Rows without an order never join. Rows of one line id are copies, so they share an order.
+        orders = latest_in_group(orders.select(*_FACT_ORDER_COLUMNS), "order_id", "order_id")
+        lines = latest_in_group(lines.select(*_FACT_LINE_COLUMNS).where("order_id is not null"), "order_id", "order_item_id")
     return _finish_fact(_fact_rows(lines, orders, order_totals), customer_keys, products)
 
 

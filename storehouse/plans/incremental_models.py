@@ -14,19 +14,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storehouse.operators.current import current_order_items, current_orders
 from storehouse.operators.incremental import (
     after_watermark,
     is_empty,
-    lookback_bound,
-    merge_update,
     merge_upsert,
     reject_duplicate_keys,
+    within_lookback,
 )
 from storehouse.plans import gold
-from storehouse.sources.schemas import FACT_UPDATE_COLUMNS
 
 
 def fact_delta(previous: DataFrame | None, orders: DataFrame, items: DataFrame, customer_keys: DataFrame,
@@ -44,24 +41,6 @@ def fact_delta(previous: DataFrame | None, orders: DataFrame, items: DataFrame,
     return gold.fct_sales(orders_new, lines_new, customer_keys, products, order_totals=totals, already_current=True)
 
 
-def fct_sales_incremental(previous: DataFrame | None, orders: DataFrame, items: DataFrame,
-                          customer_keys: DataFrame, products: DataFrame, check_keys: bool = True,
-                          staging=None) -> DataFrame:
-    """Next version of the fact: the previous fact merged with the delta on ``order_item_id``.
-
-    With a ``staging`` warehouse the delta is stored once, so the duplicate-key
-    check and the merge read it instead of computing it twice.
-    """
-    delta = fact_delta(previous, orders, items, customer_keys, products)
-    if previous is None:
-        return delta
-    if staging is not None:
-        delta = staging.write(delta, "staging", "fct_sales_delta")
-    if check_keys:
-        reject_duplicate_keys(delta, ["order_item_id"])
-    return merge_update(previous, delta, ["order_item_id"], FACT_UPDATE_COLUMNS)
-
-
 def staged_fact_delta(previous: DataFrame, orders: DataFrame, items: DataFrame, customer_keys: DataFrame,
                       products: DataFrame, staging) -> DataFrame:
     """The fact delta after ``previous``'s watermark, stored once in ``staging`` and checked for repeated keys."""
@@ -78,8 +57,7 @@ def aggregate_incremental(previous: DataFrame | None, fact: DataFrame, aggregate
     """
     if previous is None or is_empty(previous):
         return aggregate(fact)
-    bound = lookback_bound(previous, "sale_date", lookback_days)
-    recomputed = aggregate(fact.where(F.to_date("order_date") >= bound))
+    recomputed = aggregate(within_lookback(fact, "order_date", previous, "sale_date", lookback_days))
     return merge_upsert(previous, recomputed, keys)
 
 

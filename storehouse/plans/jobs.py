@@ -31,7 +31,7 @@ from storehouse.operators.history import (
 from storehouse.operators import quality, rules
 from storehouse.plans import checks, fact_store, gold, incremental_models, refresh, reports, silver
 from storehouse.plans.models import Bronze, build_models, customer_history
-from storehouse.plans.reference_sql import CUT_TIME, FRESHNESS_NOW, SEED
+from storehouse.plans.parameters import BATCH_TIME, CUT_TIME, FRESHNESS_NOW, SEED
 from storehouse.session import new_run_folder
 from storehouse.sources import landing, loads
 from storehouse.sources.bronze import (
@@ -44,10 +44,6 @@ from storehouse.sources.bronze import (
 )
 from storehouse.sources.warehouse import Warehouse
 
-DEFAULT_CUT = CUT_TIME
-DEFAULT_SEED = SEED
-DEFAULT_NOW = FRESHNESS_NOW
-DEFAULT_BATCH_TIME = "2026-01-02 02:00:00"
 
 
 def _models(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
@@ -256,13 +252,13 @@ def _latest_products(b: Bronze) -> DataFrame:
     return b.products().dropDuplicates(["id"])
 
 
-def price_tier_weights(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def price_tier_weights(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
     """Pick weights of the latest catalog: the dearest fifth shares 0.6, the rest 0.4."""
     b = Bronze.read(spark, sf_dir)
     return rules.price_tier_weights(_latest_products(b).select("id", "price"))
 
 
-def weighted_currency_assign(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def weighted_currency_assign(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
     """A reproducible currency draw (0.7 USD, 0.2 EUR, 0.1 LKR) for every order id."""
     ids = Bronze.read(spark, sf_dir).orders.select("order_id").distinct()
     return rules.weighted_assign(ids, "order_id", seed, rules.CURRENCY_WEIGHTS, "assigned_currency").select(
@@ -274,19 +270,19 @@ def _segments(b: Bronze, seed: int) -> DataFrame:
     return rules.assign_segments(users, seed)
 
 
-def assign_segments(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def assign_segments(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
     """High, medium or low segment for each user of the latest extract, by a reproducible draw."""
     return _segments(Bronze.read(spark, sf_dir), seed).select("user_id", "u", "segment")
 
 
-def sample_by_segment(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_by_segment(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
     """Orders kept with probability 0.7, 0.4 or 0.15 by their customer's segment."""
     b = Bronze.read(spark, sf_dir)
     orders = current_orders(b.orders.select("order_id", "user_id", "ingestion_ts")).drop("ingestion_ts")
     return rules.sample_by_segment(orders, _segments(b, seed), seed)
 
 
-def return_risk(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def return_risk(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
     """Orders flagged for return by a draw, with a higher rate when the last line is electronics."""
     b = Bronze.read(spark, sf_dir)
     lines = _current_lines(b, "order_id", "product_id")
@@ -343,7 +339,7 @@ def check_non_negative_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checks.check_non_negative_revenue(_check_tables(spark, sf_dir))
 
 
-def check_freshness(spark: SparkSession, sf_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+def check_freshness(spark: SparkSession, sf_dir: str, now: str = FRESHNESS_NOW) -> DataFrame:
     """Age of each bronze table's newest load graded pass (24 h), warn (48 h) or error."""
     b = Bronze.read(spark, sf_dir)
     newest = reduce(DataFrame.unionByName, [
@@ -369,7 +365,7 @@ def _fact_at_cut_and_now(spark: SparkSession, sf_dir: str, cut: str, wh: Warehou
     return b, previous, latest_customer_keys(now["dim_customers"]), now["dim_products"]
 
 
-def fct_sales_incremental(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+def fct_sales_incremental(spark: SparkSession, sf_dir: str, cut: str = CUT_TIME) -> DataFrame:
     """The fact stored at ``cut`` brought up to date by one incremental merge on ``order_item_id``."""
     wh = _warehouse(spark, "fct_sales_incremental")
     b, previous, keys, products = _fact_at_cut_and_now(spark, sf_dir, cut, wh)
@@ -386,31 +382,30 @@ def _agg_incremental(spark: SparkSession, sf_dir: str, cut: str, name: str, full
     return wh.write(incremental(previous, fact), "gold", name)
 
 
-def agg_daily_sales_incremental(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+def agg_daily_sales_incremental(spark: SparkSession, sf_dir: str, cut: str = CUT_TIME) -> DataFrame:
     """Daily sales stored at ``cut``, refreshed from its latest day minus one onward."""
     return _agg_incremental(spark, sf_dir, cut, "agg_daily_sales", gold.agg_daily_sales,
                             incremental_models.agg_daily_sales_incremental)
 
 
-def agg_sales_by_category_incremental(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+def agg_sales_by_category_incremental(spark: SparkSession, sf_dir: str, cut: str = CUT_TIME) -> DataFrame:
     """Per-category daily sales stored at ``cut``, refreshed inside the one-day lookback."""
     return _agg_incremental(spark, sf_dir, cut, "agg_sales_by_category", gold.agg_sales_by_category,
                             incremental_models.agg_sales_by_category_incremental)
 
 
-def after_watermark(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+def after_watermark(spark: SparkSession, sf_dir: str, cut: str = CUT_TIME) -> DataFrame:
     """Bronze order lines loaded strictly after the watermark of the fact stored at ``cut``."""
     b = Bronze.read(spark, sf_dir)
     target = _stored(spark, sf_dir, "after_watermark", "fct_sales", cut=cut)["fct_sales"]
     return incremental.after_watermark(silver.stg_order_items(b.items), target)
 
 
-def within_lookback(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT, days: int = 1) -> DataFrame:
+def within_lookback(spark: SparkSession, sf_dir: str, cut: str = CUT_TIME, days: int = 1) -> DataFrame:
     """Fact rows inside the refresh window of the daily aggregate stored at ``cut``."""
     target = _stored(spark, sf_dir, "within_lookback_target", "agg_daily_sales", cut=cut)["agg_daily_sales"]
     fact = _stored_fact(spark, sf_dir, "within_lookback")
-    rows = incremental.within_lookback(fact, F.to_date("order_date"), target, "sale_date", days,
-                                       target_is_empty=incremental.is_empty(target))
+    rows = incremental.within_lookback(fact, "order_date", target, "sale_date", days)
     return rows.select("order_item_id", "order_id", "order_date", "final_price_usd")
 
 
@@ -440,21 +435,12 @@ def user_latest_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def order_status_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First-loaded orders updated with the status and load time of their latest re-sent record."""
-    orders = Bronze.read(spark, sf_dir).orders
-    first = orders.groupBy("order_id").agg(F.min_by(F.struct(*orders.columns), "ingestion_ts").alias("r")) \
-        .select("r.*")
-    resent = (
-        orders.groupBy("order_id")
-        .agg(F.max_by(F.struct(*orders.columns), "ingestion_ts").alias("r"), F.min("ingestion_ts").alias("_first"))
-        .where(F.col("r.ingestion_ts") > F.col("_first"))
-        .select("r.*")
-    )
-    return incremental.merge_update(first, resent, ["order_id"], ["order_status", "ingestion_ts"])
+    return reports.status_corrections(Bronze.read(spark, sf_dir).orders)
 
 
 # --------------------------------------------------------------- loads ----
 
-def load_append_orders(spark: SparkSession, sf_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+def load_append_orders(spark: SparkSession, sf_dir: str, cut: str = CUT_TIME) -> DataFrame:
     """Bronze orders as stored at ``cut`` with every later batch appended, repeats kept."""
     wh = _warehouse(spark, "load_append_orders")
     orders = silver.stg_orders(Bronze.read(spark, sf_dir).orders)
@@ -475,7 +461,7 @@ def load_replace_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def add_audit_columns(spark: SparkSession, sf_dir: str, source: str = loads.CATALOG_SOURCE,
-                      batch_time: str = DEFAULT_BATCH_TIME) -> DataFrame:
+                      batch_time: str = BATCH_TIME) -> DataFrame:
     """The latest catalog extract stamped with one source label and one load time."""
     products = Bronze.read(spark, sf_dir).products()
     stamped = loads.add_audit_columns(products, source, batch_time)
@@ -535,7 +521,7 @@ def sales_by_customer_version_as_of(spark: SparkSession, sf_dir: str) -> DataFra
     return joined.select("order_item_id", "user_id", "order_date", "scd_id", "email")
 
 
-def segment_daily_sales(spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def segment_daily_sales(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
     """Daily orders and USD revenue per customer segment."""
     b = Bronze.read(spark, sf_dir)
     return reports.segment_daily_sales(_stored_fact(spark, sf_dir, "segment_daily_sales"), _segments(b, seed))

@@ -37,6 +37,8 @@ class Bronze:
     items: DataFrame
     user_extracts: DataFrame
     product_extracts: DataFrame
+    # False for bronze as it stood at an earlier time.
+    is_current: bool = True
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Bronze":
@@ -54,6 +56,7 @@ class Bronze:
             items=loaded_up_to(self.items, cut),
             user_extracts=loaded_up_to(self.user_extracts, cut),
             product_extracts=loaded_up_to(self.product_extracts, cut),
+            is_current=False,
         )
 
     def users(self) -> DataFrame:

@@ -9,10 +9,7 @@ the results as multisets. The SQL is written for clarity, not speed.
 
 from __future__ import annotations
 
-# Job parameters shared with storehouse.plans.jobs.
-CUT_TIME = "2025-07-01 00:00:00"
-SEED = 42
-FRESHNESS_NOW = "2026-01-01 12:00:00"
+from storehouse.plans.parameters import CUT_TIME, FRESHNESS_NOW, SEED
 
 
 def _micros(x: str) -> str:

@@ -18,6 +18,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storehouse.functions.calendar import ntz_literal
 from storehouse.operators.history import (
     dim_customers_update,
     latest_customer_keys,
@@ -32,6 +33,7 @@ from storehouse.plans.incremental_models import (
     staged_fact_delta,
 )
 from storehouse.plans.models import Bronze
+from storehouse.sources.bronze import loaded_after
 from storehouse.sources.warehouse import Warehouse
 
 # Relations in build order.
@@ -43,19 +45,30 @@ MODEL_ORDER = [
 
 
 def update_history(wh: Warehouse, bronze: Bronze) -> DataFrame:
-    """Apply the latest user extract to the stored history (backfilling a new one)."""
-    previous = wh.read("snapshots", "scd_customers")
-    if previous is None:
-        history = scd2_replay(user_snapshots(bronze.user_extracts))
-        return wh.write(history, "snapshots", "scd_customers")
-    latest = user_snapshots(bronze.users())
-    as_of = bronze.user_extracts.agg(F.max("ingestion_ts")).first()[0]
-    if as_of is None:
-        return previous
-    nxt = scd2_step(previous, latest, as_of)
-    if nxt is previous:
-        return previous
-    return wh.write(nxt, "snapshots", "scd_customers")
+    """Apply every user extract that the stored history has not seen, in load order; a new history is backfilled.
+
+    The time of the last applied extract is stored too, because an extract
+    without changes leaves no trace in the history.
+    """
+    extracts = bronze.user_extracts
+    history = wh.read("snapshots", "scd_customers")
+    applied = wh.read("snapshots", "scd_customers_applied")
+    last = applied.agg(F.max("as_of")).first()[0] if applied is not None else None
+    if history is None:
+        history = wh.write(scd2_replay(user_snapshots(extracts)), "snapshots", "scd_customers")
+        newest = extracts.agg(F.max("ingestion_ts")).first()[0]
+    else:
+        waiting = extracts if last is None else loaded_after(extracts, last)
+        times = [row[0] for row in waiting.select("ingestion_ts").distinct().orderBy("ingestion_ts").collect()]
+        for as_of in times:
+            source = user_snapshots(extracts.where(F.col("ingestion_ts") == ntz_literal(as_of)))
+            following = scd2_step(history, source, as_of)
+            if following is not history:
+                history = wh.write(following, "snapshots", "scd_customers")
+        newest = times[-1] if times else None
+    if newest is not None:
+        wh.write(wh.spark.createDataFrame([(newest,)], "as_of timestamp_ntz"), "snapshots", "scd_customers_applied")
+    return history
 
 
 def refresh(wh: Warehouse, bronze: Bronze, full_refresh: bool = False,
@@ -65,17 +78,21 @@ def refresh(wh: Warehouse, bronze: Bronze, full_refresh: bool = False,
     ``full_refresh`` rebuilds the dimension, fact and aggregates from scratch;
     otherwise they are maintained incrementally from their stored versions.
     ``until`` stops after the named relation (in ``MODEL_ORDER``). Running it
-    twice over the same bronze gives the same tables.
+    twice over the same bronze gives the same tables. The silver views are
+    published by a complete build of current bronze alone.
     """
     out: dict[str, DataFrame] = {}
 
     def done(name: str) -> bool:
         return until is not None and MODEL_ORDER.index(name) >= MODEL_ORDER.index(until)
 
-    out["stg_orders"] = wh.publish_view(silver.stg_orders(bronze.orders), "stg_orders")
-    out["stg_order_items"] = wh.publish_view(silver.stg_order_items(bronze.items), "stg_order_items")
-    out["stg_users"] = wh.publish_view(silver.stg_users(bronze.users()), "stg_users")
-    out["stg_products"] = wh.publish_view(silver.stg_products(bronze.products()), "stg_products")
+    out["stg_orders"] = silver.stg_orders(bronze.orders)
+    out["stg_order_items"] = silver.stg_order_items(bronze.items)
+    out["stg_users"] = silver.stg_users(bronze.users())
+    out["stg_products"] = silver.stg_products(bronze.products())
+    if bronze.is_current and until is None:
+        for name, relation in out.items():
+            wh.publish_view(relation, name)
 
     if done("stg_products"):
         return out

@@ -120,3 +120,11 @@ def customer_order_summary(fact: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+
+
+def status_corrections(orders: DataFrame) -> DataFrame:
+    """First-loaded orders with the status and load time of their latest record; other columns stay as first loaded."""
+    updated = ["order_status", "ingestion_ts"]
+    found = orders.groupBy("order_id").agg(
+        F.min_by(F.struct(*orders.columns), "ingestion_ts").alias("first"), F.max_by(F.struct(*updated), "ingestion_ts").alias("last"))
+    return found.select(*(F.col(f"last.{c}" if c in updated else f"first.{c}").alias(c) for c in orders.columns))

@@ -9,6 +9,7 @@ registered as the checkpoint directory.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -45,13 +46,17 @@ def build_session(master: str = "local[*]", app: str = "storehouse", shuffle_par
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for stored tables: the session's checkpoint directory.
 
-    If the session names none, a new temporary folder is created and set as
-    the checkpoint directory, which is only appropriate for local runs.
+    If a session on one machine names none, a new temporary folder is created
+    and set as the checkpoint directory. On a cluster its executors would each
+    write to their own disk there, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="storehouse-")
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -4,7 +4,8 @@ Tables live under ``<root>/<layer>/<name>/v<NNNNNN>/``. Every write creates a
 new version folder and readers take the newest complete one, so a job can
 compute the next version of a table from the current one (a merge) without
 overwriting files it is still reading. Old versions are left in place; a
-version is complete once Spark's ``_SUCCESS`` marker exists.
+version is complete once Spark's ``_SUCCESS`` marker exists. A version keeps its
+schema in a file without rows, so that an empty table can be read back.
 
 Silver relations are not stored: ``publish_view`` registers them as
 temporary views.
@@ -13,12 +14,17 @@ temporary views.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "snapshots", "gold", "quarantine")
 
 _VERSION = re.compile(r"^v(\d{6})$")
+_REPLACEMENT = re.compile(r"^_replacement-(.+)-[0-9a-f]{32}$")
+# Spark's readers pass over names that start with an underscore.
+_SCHEMA, _DONE = "_schema", "_REPLACED"
 
 
 class Warehouse:
@@ -30,8 +36,6 @@ class Warehouse:
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        # Versions written by this instance: (layer, name) -> (version, schema).
-        self._written: dict[tuple[str, str], tuple[int, object]] = {}
 
     def _fs_path(self, path: str):
         p = self._jvm.org.apache.hadoop.fs.Path(path)
@@ -54,15 +58,26 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return bool(self._versions(layer, name))
 
+    def _exists(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        return fs.exists(p)
+
+    def _read_version(self, path: str) -> DataFrame:
+        schema = self.spark.read.parquet(f"{path}/{_SCHEMA}").schema
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
     def read(self, layer: str, name: str) -> DataFrame | None:
         """The newest complete version of a table, or None if it was never written."""
-        if (layer, name) in self._written:
-            version, schema = self._written[(layer, name)]
-            return self.spark.read.schema(schema).parquet(f"{self.table_path(layer, name)}/v{version:06d}")
         versions = self._versions(layer, name)
         if not versions:
             return None
-        return self.spark.read.parquet(f"{self.table_path(layer, name)}/v{versions[-1]:06d}")
+        path = f"{self.table_path(layer, name)}/v{versions[-1]:06d}"
+        stored = self._read_version(path)
+        for staged, column in self._unfinished(path):
+            fresh = self._read_version(staged)
+            replaced = [row[0] for row in fresh.select(column).distinct().collect()]
+            stored = stored.where(~F.col(column).isin(replaced)).unionByName(fresh) if replaced else stored
+        return stored
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Store ``df`` as the next version of the table and return the stored table."""
@@ -74,37 +89,43 @@ class Warehouse:
                 if m:
                     nxt = max(nxt, int(m.group(1)) + 1)
         path = f"{self.table_path(layer, name)}/v{nxt:06d}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        if partition_by:
-            return self.spark.read.parquet(path)
-        self._written[(layer, name)] = (nxt, df.schema)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def overwrite_partitions(self, df: DataFrame, layer: str, name: str, partition_col: str) -> None:
+        self._write_version(df, path, partition_by or [])
+        return self._read_version(path)
+
+    def _write_version(self, df: DataFrame, path: str, partition_by: list[str]) -> None:
+        self.spark.createDataFrame([], df.schema).write.parquet(f"{path}/{_SCHEMA}")
+        df.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+    def _unfinished(self, path: str) -> list[tuple[str, str]]:
+        """Replacements that were staged completely but not yet moved into this version, with their partition column."""
+        fs, p = self._fs_path(path)
+        staged = [(str(s.getPath()), m[1]) for s in fs.listStatus(p) if (m := _REPLACEMENT.match(s.getPath().getName()))]
+        return [(s, column) for s, column in sorted(staged) if self._exists(f"{s}/_SUCCESS") and not self._exists(f"{s}/{_DONE}")]
+
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_col: str) -> DataFrame:
         """Replace, in the table's current version, exactly the partitions that ``df`` holds rows for.
 
-        Other partitions are not read or rewritten. ``df`` must not be read
-        from the same table (stage it first): the partitions it replaces are
-        deleted before its rows are written.
+        ``df`` may be computed from the table itself. Its rows are first stored
+        beside the version, and readers take them from there until they have
+        replaced the old partitions. So a failure at any point leaves the table
+        readable, without these changes or with all of them, and the next
+        replacement finishes an interrupted one. Other partitions are not touched.
         """
         versions = self._versions(layer, name)
         if not versions:
-            self.write(df, layer, name, partition_by=[partition_col])
-            return
+            return self.write(df, layer, name, partition_by=[partition_col])
         path = f"{self.table_path(layer, name)}/v{versions[-1]:06d}"
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(path))
-
-    def read_partitioned(self, layer: str, name: str, schema) -> DataFrame | None:
-        """The newest version of a partitioned table, read with its full schema (partition column included)."""
-        versions = self._versions(layer, name)
-        if not versions:
-            return None
-        df = self.spark.read.schema(schema).parquet(f"{self.table_path(layer, name)}/v{versions[-1]:06d}")
-        return df.select(*schema.fieldNames())
+        self._finish(path)
+        self._write_version(df, f"{path}/_replacement-{partition_col}-{uuid.uuid4().hex}", [partition_col])
+        self._finish(path)
+        return self._read_version(path)
+
+    def _finish(self, path: str) -> None:
+        for staged, column in self._unfinished(path):
+            (self._read_version(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(column).parquet(path))
+            fs, done = self._fs_path(f"{staged}/{_DONE}")
+            fs.create(done).close()
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Append rows to a table's current version (append-only tables never rewrite old rows)."""
@@ -113,7 +134,7 @@ class Warehouse:
             return self.write(df, layer, name)
         path = f"{self.table_path(layer, name)}/v{versions[-1]:06d}"
         df.write.mode("append").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self._read_version(path)
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Expose a relation without storing it."""

@@ -1,6 +1,10 @@
 """Plan shape: built-in expressions only, and filters and projections reach the scans."""
 
-from storehouse.plans import jobs
+import datetime as dt
+
+from storehouse.operators.incremental import within_lookback
+from storehouse.plans import gold, jobs
+from storehouse.plans.models import Bronze
 from tests.compare import data_dir
 
 
@@ -21,4 +25,26 @@ def test_fact_scan_reads_only_needed_columns(spark):
 
 def test_latest_extract_filter_is_pushed_into_the_scan(spark):
     plan = _plan(jobs.stg_users(spark, data_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(ingestion_ts)" in plan or "ingestion_ts" in plan
+    assert "PushedFilters: [IsNotNull(ingestion_ts)" in plan
+
+
+def test_the_fact_shuffles_its_lines_once(spark):
+    b = Bronze.read(spark, data_dir("sf0.001"))
+    keys = spark.createDataFrame([], "user_id long, customer_key long")
+    products = spark.createDataFrame([], "product_id long, product_key string, category string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(gold.fct_sales(b.orders, b.items, keys, products))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    by_order = [line for line in plan.splitlines() if "Exchange hashpartitioning(order_id" in line]
+    assert len(by_order) == 2  # orders and lines, once each
+    assert "order_item_id" not in "".join(line for line in plan.splitlines() if "Exchange" in line)
+    assert "SortAggregate" not in plan
+
+
+def test_a_daily_refresh_reads_only_recent_days(spark):
+    fact = spark.read.parquet(f"{data_dir('sf0.001')}/bronze_orders.parquet")
+    stored = spark.createDataFrame([(dt.date(2025, 6, 1),)], "sale_date date")
+    plan = _plan(within_lookback(fact, "order_date", stored))
+    assert "GreaterThanOrEqual(order_date,2025-05-31T00:00" in plan
