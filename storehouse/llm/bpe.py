@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 #: Splits a text into the pieces within which tokens are merged.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: Words, pieces and token pairs whose results a worker remembers. It keeps them while idle, so they count against its memory.
+CACHED = 1 << 17
 BLANK_RUN = regex.compile(r"\p{White_Space} ")
 
 
@@ -63,9 +65,9 @@ class Codec:
         self.special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.added else None
         self.packed = [i.to_bytes(4, "little") for i in range(size)]
         # Bounded caches: words repeat, but a corpus never runs out of new ones.
-        self.compatible = lru_cache(1 << 18)(self._compatible)
-        self.piece = lru_cache(1 << 18)(self._piece)
-        self.word = lru_cache(1 << 18)(self._word)
+        self.compatible = lru_cache(CACHED)(self._compatible)
+        self.piece = lru_cache(CACHED)(self._piece)
+        self.word = lru_cache(CACHED)(self._word)
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether BPE leaves these two tokens as they are when their bytes follow each other.
@@ -128,7 +130,7 @@ class Codec:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _codec(spec: str) -> Codec:
     return Codec(spec)
 
@@ -152,8 +154,9 @@ def _round_trip(spec: Broadcast):
     @F.arrow_udf("struct<ids: binary, decoded: string>")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(spec.value)
-        for texts in batches:
-            ids = [codec.encode(text.as_py() or "") for text in texts]
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())],
-                                             ["ids", "decoded"])
+        for batch in batches:
+            for start in range(0, len(batch), 256):  # ids and texts of a few documents at a time
+                ids = [codec.encode(text.as_py() or "") for text in batch.slice(start, 256)]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())], ["ids", "decoded"])
     return coded
