@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storehouse.functions.keys import uniform_draw
 from storehouse.functions.money import cents_to_double, div_round_half_away, to_micros
-from storehouse.operators.sequence import assign_sequence_keys
+from storehouse.operators.sequence import rank_stored
 
 # Exchange rates (units per USD) used for every currency when a day lacks a
 # live EUR or LKR rate.
@@ -58,16 +58,19 @@ def _lit_dec(value: Decimal) -> Column:
 def extract_in_force(lines: DataFrame, extract_times: DataFrame, at: str, out: str = "extract_ts") -> DataFrame:
     """Attach the load time of the latest extract taken at or before column ``at``.
 
-    ``extract_times`` holds one row per extract load time, so it is bounded by
-    the number of loads; it is turned into [from, to) intervals and broadcast,
-    and each line matches at most one interval.
+    Each extract is listed under every day on which it was in force, up to the
+    last day in ``lines``: one row per day and one per extract. Lines find it by
+    their day, and by the time within a day on which extracts change. The list
+    is bounded by the calendar and the number of loads, so it is broadcast.
     """
-    w = Window.orderBy("_from")
-    intervals = extract_times.select(F.col("ingestion_ts").alias("_from")).distinct().select(
-        "_from", F.lead("_from").over(w).alias("_to")
-    )
-    cond = (F.col(at) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
-    return lines.join(F.broadcast(intervals), cond, "left").withColumnRenamed("_from", out).drop("_to")
+    last = lines.agg(F.max(F.to_date(at))).scalar()
+    times = extract_times.select(F.col("ingestion_ts").alias("_from")).distinct()
+    spans = times.select("_from", F.lead("_from").over(Window.orderBy("_from")).alias("_to"))
+    until = F.coalesce(F.to_date("_to"), F.greatest(last, F.to_date("_from")))
+    days = spans.withColumn("_day", F.explode(F.sequence(F.to_date("_from"), until)))
+    in_force = ((F.to_date(at) == F.col("_day")) & (F.col(at) >= F.col("_from"))
+                & (F.col("_to").isNull() | (F.col(at) < F.col("_to"))))
+    return lines.join(F.broadcast(days), in_force, "left").withColumnRenamed("_from", out).drop("_to", "_day")
 
 
 def price_lines(lines: DataFrame, product_extracts: DataFrame) -> DataFrame:
@@ -207,27 +210,48 @@ def expected_volume(order_days: DataFrame, day_col: str = "order_day") -> DataFr
 
 # ---------------------------------------------------------------- weights ----
 
-def price_tier_weights(products: DataFrame) -> DataFrame:
-    """Rank products by price (descending, NULL last, ties by id) and assign pick weights.
+def rank_by_price(products: DataFrame, folder: str) -> DataFrame:
+    """Add ``price_rank``: dearest first, missing prices last, ties by id. Stores the ranked catalog in a new ``folder``."""
+    return rank_stored(products, [F.col("price").desc_nulls_last(), F.col("id").asc()], folder, "price_rank")
+
+
+def price_tier_weights(ranked: DataFrame) -> DataFrame:
+    """Pick weights of a catalog with ``price_rank``.
 
     The top floor(n/5) ranks share 0.6 equally and the rest share 0.4; with
-    fewer than five products every product gets 0.4/n. Ranks come from
-    order-preserving buckets, not a single-partition window.
+    fewer than five products every product gets 0.4/n.
     """
-    ranked = assign_sequence_keys(
-        products,
-        order_by=[F.col("price").desc_nulls_last(), F.col("id").asc()],
-        buckets=[F.col("price").isNull(), -F.col("price"), F.floor(F.col("id") / 65536)],
-        base=0,
-        key_name="price_rank",
-    )
-    n = products.agg(F.count(F.lit(1))).scalar()
+    n = ranked.agg(F.count(F.lit(1))).scalar()
     top = F.floor(n / 5)
     weight = F.when(F.col("price_rank") <= top, F.lit(TOP_TIER_WEIGHT) / top).otherwise(
         F.lit(REST_WEIGHT) / (n - top))
     return ranked.select("id", "price", "price_rank", weight.cast("double").alias("weight"))
 
 
+def pick_by_price_tier(df: DataFrame, key: str, seed: int, ranked: DataFrame, out: str) -> DataFrame:
+    """Add ``u`` = u(key, seed) and the first product whose weights, added up by ``price_rank``, reach it.
+
+    If none does, the last product is picked; without products, none. Weights
+    are equal within a tier, so the rank follows from u by exact integer
+    arithmetic and the product from a join on the rank.
+    """
+    n = ranked.count()
+    top = n // 5
+    draw = (F.col("u") * F.lit(float(1 << 32))).cast(_INT)
+    whole = lambda value: F.lit(Decimal(value)).cast(_INT)
+    up = lambda a, b: F.call_function("div", a + whole(b - 1), whole(b))  # a / b, rounded up
+    tenths_top, tenths_rest = 6 << 32, 4 << 32
+    if top:
+        in_rest = whole(top) + up((draw * whole(10) - whole(tenths_top)) * whole(n - top), tenths_rest)
+        rank = F.when(draw * whole(10) <= whole(tenths_top), up(draw * whole(10 * top), tenths_top)).otherwise(in_rest)
+    else:
+        rank = up(draw * whole(10 * n), tenths_rest)
+    drawn = df.withColumn("u", uniform_draw(key, seed)).withColumn(
+        "_rank", F.greatest(F.lit(1), F.least(F.lit(n), rank)).cast("bigint"))
+    picked = ranked.select(F.col("price_rank").alias("_rank"), F.col("id").alias(out))
+    return drawn.join(picked, "_rank", "left").drop("_rank")
+
+
 def weighted_assign(df: DataFrame, key: str, seed: int, choices: list[tuple[str, Decimal]], out: str) -> DataFrame:
     """Pick the first label whose cumulative weight is >= u(key, seed), else the last label."""
     u = uniform_draw(key, seed)
@@ -276,41 +300,3 @@ def return_risk(lines: DataFrame, categories: DataFrame, seed: int) -> DataFrame
     return with_cat.select(
         "order_id", "last_category", rate.alias("rate"), (uniform_draw("order_id", seed) < rate).alias("flagged")
     )
-
-
-def weighted_pick(df: DataFrame, key: str, seed: int, weights: DataFrame, label_col: str, weight_col: str,
-                  order_col: str, out: str, buckets: int = 1024) -> DataFrame:
-    """Pick, for each row, the first label (in ``order_col`` order) whose cumulative weight is >= u(key, seed).
-
-    When the weights sum to less than 1, a draw above the total takes the last
-    label. ``weights`` may be as large as a catalog: cumulative weights are
-    computed once over it, each label's interval (previous cumulative,
-    cumulative] is spread over the fixed-width ``buckets`` of [0, 1) it
-    overlaps, and rows find their label with an equi-join on the bucket of u
-    plus a range condition. The join reads at most labels + buckets interval
-    rows and never pairs a row with more than the intervals of its bucket.
-    """
-    running = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = weights.select(
-        F.col(label_col).alias("_label"),
-        F.col(order_col).alias("_order"),
-        F.sum(F.col(weight_col).cast("double")).over(running).alias("_hi"),
-    )
-    # Each lower bound is exactly the previous upper bound, so intervals tile (0, total].
-    cum = cum.withColumn("_lo", F.coalesce(F.lag("_hi").over(Window.orderBy("_order")), F.lit(0.0)))
-    last = cum.orderBy(F.col("_order").desc()).limit(1)
-    tail = last.select("_label", "_order", F.lit(1.0).alias("_hi"), F.col("_hi").alias("_lo"))
-    first_label = cum.orderBy("_order").select("_label").limit(1).scalar()
-    intervals = cum.select("_label", "_order", "_hi", "_lo").unionByName(tail).where(F.col("_hi") > F.col("_lo"))
-    spread = intervals.withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.floor(F.col("_lo") * buckets).cast("int"),
-                             F.least(F.floor(F.col("_hi") * buckets), F.lit(buckets - 1)).cast("int"))),
-    )
-    drawn = df.withColumn("_u", uniform_draw(key, seed)).withColumn(
-        "_bucket", F.floor(F.col("_u") * buckets).cast("int"))
-    cond = ((F.col("d._bucket") == F.col("s._bucket")) & (F.col("d._u") > F.col("s._lo"))
-            & (F.col("d._u") <= F.col("s._hi")))
-    joined = drawn.alias("d").join(spread.alias("s"), cond, "left").select("d.*", F.col("s._label").alias("_picked"))
-    picked = F.when(F.col("_u") == 0, first_label).otherwise(F.col("_picked"))
-    return joined.withColumn(out, picked).drop("_u", "_bucket", "_picked")

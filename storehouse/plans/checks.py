@@ -10,9 +10,10 @@ all are unioned into a single result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storehouse.operators import quality as q
@@ -129,7 +130,7 @@ def check_non_negative_revenue(tables: dict[str, DataFrame]) -> DataFrame:
     return q.non_negative_revenue(tables["agg_daily_sales"])
 
 
-def _instance(table: str, check: str, column: str, failures: Column | DataFrame) -> DataFrame:
+def _instance(table: str, check: str, column: str, failures: DataFrame) -> DataFrame:
     return failures.select(
         F.lit(layer_of(table)).alias("layer"), F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
         F.lit(column).alias("column_name"), F.col("failures").cast("bigint").alias("failures"),
@@ -138,32 +139,89 @@ def _instance(table: str, check: str, column: str, failures: Column | DataFrame)
 
 def run_checks(tables: dict[str, DataFrame], layer: str = "all") -> DataFrame:
     """One row per check instance of ``layer`` ('bronze', 'silver', 'gold' or 'all') with its failures."""
-    parts: list[DataFrame] = []
-    for t, cols in NOT_NULL.items():
-        counts = q.not_null_counts(tables[t], t, cols)
-        parts.append(counts.select(
-            F.lit(layer_of(t)).alias("layer"), "table_name", F.lit("not_null").alias("check_name"),
-            "column_name", F.col("failures").cast("bigint").alias("failures"),
-        ))
+    # Each check's table, name and column, and how to count its failures. Tables of other layers may be absent.
+    checks: list[tuple[str, str, str, Callable[[], DataFrame]]] = []
     for t, c in UNIQUE:
-        parts.append(_instance(t, "unique", c, q.count_rows(q.unique(tables[t], t, c))))
-    parts.append(_instance("fct_sales", "accepted_values", "order_status",
-                           q.count_rows(check_accepted_status(tables))))
+        checks.append((t, "unique", c, lambda t=t, c=c: q.count_rows(q.unique(tables[t], t, c))))
+    checks.append(("fct_sales", "accepted_values", "order_status", lambda: q.count_rows(check_accepted_status(tables))))
     for name, child, ccol, parent, pcol in RELATIONSHIPS:
-        missing = q.relationships(tables[child], F.col(ccol), tables[parent], F.col(pcol), name)
-        parts.append(_instance(child, "relationships", ccol, q.sum_column(missing, "occurrences")))
-    for name, child, ccol, cdates, pdates in _date_checks(tables):
-        parts.append(_instance(child, "date_relationships", ccol, q.count_rows(q.missing_dates(cdates, pdates, name))))
-    parts.append(_instance("fct_sales", "positive_quantity", "quantity",
-                           q.count_rows(check_positive_quantity(tables))))
-    amounts = check_positive_amounts(tables)
-    parts.append(_instance("stg_orders", "positive_amounts", "total_amount_usd",
-                           q.count_rows(amounts.where(F.col("model_name") == "stg_orders"))))
-    parts.append(_instance("stg_order_items", "positive_amounts", "final_price",
-                           q.count_rows(amounts.where(F.col("model_name") == "stg_order_items"))))
-    parts.append(_instance("agg_daily_sales", "non_negative_revenue", "total_amount_usd",
-                           q.count_rows(check_non_negative_revenue(tables))))
-    result = reduce(DataFrame.unionByName, parts)
-    if layer != "all":
-        result = result.where(F.col("layer") == layer)
-    return result
+        checks.append((child, "relationships", ccol, lambda n=name, c=child, cc=ccol, p=parent, pc=pcol: q.sum_column(
+            q.relationships(tables[c], F.col(cc), tables[p], F.col(pc), n), "occurrences")))
+    if layer in ("gold", "all"):
+        for name, child, ccol, cdates, pdates in _date_checks(tables):
+            checks.append((child, "date_relationships", ccol,
+                           lambda n=name, c=cdates, p=pdates: q.count_rows(q.missing_dates(c, p, n))))
+    checks += _row_checks(tables)
+    parts = [_instance(t, check, c, count()) for t, check, c, count in checks if layer in (layer_of(t), "all")]
+    for t, cols in NOT_NULL.items():
+        if layer in (layer_of(t), "all"):
+            parts.append(q.not_null_counts(tables[t], t, cols).select(
+                F.lit(layer_of(t)).alias("layer"), "table_name", F.lit("not_null").alias("check_name"),
+                "column_name", F.col("failures").cast("bigint").alias("failures")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _row_checks(tables: dict[str, DataFrame]) -> list[tuple[str, str, str, Callable[[], DataFrame]]]:
+    """Checks that count the rows with a bad value."""
+    amounts = lambda model: q.count_rows(check_positive_amounts(tables).where(F.col("model_name") == model))
+    return [
+        ("fct_sales", "positive_quantity", "quantity", lambda: q.count_rows(check_positive_quantity(tables))),
+        ("stg_orders", "positive_amounts", "total_amount_usd", lambda: amounts("stg_orders")),
+        ("stg_order_items", "positive_amounts", "final_price", lambda: amounts("stg_order_items")),
+        ("agg_daily_sales", "non_negative_revenue", "total_amount_usd", lambda: q.count_rows(check_non_negative_revenue(tables))),
+    ]
+
+
+# What every build must hold: columns never null, and those marked with * unique too.
+MODEL_COLUMNS = {
+    "stg_orders": "order_id* user_id",
+    "stg_order_items": "order_item_id* order_id product_id",
+    "stg_users": "user_id* email",
+    "stg_products": "product_id* category",
+    "dim_customers": "user_id customer_key*",
+    "dim_products": "product_key* product_id*",
+    "dim_date": "date_day*",
+    "fct_sales": "order_item_id* order_id user_id product_id",
+    "agg_daily_sales": "sale_date*",
+    "agg_sales_by_category": "sale_date category",
+}
+
+# Child table and column, parent table and column.
+MODEL_RELATIONSHIPS = [
+    ("stg_order_items", "order_id", "stg_orders", "order_id"),
+    ("stg_order_items", "product_id", "stg_products", "product_id"),
+    ("stg_orders", "user_id", "stg_users", "user_id"),
+    ("fct_sales", "user_id", "dim_customers", "user_id"),
+    ("fct_sales", "product_id", "dim_products", "product_id"),
+]
+MODEL_DATES = [
+    ("fct_sales", "order_date", "dim_date", "date_day"),
+    ("agg_daily_sales", "sale_date", "fct_sales", "order_date"),
+    ("agg_sales_by_category", "sale_date", "fct_sales", "order_date"),
+]
+
+
+def model_checks(models: dict[str, DataFrame]) -> DataFrame:
+    """One row per check declared on the silver and gold models: its failures, and whether it ``passed``.
+
+    NULLs and rows without a parent count as rows, repeats as distinct values.
+    """
+    found = []
+    for table, columns in MODEL_COLUMNS.items():
+        names = columns.replace("*", "").split()
+        found.append(q.not_null_counts(models[table], table, names).select(
+            "table_name", F.lit("not_null").alias("check_name"), "column_name", F.col("failures").cast("bigint").alias("failures")))
+        found += [_counted(table, "unique", c[:-1], q.count_rows(q.unique(models[table], table, c[:-1])))
+                  for c in columns.split() if c.endswith("*")]
+    for kind, related, key in (("relationships", MODEL_RELATIONSHIPS, F.col), ("date_relationships", MODEL_DATES, F.to_date)):
+        found += [_counted(child, kind, column, q.sum_column(
+            q.relationships(models[child], key(column), models[parent], key(parent_column), kind), "occurrences"))
+            for child, column, parent, parent_column in related]
+    found.append(_counted("fct_sales", "accepted_values", "order_status", q.count_rows(check_accepted_status(models))))
+    found += [_counted(table, check, column, count()) for table, check, column, count in _row_checks(models)]
+    return reduce(DataFrame.unionByName, found).withColumn("passed", F.col("failures") == 0)
+
+
+def _counted(table: str, check: str, column: str, failures: DataFrame) -> DataFrame:
+    return failures.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"),
+                           F.col("failures").cast("bigint").alias("failures"))

@@ -252,10 +252,20 @@ def _latest_products(b: Bronze) -> DataFrame:
     return b.products().dropDuplicates(["id"])
 
 
-def price_tier_weights(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
+def _ranked_products(spark: SparkSession, b: Bronze) -> DataFrame:
+    return rules.rank_by_price(_latest_products(b).select("id", "price"), new_run_folder(spark, "ranked_products"))
+
+
+def price_tier_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pick weights of the latest catalog: the dearest fifth shares 0.6, the rest 0.4."""
+    return rules.price_tier_weights(_ranked_products(spark, Bronze.read(spark, sf_dir)))
+
+
+def weighted_product_assign(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
+    """A reproducible product draw for every order line id, by the catalog's price-tier weights."""
     b = Bronze.read(spark, sf_dir)
-    return rules.price_tier_weights(_latest_products(b).select("id", "price"))
+    ids = b.items.select("order_item_id").distinct()
+    return rules.pick_by_price_tier(ids, "order_item_id", seed, _ranked_products(spark, b), "assigned_product_id")
 
 
 def weighted_currency_assign(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
@@ -292,15 +302,18 @@ def return_risk(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame
 
 # ------------------------------------------------------------- checks ----
 
-def _check_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+def _check_tables(spark: SparkSession, sf_dir: str, until: str | None = None, gold: bool = True) -> dict[str, DataFrame]:
+    """The tables of the checks. Gold tables are built and stored up to ``until``, or not at all."""
     b = Bronze.read(spark, sf_dir)
-    models = _stored(spark, sf_dir, "checks")
+    models = _stored(spark, sf_dir, "checks", until) if gold else {
+        "stg_orders": silver.stg_orders(b.orders), "stg_order_items": silver.stg_order_items(b.items),
+        "stg_users": silver.stg_users(b.users()), "stg_products": silver.stg_products(b.products())}
     return checks.check_tables(models, b.users(), b.products(), b.orders, b.items)
 
 
 def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """NULL counts of every column declared not null on bronze and silver tables."""
-    return checks.check_not_null(_check_tables(spark, sf_dir))
+    return checks.check_not_null(_check_tables(spark, sf_dir, gold=False))
 
 
 def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -310,12 +323,12 @@ def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_accepted_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fact lines whose order status is not exactly 'completed' or 'returned'."""
-    return checks.check_accepted_status(_check_tables(spark, sf_dir))
+    return checks.check_accepted_status(_check_tables(spark, sf_dir, "fct_sales"))
 
 
 def check_relationships(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Child keys without a parent across bronze, silver and gold relationships."""
-    return checks.check_relationships(_check_tables(spark, sf_dir))
+    return checks.check_relationships(_check_tables(spark, sf_dir, "fct_sales"))
 
 
 def check_date_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -325,7 +338,7 @@ def check_date_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_positive_quantity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fact lines whose quantity is missing, zero or negative."""
-    return checks.check_positive_quantity(_check_tables(spark, sf_dir))
+    return checks.check_positive_quantity(_check_tables(spark, sf_dir, "fct_sales"))
 
 
 def check_positive_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -336,7 +349,7 @@ def check_positive_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_non_negative_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Days whose aggregated USD revenue is negative."""
-    return checks.check_non_negative_revenue(_check_tables(spark, sf_dir))
+    return checks.check_non_negative_revenue(_check_tables(spark, sf_dir, "agg_daily_sales"))
 
 
 def check_freshness(spark: SparkSession, sf_dir: str, now: str = FRESHNESS_NOW) -> DataFrame:
@@ -352,7 +365,12 @@ def check_freshness(spark: SparkSession, sf_dir: str, now: str = FRESHNESS_NOW)
 
 def run_checks(spark: SparkSession, sf_dir: str, layer: str = "all") -> DataFrame:
     """Failure count of every declared check instance, optionally for one layer."""
-    return checks.run_checks(_check_tables(spark, sf_dir), layer)
+    return checks.run_checks(_check_tables(spark, sf_dir, gold=layer in ("gold", "all")), layer)
+
+
+def build_and_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build and store all models, then run every check declared on them against the stored tables."""
+    return checks.model_checks(_stored(spark, sf_dir, "build_and_check"))
 
 
 # --------------------------------------------------------- incremental ----
@@ -620,3 +638,8 @@ def daily_revenue_by_currency(spark: SparkSession, sf_dir: str) -> DataFrame:
 def customer_order_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders, lines, USD revenue and first and last order time of every customer on the fact."""
     return reports.customer_order_summary(_stored_fact(spark, sf_dir, "customer_order_summary"))
+
+
+def customer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per first-order month: how many of its customers ordered again in each later month."""
+    return reports.cohort_retention(_stored_fact(spark, sf_dir, "cohort_retention"))

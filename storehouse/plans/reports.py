@@ -128,3 +128,21 @@ def status_corrections(orders: DataFrame) -> DataFrame:
     found = orders.groupBy("order_id").agg(
         F.min_by(F.struct(*orders.columns), "ingestion_ts").alias("first"), F.max_by(F.struct(*updated), "ingestion_ts").alias("last"))
     return found.select(*(F.col(f"last.{c}" if c in updated else f"first.{c}").alias(c) for c in orders.columns))
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Customers of each first-order month who ordered ``months_since`` months later, and their share of the cohort.
+
+    Lines are first reduced to one row per customer and month, so a customer
+    with very many orders costs no more than any other.
+    """
+    months = F.year("order_date") * 12 + F.month("order_date") - 1
+    active = fact.where("user_id is not null and order_date is not null").select("user_id", months.alias("month")).distinct()
+    cohorts = active.groupBy("user_id").agg(F.min("month").alias("first"))
+    sizes = cohorts.groupBy("first").agg(F.count("*").alias("cohort_size"))
+    counts = active.join(cohorts, "user_id").groupBy("first", (F.col("month") - F.col("first")).cast("bigint").alias("months_since")).agg(
+        F.count("*").alias("active_customers"))
+    name = F.concat_ws("-", F.floor(F.col("first") / 12).cast("string"), F.lpad((F.col("first") % 12 + 1).cast("string"), 2, "0"))
+    return counts.join(sizes, "first").select(
+        name.alias("cohort_month"), "months_since", "active_customers", "cohort_size",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention_rate"))

@@ -76,6 +76,8 @@ CASES = {
     "ingest_day": (jobs.ingest_day, sql.INGEST_DAY),
     "daily_revenue_by_currency": (jobs.daily_revenue_by_currency, sql.DAILY_REVENUE_BY_CURRENCY),
     "customer_order_summary": (jobs.customer_order_summary, sql.CUSTOMER_ORDER_SUMMARY),
+    "weighted_product_assign": (jobs.weighted_product_assign, sql.WEIGHTED_PRODUCT_ASSIGN),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION),
 }
 
 # Jobs checked on the table copy with NULLs, repeated rows and repeated keys.
@@ -84,7 +86,7 @@ ODD_CASES = [
     "fct_sales_incremental", "agg_daily_sales_incremental", "price_lines", "convert_to_usd", "run_checks",
     "check_unique", "check_relationships", "read_landing_orders", "quarantine_landing_lines", "rollup_orders",
     "order_status_corrections", "twice_loaded_batches", "late_line_report", "return_risk",
-    "daily_revenue_by_currency", "customer_order_summary",
+    "daily_revenue_by_currency", "customer_order_summary", "weighted_product_assign", "customer_cohort_retention",
 ]
 
 

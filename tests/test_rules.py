@@ -32,12 +32,12 @@ def test_expected_volume_multipliers(spark):
     assert [got[d] for d in days] == [200, 260, 240, 312, 720, 936]
 
 
-def test_price_tier_weights(spark):
+def test_price_tier_weights(spark, tmp_path):
     ten = spark.createDataFrame([(i, float(100 - i)) for i in range(1, 11)], "id long, price double")
-    w = {r.id: r.weight for r in rules.price_tier_weights(ten).collect()}
+    w = {r.id: r.weight for r in rules.price_tier_weights(rules.rank_by_price(ten, f"{tmp_path}/ten")).collect()}
     assert sorted(w.values()) == [0.05] * 8 + [0.3] * 2 and w[1] == w[2] == 0.3
     four = spark.createDataFrame([(1, 5.0), (2, 5.0), (3, None), (4, 9.0)], "id long, price double")
-    ranked = {r.id: (r.price_rank, r.weight) for r in rules.price_tier_weights(four).collect()}
+    ranked = {r.id: (r.price_rank, r.weight) for r in rules.price_tier_weights(rules.rank_by_price(four, f"{tmp_path}/four")).collect()}
     assert ranked == {4: (1, 0.1), 1: (2, 0.1), 2: (3, 0.1), 3: (4, 0.1)}
 
 
@@ -53,3 +53,14 @@ def test_rates_fall_back_together_when_one_live_rate_is_missing(spark):
     got = {(r.rate_date.day, r.currency): (r.rate, r.is_fallback) for r in rules.resolve_rates(days, fx).collect()}
     assert got == {(1, "USD"): (1.0, True), (1, "EUR"): (0.92, True), (1, "LKR"): (310.0, True),
                    (2, "USD"): (1.0, False), (2, "EUR"): (0.95, False), (2, "LKR"): (301.0, False)}
+
+
+def test_extract_in_force_changes_within_a_day(spark):
+    times = [dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 3, 12), dt.datetime(2025, 1, 3, 18)]
+    extracts = spark.createDataFrame([(t,) for t in times * 2], "ingestion_ts timestamp_ntz")
+    at = {dt.datetime(2024, 12, 31): None, times[0]: times[0], dt.datetime(2025, 1, 3, 11): times[0], times[1]: times[1],
+          dt.datetime(2025, 1, 3, 17): times[1], times[2]: times[2], dt.datetime(2026, 5, 1): times[2], None: None}
+    lines = spark.createDataFrame([(t,) for t in at], "at timestamp_ntz")
+    joined = rules.extract_in_force(lines, extracts, "at")
+    assert {r["at"]: r.extract_ts for r in joined.collect()} == at
+    assert "NestedLoop" not in joined._jdf.queryExecution().executedPlan().toString()

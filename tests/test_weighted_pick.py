@@ -1,35 +1,28 @@
-"""Weighted picks against a large weight table equal a brute-force pick in Python."""
+"""Product picks by price-tier weights equal a brute-force pick with exact fractions."""
 
 import hashlib
+from fractions import Fraction
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
-from storehouse.operators.rules import weighted_pick
+from storehouse.operators.rules import pick_by_price_tier
 
 
-def _u(key: str, seed: int) -> float:
-    return int(hashlib.md5(f"{key}|{seed}".encode()).hexdigest()[:8], 16) / 2**32
+def _pick(n, u):
+    top, total = n // 5, Fraction(0)
+    for rank in range(1, n + 1):
+        total += Fraction(6, 10 * top) if rank <= top else Fraction(4, 10 * (n - top))
+        if total >= u:
+            return rank * 7
+    return n * 7 or None
 
 
-def _brute(weights, u):
-    cum = 0.0
-    for label, w in weights:
-        cum += w
-        if cum >= u:
-            return label
-    return weights[-1][0]
-
-
-@settings(max_examples=6, deadline=None)
-@given(st.lists(st.integers(0, 50), min_size=1, max_size=40), st.sampled_from([0.4, 0.999, 1.0]))
-def test_weighted_pick_matches_brute_force(spark, raw, total):
-    s = sum(raw) or 1
-    weights = [(f"p{i}", total * r / s) for i, r in enumerate(raw)]
-    wdf = spark.createDataFrame([(lbl, w, i) for i, (lbl, w) in enumerate(weights)],
-                                "label string, weight double, ord int")
-    keys = spark.createDataFrame([(f"order-{i}",) for i in range(300)], "order_id string")
-    got = {r.order_id: r.pick for r in weighted_pick(keys, "order_id", 7, wdf, "label", "weight", "ord", "pick",
-                                                     buckets=64).collect()}
-    for k, label in got.items():
-        assert label == _brute(weights, _u(k, 7)), k
+@pytest.mark.parametrize("n", [0, 1, 4, 5, 23])
+def test_picks_match_brute_force(spark, n):
+    ranked = spark.createDataFrame([(rank * 7, rank) for rank in range(1, n + 1)], "id long, price_rank long")
+    keys = spark.createDataFrame([(f"line-{i}",) for i in range(300)], "line string")
+    rows = pick_by_price_tier(keys, "line", 7, ranked, "picked").collect()
+    assert len(rows) == 300
+    for row in rows:
+        u = Fraction(int(hashlib.md5(f"{row.line}|7".encode()).hexdigest()[:8], 16), 1 << 32)
+        assert row.u == float(u) and row.picked == _pick(n, u), row
