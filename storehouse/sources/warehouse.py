@@ -5,7 +5,7 @@ new version folder and readers take the newest complete one, so a job can
 compute the next version of a table from the current one (a merge) without
 overwriting files it is still reading. Old versions are left in place; a
 version is complete once Spark's ``_SUCCESS`` marker exists. A version keeps its
-schema in a file without rows, so that an empty table can be read back.
+schema in a file of its own, so that an empty table can be read back.
 
 Silver relations are not stored: ``publish_view`` registers them as
 temporary views.
@@ -13,18 +13,20 @@ temporary views.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "snapshots", "gold", "quarantine")
 
 _VERSION = re.compile(r"^v(\d{6})$")
 _REPLACEMENT = re.compile(r"^_replacement-(.+)-[0-9a-f]{32}$")
 # Spark's readers pass over names that start with an underscore.
-_SCHEMA, _DONE = "_schema", "_REPLACED"
+_SCHEMA, _DONE = "_schema.json", "_REPLACED"
 
 
 class Warehouse:
@@ -63,7 +65,10 @@ class Warehouse:
         return fs.exists(p)
 
     def _read_version(self, path: str) -> DataFrame:
-        schema = self.spark.read.parquet(f"{path}/{_SCHEMA}").schema
+        fs, p = self._fs_path(f"{path}/{_SCHEMA}")
+        stream = fs.open(p)
+        schema = StructType.fromJson(json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        stream.close()
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def read(self, layer: str, name: str) -> DataFrame | None:
@@ -93,7 +98,10 @@ class Warehouse:
         return self._read_version(path)
 
     def _write_version(self, df: DataFrame, path: str, partition_by: list[str]) -> None:
-        self.spark.createDataFrame([], df.schema).write.parquet(f"{path}/{_SCHEMA}")
+        fs, p = self._fs_path(f"{path}/{_SCHEMA}")
+        stream = fs.create(p)
+        stream.write(bytearray(df.schema.json(), "utf-8"))
+        stream.close()
         df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
     def _unfinished(self, path: str) -> list[tuple[str, str]]:
