@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice, repeat
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -20,8 +21,8 @@ from storehouse.llm.columns import each_bytes, words_of
 SEED_WORDS, PIECE_WORDS, SLACK = 3, 64, 16
 #: Costs in an alignment, where a matching word scores 1.
 MISMATCH, GAP = 0.5, 0.5
-#: Seeds are the n-grams of a piece but those so many times as frequent as its median one.
-COMMON = 20
+#: Places where copies may start that are collected, and that are aligned, at once.
+COLLECTED, ALIGNED = 100_000, 1024
 
 
 class Piece(NamedTuple):
@@ -65,73 +66,77 @@ def align(texts: np.ndarray, items: np.ndarray) -> np.ndarray:
 class Finder:
     """The seeds and pieces of some test items, which executors look for."""
 
-    def __init__(self, parts: list[Piece], documents: dict[tuple[bytes, ...], int], min_score: float):
-        """``documents``: in how many each n-gram occurs."""
+    def __init__(self, parts: list[Piece], min_score: float):
         self.items, self.min_score = [part.item for part in parts], min_score
         self.word_ids = {w: i for i, w in enumerate({w for part in parts for w in part.words}, 1)}
         self.numbers = np.full((len(parts), PIECE_WORDS), -1, np.int32)
         self.seeds: dict[tuple[bytes, ...], list[tuple[int, int]]] = defaultdict(list)
-        shared = Counter(gram for part in parts for gram in set(grams(part.words)))
         for i, part in enumerate(parts):
             self.numbers[i, :len(part.words)] = [self.word_ids[w] for w in part.words]
-            # What a hit costs: a window for each place in the corpus and each piece that has the n-gram.
-            costs = [max(1, documents.get(gram, 0)) * shared[gram] for gram in grams(part.words)]
             for at, gram in enumerate(grams(part.words)):
-                if costs[at] <= COMMON * np.median(costs):
-                    self.seeds[gram].append((i, at))
+                self.seeds[gram].append((i, at))
+
+    def places(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The pieces that share a seed with a text, and where in it they would start."""
+        starts: set[tuple[int, int]] = set()
+        for at, gram in enumerate(grams(words)):
+            if gram in self.seeds:
+                starts.update((piece, at - offset) for piece, offset in self.seeds[gram])
+                if len(starts) >= COLLECTED:
+                    yield from _apart(starts)
+                    starts = set()
+        yield from _apart(starts)
 
     def leaks(self, text: bytes) -> list[tuple[int, float, int]]:
         """The items that a text holds: index, score and about where the copy starts, in words."""
-        words, seeds = words_of(text), self.seeds
-        starts = {(piece, at - offset) for at, gram in enumerate(grams(words)) if gram in seeds for piece, offset in seeds[gram]}
-        windows: list[tuple[int, int]] = []
-        for piece, start in sorted(starts):  # the seeds of one copy imply nearly the same start
-            if not windows or windows[-1][0] != piece or start - windows[-1][1] > SLACK // 2:
-                windows.append((piece, start))
+        words = words_of(text)
+        places = self.places(words)
+        some = list(islice(places, ALIGNED))
+        if not some:
+            return []
+        margin = [0] * (PIECE_WORDS + SLACK)
+        ids = np.array([*margin, *map(self.word_ids.get, words, repeat(0)), *margin], np.int32)
+        spans = np.lib.stride_tricks.sliding_window_view(ids, PIECE_WORDS + 2 * SLACK)
         best: dict[int, tuple[float, int]] = {}
-        for some in (windows[k:k + 1024] for k in range(0, len(windows), 1024)):
-            texts = np.zeros((len(some), PIECE_WORDS + 2 * SLACK), np.int32)
-            for row, (_, start) in enumerate(some):
-                span = words[max(0, start - SLACK):start + PIECE_WORDS + SLACK]
-                texts[row, :len(span)] = [self.word_ids.get(w, 0) for w in span]
-            numbers = self.numbers[[piece for piece, _ in some]]
-            scores = align(texts, numbers) / (numbers >= 0).sum(axis=1)
-            for (piece, start), score in zip(some, scores.tolist(), strict=True):
+        while some:
+            parts, starts = np.array(some).T
+            texts, numbers = spans[starts + PIECE_WORDS], self.numbers[parts]
+            sizes = (numbers >= 0).sum(axis=1)
+            # No alignment scores more than the item's words that stand in the text at all.
+            held = (texts[:, :, None] == numbers[:, None, :]).any(axis=1).sum(axis=1)
+            likely = np.flatnonzero(held / sizes >= self.min_score)
+            scores = align(texts[likely], numbers[likely]) / sizes[likely] if len(likely) else likely
+            for k, score in zip(likely.tolist(), scores.tolist(), strict=True):
                 if score >= self.min_score:
+                    piece, start = some[k]
                     best[self.items[piece]] = max(best.get(self.items[piece], (0.0, 0)), (score, max(0, start)))
+            some = list(islice(places, ALIGNED))
         return [(item, *found) for item, found in sorted(best.items())]
 
 
-def _document_counts(docs: DataFrame, parts: list[Piece], text_col: str) -> dict[tuple[bytes, ...], int]:
-    """In how many documents each n-gram of the pieces occurs. As many rows come back as the pieces have n-grams."""
-    wanted = list({gram for part in parts for gram in grams(part.words)})
-    sent = docs.sparkSession.sparkContext.broadcast({gram: i for i, gram in enumerate(wanted)})
-
-    @F.arrow_udf("array<int>")
-    def present(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = sent.value
-        for texts in batches:
-            yield pa.array([list({known[gram] for gram in grams(words_of(text)) if gram in known}) for text in each_bytes(texts)],
-                           pa.list_(pa.int32()))
-
-    found = docs.select(F.explode(present.asNondeterministic()(F.col(text_col))).alias("gram")).groupBy("gram").count()
-    return {wanted[row["gram"]]: row["count"] for row in found.collect()}
+def _apart(starts: set[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """One of the starts of each copy, whose seeds imply nearly the same one."""
+    last = (-1, 0)
+    for piece, start in sorted(starts):
+        if last[0] != piece or start - last[1] > SLACK // 2:
+            last = piece, start
+            yield last
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text", block_chars: int = 4_000_000) -> DataFrame:
     """Add ``leaks``: the ``item_id``, ``score`` and ``first_word`` of each test item that a document holds.
 
-    Rare three-word sequences of an item find candidate places, and a
+    The three-word sequences of an item find candidate places, and a
     Smith-Waterman alignment of words scores them: 1 for a whole copy, less for
     each changed, added or missing word. An item of more than 64 words is held
     if one of its parts is. Case and punctuation don't matter. Items of one or
     two words and missing texts are never found.
 
-    Rare is relative to the item's other sequences, so an item that leaked into
-    every document is still found. The test set is sent to the executors in
-    blocks of ``block_chars`` characters, each of which reads the documents
-    twice: to count sequences, and to find copies. Documents are never shuffled.
+    What is found in a document doesn't depend on the others, so an item that
+    leaked into every document is found in each. The test set is sent to the
+    executors in blocks of ``block_chars`` characters, each of which handles
+    all documents once. Documents are never shuffled.
     """
     items = benchmark.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text"))
     total = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
@@ -141,7 +146,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, te
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         parts = pieces([row["text"] for row in rows])
-        finder = Finder(parts, _document_counts(docs, parts, text_col), min_score)
+        finder = Finder(parts, min_score)
         columns.append(_leaks_udf(docs, finder, [row["id"] for row in rows], kind)(F.col(text_col)))
     none = F.array().cast(f"array<struct<item_id: {kind.simpleString()}, score: double, first_word: long>>")
     return docs.withColumn("leaks", reduce(F.concat, columns) if columns else none)

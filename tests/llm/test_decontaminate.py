@@ -53,6 +53,18 @@ def test_finds_edited_copies_and_leaves_others(spark):
     assert {r.doc_id for r in clean.collect()} == {d[0] for d in docs} - {d for d, _ in want}
 
 
+def test_copies_are_found_however_often_they_occur(spark):
+    item = [f"w{i}" for i in range(40)]
+    edited = " ".join("other" if i % 4 == 3 else word for i, word in enumerate(item))
+    benchmark = spark.createDataFrame([(7, " ".join(item))], ITEMS)
+    for copies in (10, 1000):
+        # One whole copy makes every sequence of the item occur.
+        docs = [(i, f"{i} {edited} {i}") for i in range(copies)] + [(-1, " ".join(item)), (-2, "w0 w1 w2 and no more")]
+        rows = mark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+        assert {row.doc_id for row in rows if row.leaks} == {*range(copies), -1}
+        assert {leak.score for row in rows if row.doc_id >= 0 for leak in row.leaks} == {0.6375}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string"), spark.createDataFrame([(1, "a b c d")], ITEMS)
     assert mark_leaks(docs.limit(0), items).count() == 0
