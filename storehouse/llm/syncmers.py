@@ -7,6 +7,8 @@ elsewhere never moves an anchor, and no stretch of text goes without one for lon
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -15,8 +17,6 @@ from pyspark.sql import functions as F
 
 #: Characters in a run and in its inner substrings, and most anchors that a fingerprint keeps.
 RUN, INNER, KEPT = 12, 5, 48
-#: Characters by which the places of matching anchors may differ beyond the usual shift.
-DRIFT = 64
 BLOCK = 1 << 18
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -73,11 +73,21 @@ def fingerprint(text: str) -> str:
     return np.stack([short[:KEPT], starts[first[:KEPT]]], axis=1).astype(">u4").tobytes().hex()
 
 
+def in_order(places: list[int]) -> int:
+    """How many of some different places, at most, rise from each to the next when the others are left out."""
+    ends: list[int] = []  # the smallest last place of a rising chain of each length
+    for place in places:
+        at = bisect_left(ends, place)
+        ends[at:at + 1] = [place]
+    return len(ends)
+
+
 def likeness(one: str, other: str) -> float:
-    """How much of two texts of equal length is alike, from 0 to 1, by their fingerprints.
+    """How much of two texts is alike, from 0 to 1, by their fingerprints.
 
-    An anchor of both counts if its places differ by about the usual shift. Of
-    two texts' anchors, those in both make up the returned share (Dice's coefficient).
+    Anchors of both count if they follow each other in the same order, however
+    much text was inserted or removed between them. Of two texts' anchors, those
+    make up the returned share (Dice's coefficient).
     """
     if one == other:
         return 1.0
@@ -88,9 +98,9 @@ def likeness(one: str, other: str) -> float:
     union = np.union1d(a[:, 0], b[:, 0])
     if max(len(a), len(b)) == KEPT:  # beyond the last hash of a full fingerprint, absence tells nothing
         union = union[:KEPT]
-    near = both <= union[-1]
-    shifts = (a[i, 1] - b[j, 1])[near]
-    same = int((np.abs(shifts - np.median(shifts)) <= DRIFT).sum()) if len(shifts) else 0
+    known = both <= union[-1]
+    ours, theirs = a[i[known], 1], b[j[known], 1]
+    same = in_order(theirs[np.argsort(ours)].tolist())
     return 2 * same / (same + len(union))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from storehouse.llm import syncmers
 from storehouse.llm.syncmers import (
-    INNER, RUN, anchors, compare_texts, fingerprint, fingerprint_likeness, likeness, text_fingerprint,
+    INNER, RUN, anchors, compare_texts, fingerprint, fingerprint_likeness, in_order, likeness, text_fingerprint,
 )
 
 
@@ -37,6 +37,19 @@ def test_likeness_follows_the_shared_part():
         assert likeness(fingerprint(text), fingerprint(other)) < 0.1
 
 
+def test_a_passage_inserted_in_the_middle_leaves_both_sides_alike():
+    rng = random.Random(3)
+    for _ in range(20):
+        text, passage = prose(rng, 400), prose(rng, 60)
+        longer = f"{text[:len(text) // 2]} {passage} {text[len(text) // 2:]}"
+        assert likeness(fingerprint(text), fingerprint(longer)) > 0.8
+        assert likeness(fingerprint(longer), fingerprint(text)) > 0.8
+
+
+def test_places_in_order():
+    assert [in_order(places) for places in ([], [5], [1, 2, 3], [3, 2, 1], [7, 1, 8, 2, 3, 9])] == [0, 1, 3, 1, 4]
+
+
 def test_odd_texts(spark):
     texts = [None, "", "a", "b", "a" * 15, "a" * 16, "ab" * 400_000, " "]
     frame = spark.createDataFrame([(t,) for t in texts], "text string")
