@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 START, END, NEWLINE = "<|im_start|>", "<|im_end|>", "<|nl|>"
-#: One turn of the grammar: a role without line breaks, then text up to the first end mark.
-TURN = re.compile(r"<\|im_start\|>(?P<role>[^\n]*)\n(?P<text>.*?)<\|im_end\|>\n", re.DOTALL)
+#: One turn of the grammar: a role without line breaks, then text. Neither holds the start of a control string, but a role may hold ``NEWLINE``.
+TURN = re.compile(r"<\|im_start\|>(?P<role>(?:[^<\n]++|<(?!\|)|<\|nl\|>)*+)\n(?P<text>(?:[^<]++|<(?!\|))*+)<\|im_end\|>\n")
 
 
 def escape(text: str) -> str:
