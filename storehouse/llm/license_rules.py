@@ -90,8 +90,57 @@ cc-by-nd       | cc            | cc by nd
 proprietary    | reserved      | all rights reserved
 """
 
+#: Rows as in ``VERSIONED``: SPDX identifiers that mean a license only where one is declared or granted.
+VERSIONED_IDENTIFIERS = """
+gfdl      | gfdl       | gfdl       | 1.1 1.2 1.3
+epl       | epl        | epl        | 1.0 2.0
+cpl       | cpl        | cpl        | 1.0
+cpal      | cpal       | cpal       | 1.0
+osl       | osl        | osl        | 1.0 1.1 2.0 2.1 3.0
+afl       | afl        | afl        | 1.1 1.2 2.0 2.1 3.0
+ofl       | ofl        | ofl        | 1.0 1.1
+artistic  | artistic   | artistic   | 1.0 2.0
+bsl       | bsl        | bsl        | 1.0
+zpl       | zpl        | zpl        | 1.1 2.0 2.1
+php       | php        | php        | 3.0 3.01
+psf       | psf        | psf        | 2.0
+psf       | python     | python     | 2.0
+lppl      | lppl       | lppl       | 1.0 1.1 1.2 1.3a 1.3c
+upl       | upl        | upl        | 1.0
+odbl      | odbl       | odbl       | 1.0
+odc-by    | odc        | odc by     | 1.0
+"""
+
+#: Rows as in ``PLAIN``, for such identifiers without versions.
+PLAIN_IDENTIFIERS = """
+mit            | mit           | mit(?! 0 )
+mit-0          | mit           | mit 0
+isc            | isc           | isc
+zlib           | zlib          | zlib
+ncsa           | ncsa          | ncsa
+ms-pl          | ms            | ms pl
+ms-rl          | ms            | ms rl
+openssl        | openssl       | openssl
+postgresql     | postgresql    | postgresql
+vim            | vim           | vim
+"""
+
+#: Families whose version is often written as a part of the name, like "GPLv3" and "LGPLv2.1".
+JOINED = """
+gpl       | 1.0 2.0 3.0
+lgpl      | 2.0 2.1 3.0
+agpl      | 1.0 3.0
+gfdl      | 1.1 1.2 1.3
+mpl       | 1.0 1.1 2.0
+epl       | 1.0 2.0
+eupl      | 1.0 1.1 1.2
+"""
+
 GRANT = r"(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?"
 DECLARED = r"(?:spdx )?licen[cs]e identifier "
+#: What comes before a later identifier of a declared expression, as in "GPL-2.0-or-later OR MIT".
+EXPRESSION = (r"licen[cs]e identifier (?:\S+(?: (?:\d\S*|by|nc|nd|sa|pl|rl|clause|only|or later|exception|syscall|note)(?= ))*+"
+              r" (?:or|and|with) )+")
 
 
 class Rule(NamedTuple):
@@ -114,14 +163,32 @@ def _version(version: str) -> str:
     return rf"(?: version)? v?{major}" + (r"(?: 0)?(?! \d)" if minor == "0" else f" {minor}")
 
 
+def _joined(version: str) -> str:
+    """What follows the major version in a joined name: "GPLv3", "GPLv3.0", "LGPLv2.1"."""
+    minor = version.split(".")[1]
+    return r"(?: 0)?(?! [1-9] )" if minor == "0" else f" {minor}"
+
+
 @cache
 def rules() -> list[Rule]:
-    """Every signature in order: declared identifiers, then grants, then names; with a version before without."""
+    """Every signature in order: declared identifiers, then grants, then names; with a version before without.
+
+    If a pattern has a group, that is the notice, and the rest is what must stand before it.
+    """
     signatures = [(f"{family}-{v}", word, f"(?:{name}){_version(v)}", 0)
                   for family, word, name, versions in _rows(VERSIONED) for v in versions.split()]
     signatures += [(label, word, f"(?:{name})", 1) for label, word, name in _rows(PLAIN)]
+    signatures += [(f"{family}-{v}", word, f"(?:gnu )?{word}{_joined(v)}", 0) for family, versions in _rows(JOINED)
+                   for v in versions.split() for word in (f"{family}{v[0]}", f"{family}v{v[0]}")]
+    identifiers = [(f"{family}-{v}", word, f"{name}{_version(v)}")
+                   for family, word, name, versions in _rows(VERSIONED_IDENTIFIERS) for v in versions.split()]
+    identifiers += [(label, word, name) for label, word, name in _rows(PLAIN_IDENTIFIERS)]
     forms = [(0, DECLARED, 1.0), (1, GRANT, 0.95), (2, "", 0.8)]
-    found = sorted((2 * form + plain, label, word, rf"(?<= ){prefix}{name}(?= )", confidence - 0.1 * plain)
-                   for label, word, name, plain in signatures for form, prefix, confidence in forms)
+    found = [(2 * form + plain, label, word, rf"(?<= ){prefix}{name}(?= )", confidence - 0.1 * plain)
+             for label, word, name, plain in signatures for form, prefix, confidence in forms]
+    for label, word, name in identifiers:
+        found += [(0, label, word, rf"(?<= ){DECLARED}{name}(?= )", 1.0), (0, label, word, rf"(?<= ){EXPRESSION}({name})(?= )", 1.0),
+                  (3, label, word, rf"(?<= )licen[cs]ed under (?:the )?(?:terms of )?(?:the )?{name}(?= )", 0.85)]
+    found.sort()
     return [Rule(order, label, word.encode(), re.compile(pattern.encode()), confidence)
             for order, label, word, pattern, confidence in found]

@@ -38,7 +38,7 @@ def detect(words: bytes, present: set[bytes]) -> list[tuple[int, int, Rule]]:
     a match of an earlier rule is left out, so the fullest notice wins over the
     names it contains.
     """
-    matches = sorted((m.start(), -m.end(), rule.order, rule.label, i, rule)
+    matches = sorted((m.start(m.lastindex or 0), -m.end(), rule.order, rule.label, i, rule)
                      for keyword in present for i, rule in enumerate(_by_keyword()[keyword])
                      for m in rule.pattern.finditer(words))
     kept, around = [], []

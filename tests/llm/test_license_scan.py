@@ -24,6 +24,35 @@ def test_the_fullest_notice_wins(spark):
     assert labels(spark, "mit general free reserved").labels == []
 
 
+def test_identifiers_and_joined_names(spark):
+    notices = {
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: ISC\nimport os": "isc",
+        "/* SPDX-License-Identifier: Zlib */": "zlib",
+        "SPDX-License-Identifier: MIT-0": "mit-0",
+        "SPDX-License-Identifier: EPL-2.0": "epl-2.0",
+        "SPDX-License-Identifier: BSL-1.0": "bsl-1.0",
+        "SPDX-License-Identifier: OFL-1.1": "ofl-1.1",
+        "SPDX-License-Identifier: Artistic-2.0": "artistic-2.0",
+        "SPDX-License-Identifier: LPPL-1.3c": "lppl-1.3c",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+        "SPDX-License-Identifier: Zlib OR MIT OR ISC": "isc mit zlib",
+        "/* SPDX-License-Identifier: ((GPL-2.0 WITH Linux-syscall-note) OR MIT) */": "gpl-2.0 mit",
+        "SPDX-License-Identifier: Apache-2.0\nCopyright Example and MIT": "apache-2.0",
+        "This program is licensed under the GPLv3.": "gpl-3.0",
+        "License: GPLv2+": "gpl-2.0",
+        "GNU GPLv3 2007": "gpl-3.0",
+        "released under the LGPLv2.1 or later": "lgpl-2.1",
+        "Licensed under AGPLv3": "agpl-3.0",
+        "MPLv2.0, see LICENSE": "mpl-2.0",
+        "Licensed under MIT.": "mit",
+        "Licensed under the MIT license": "mit",
+        "She studied at MIT and wrote it in vim with Python 2.0": "",
+    }
+    docs = spark.createDataFrame([(text,) for text in notices], "text string")
+    assert {row.text: " ".join(row.labels) for row in scan_licenses(docs, {}).collect()} == notices
+
+
 def test_phrases_equal_brute_force(spark):
     rng = random.Random(7)
     parts = ["MIT", "license", "cc", "by", "Apache", " ", "-", "\n", "é", "gnu general public license", "x1", "İ"]
