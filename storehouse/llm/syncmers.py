@@ -15,8 +15,10 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Characters in a run and in its inner substrings, and most anchors that a fingerprint keeps.
-RUN, INNER, KEPT = 12, 5, 48
+#: Characters in a run and in its inner substrings.
+RUN, INNER = 12, 5
+#: A fingerprint keeps so many anchors, or one for so many characters if that is more.
+KEPT, SPACING = 48, 256
 BLOCK = 1 << 18
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,8 +59,10 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
 def fingerprint(text: str) -> str:
     """The smallest anchor hashes and their places, eight hex digits each; none for an empty text.
 
-    The text follows a margin, so that short texts have anchors too. Repeats of
-    an anchor count one by one: the second in a text matches a second one.
+    Their number grows with the text, so that a changed passage shows in a long
+    text as it does in a short one. The text follows a margin, so that short
+    texts have anchors too. Repeats of an anchor count one by one: the second in
+    a text matches a second one.
     """
     if not text:
         return ""
@@ -70,7 +74,8 @@ def fingerprint(text: str) -> str:
     groups = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
     repeat = np.arange(len(hashes)) - np.repeat(groups, np.diff([*groups, len(hashes)]))
     short, first = np.unique(_mixed(hashes + repeat.astype(np.uint64)) >> np.uint64(32), return_index=True)
-    return np.stack([short[:KEPT], starts[first[:KEPT]]], axis=1).astype(">u4").tobytes().hex()
+    kept = max(KEPT, len(text) // SPACING)
+    return np.stack([short[:kept], starts[first[:kept]]], axis=1).astype(">u4").tobytes().hex()
 
 
 def in_order(places: list[int]) -> int:
@@ -96,8 +101,9 @@ def likeness(one: str, other: str) -> float:
     a, b = (np.frombuffer(bytes.fromhex(x), ">u4").reshape(-1, 2).astype(np.int64) for x in (one, other))
     both, i, j = np.intersect1d(a[:, 0], b[:, 0], assume_unique=True, return_indices=True)
     union = np.union1d(a[:, 0], b[:, 0])
-    if max(len(a), len(b)) == KEPT:  # beyond the last hash of a full fingerprint, absence tells nothing
-        union = union[:KEPT]
+    full = [len(x) for x in (a, b) if len(x) >= KEPT]
+    if full:  # beyond the last hash of a full fingerprint, absence tells nothing
+        union = union[:min(full)]
     known = both <= union[-1]
     ours, theirs = a[i[known], 1], b[j[known], 1]
     same = in_order(theirs[np.argsort(ours)].tolist())

@@ -46,6 +46,17 @@ def test_a_passage_inserted_in_the_middle_leaves_both_sides_alike():
         assert likeness(fingerprint(longer), fingerprint(text)) > 0.8
 
 
+def test_a_small_change_shows_in_a_long_text():
+    rng = random.Random(4)
+    text = prose(rng, 40_000)
+    for _ in range(20):
+        at, passage = rng.randrange(len(text) * 9 // 10), prose(rng, 800)  # two per cent of the text
+        edited = text[:at] + passage + text[at + len(passage):]
+        assert 0.9 < likeness(fingerprint(text), fingerprint(edited)) < 1
+    assert likeness(fingerprint(text), fingerprint(text[:len(text) // 2])) > 0.5
+    assert likeness(fingerprint(text), fingerprint(prose(rng, 400))) < 0.1
+
+
 def test_places_in_order():
     assert [in_order(places) for places in ([], [5], [1, 2, 3], [3, 2, 1], [7, 1, 8, 2, 3, 9])] == [0, 1, 3, 1, 4]
 
