@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from storehouse.llm.bpe import encode_texts
 from storehouse.llm.chat_format import format_turns, read_back
+from storehouse.llm.collocations import find_collocations
 from storehouse.llm.decontaminate import mark_leaks
 from storehouse.llm.language_model import score_texts
 from storehouse.llm.license_scan import scan_licenses
 from storehouse.llm.line_dedup import drop_common_lines
 from storehouse.llm.line_quality import fit_line_model, quality_score
+from storehouse.llm.passage_dedup import drop_repeated_passages
+from storehouse.llm.periodic_runs import find_periodic_runs
 from storehouse.llm.simhash import near_duplicate_groups
 from storehouse.llm.syncmers import compare_texts
 from storehouse.llm.warc import read_archives, write_archives
@@ -104,3 +107,28 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = score_texts(table(spark, folder, "documents"), learned=~held_out)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, how many of them lie in passages of 35 words that occur again, and a digest of the rest."""
+    kept = drop_repeated_passages(table(spark, folder, "documents"), window_words=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the one with the most repeats, and digests of all runs and of the collapsed text."""
+    runs = find_periodic_runs(docs)
+    better = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return runs.withColumn("best", better).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def collocation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    found = find_collocations(table(spark, folder, "documents"), group="lang", top=2000, min_count=30)
+    return found.select("lang", "rank", "phrase", F.col("count").alias("a"), F.col("left").alias("l"), F.col("right").alias("r"),
+                        F.col("group_words").alias("n"), "score")
