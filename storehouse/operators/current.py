@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "ingestion_ts") -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str | Column = "ingestion_ts") -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
     A single hash aggregation with ``max_by`` over the whole row: one shuffle
@@ -22,7 +22,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "ingesti
     one group, as in SQL ``GROUP BY``.
     """
     others = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_latest"))
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*others), order_col).alias("_latest"))
     return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others]).select(*df.columns)
 
 
@@ -45,3 +45,11 @@ def current_order_items(items: DataFrame) -> DataFrame:
     """Current order lines: the latest load of each ``order_item_id``."""
     return latest_per_key(items, ["order_item_id"])
 
+
+
+def last_landed(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` of a table with a ``landed`` column: the last one by load time, then by where it landed.
+
+    A missing load time counts as earliest. Rows without a key are left out, and so is ``landed``.
+    """
+    return latest_per_key(df.where(F.col(key).isNotNull()), [key], F.struct("ingestion_ts", "landed")).drop("landed")

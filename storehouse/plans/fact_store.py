@@ -1,20 +1,8 @@
-"""Storage of the sales fact, partitioned so that merges rewrite only what they touch.
+"""Storage of the sales fact: every merge writes an ordinary new version of the table.
 
-The fact is stored partitioned by ``load_day``: the load time the line had
-when it first entered the fact, truncated to ``GRANULARITY``. Like the surrogate keys, a
-line keeps that value on every later merge, so a merged line never moves to
-another partition. A merge therefore:
-
-1. looks up the partitions of the delta's existing lines with a semi-join
-   of the delta's line ids against the fact's two narrow columns (line id,
-   partition), where the delta is the small side;
-2. reads only the touched partitions (partition pruning), merges the delta
-   into them, and stages the result;
-3. replaces exactly those partitions of the stored fact from the stage.
-
-A daily run rewrites the partitions of the day's new lines and of the lines
-it updates, not the whole fact. Readers get the fact's own columns; the
-partition column stays in storage.
+A version becomes visible as a whole, once it is complete, so a failed merge
+leaves the one before it in place. Rows are stored by order date: files and
+their row groups cover few days each, and readers of recent days skip the rest.
 """
 
 from __future__ import annotations
@@ -26,71 +14,37 @@ from storehouse.operators.incremental import merge_update
 from storehouse.sources.schemas import FACT_COLUMNS, FACT_UPDATE_COLUMNS
 from storehouse.sources.warehouse import Warehouse
 
-PARTITION = "load_day"
 LAYER, NAME = "gold", "fct_sales"
 
-# Partition granularity: the first-load day truncated to this unit ("day",
-# "week" or "month"). A daily merge rewrites the current unit's partition plus
-# those of the lines it updates. Months keep files few and large; days keep
-# the daily rewrite smallest when a month holds terabytes.
-GRANULARITY = "month"
-
-
-def _partition_value(ts_col: str = "ingestion_ts"):
-    day = F.to_date(ts_col)
-    if GRANULARITY == "day":
-        return day
-    return F.to_date(F.date_trunc(GRANULARITY, F.col(ts_col)))
 
+def _by_order_date(fact: DataFrame) -> DataFrame:
+    """Rows dealt out by the month of their order and sorted by its date.
 
-def _clustered(df: DataFrame) -> DataFrame:
-    """Rows grouped by partition before the write, so each partition gets few, large files.
-
-    The rebalance hint lets adaptive execution split a partition holding a
-    large share of the rows across several tasks and merge small ones,
-    without a sampling pass.
+    Adaptive execution splits a month that is too large for one task and puts
+    small ones together; no pass over the data is needed to find ranges.
     """
-    return df.hint("rebalance", PARTITION)
-
-
-def public(stored: DataFrame) -> DataFrame:
-    """The fact's own columns, without the storage partition column."""
-    return stored.select(*FACT_COLUMNS)
+    month = fact.withColumn("_month", F.trunc("order_date", "month")).hint("rebalance", "_month")
+    return month.sortWithinPartitions("order_date").select(*FACT_COLUMNS)
 
 
 def store_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
-    """Store a fully built fact as a new version; returns the stored fact (public columns)."""
-    placed = fact.select(*FACT_COLUMNS).withColumn(PARTITION, _partition_value())
-    return public(wh.write(_clustered(placed), LAYER, NAME, partition_by=[PARTITION]))
+    """Store a fact as a new version and return the stored table."""
+    return wh.write(_by_order_date(fact), LAYER, NAME)
 
 
 def read_fact(wh: Warehouse) -> DataFrame | None:
-    stored = wh.read(LAYER, NAME)
-    return None if stored is None else public(stored)
+    return wh.read(LAYER, NAME)
 
 
 def merge_fact(wh: Warehouse, delta: DataFrame) -> DataFrame:
     """Merge a (stored, duplicate-free) delta into the stored fact on ``order_item_id``.
 
     Matched lines take the delta's values for the updatable columns and keep
-    their surrogate keys and partition; new lines are placed in the partition
-    of their own load day. Only touched partitions are rewritten.
+    their surrogate keys. Nothing is written for an empty delta.
     """
-    stored = wh.read(LAYER, NAME)
+    stored = read_fact(wh)
     if stored is None:
         return store_fact(wh, delta)
-    ids = delta.select("order_item_id")
-    existing = stored.select("order_item_id", PARTITION).join(ids, "order_item_id", "left_semi")
-    placed = (
-        delta.select(*FACT_COLUMNS)
-        .join(existing, "order_item_id", "left")
-        .withColumn(PARTITION, F.coalesce(F.col(PARTITION), _partition_value()))
-        .select(*FACT_COLUMNS, PARTITION)
-    )
-    placed = wh.write(placed, "staging", "fct_sales_placed")
-    touched = [r[0] for r in placed.select(PARTITION).distinct().collect()]
-    if not touched:
-        return public(stored)
-    current = stored.where(F.col(PARTITION).isin(touched))
-    merged = merge_update(current, placed, ["order_item_id"], FACT_UPDATE_COLUMNS)
-    return public(wh.replace_partitions(_clustered(merged), LAYER, NAME, PARTITION))
+    if delta.isEmpty():
+        return stored
+    return store_fact(wh, merge_update(stored, delta, ["order_item_id"], FACT_UPDATE_COLUMNS))

@@ -23,15 +23,14 @@ from storehouse.operators import incremental
 from storehouse.operators.history import (
     dim_customers,
     dim_customers_update,
-    latest_customer_keys,
     scd2_step,
     user_snapshots,
     version_as_of,
 )
 from storehouse.operators import quality, rules
-from storehouse.plans import checks, fact_store, gold, incremental_models, refresh, reports, silver
+from storehouse.plans import checks, daily_job, fact_store, gold, incremental_models, refresh, replay, reports, silver
 from storehouse.plans.models import Bronze, build_models, customer_history
-from storehouse.plans.parameters import BATCH_TIME, CUT_TIME, FRESHNESS_NOW, SEED
+from storehouse.plans.parameters import BATCH_TIME, CUT_TIME, FRESHNESS_NOW, REPLAY_DAYS, SEED
 from storehouse.session import new_run_folder
 from storehouse.sources import landing, loads
 from storehouse.sources.bronze import (
@@ -380,7 +379,7 @@ def _fact_at_cut_and_now(spark: SparkSession, sf_dir: str, cut: str, wh: Warehou
     b = Bronze.read(spark, sf_dir)
     previous = refresh.refresh(wh, b.as_of(cut), full_refresh=True, until="fct_sales")["fct_sales"]
     now = _stored(spark, sf_dir, "dimensions_now", "dim_customers")
-    return b, previous, latest_customer_keys(now["dim_customers"]), now["dim_products"]
+    return b, previous, refresh.stored_customer_keys(wh, now["dim_customers"]), now["dim_products"]
 
 
 def fct_sales_incremental(spark: SparkSession, sf_dir: str, cut: str = CUT_TIME) -> DataFrame:
@@ -630,6 +629,32 @@ def ingest_day(spark: SparkSession, sf_dir: str, day: str | None = None, batch_t
     return loads.ingest_day(wh, lines, day, batch_time)
 
 
+def landing_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole daily job on everything landed: all loads, all models; returns daily sales per category."""
+    return daily_job.landing_to_gold(_warehouse(spark, "landing_to_gold"), _landing(spark, sf_dir))["agg_sales_by_category"]
+
+
+def _replayed(spark: SparkSession, sf_dir: str, name: str, days: int) -> dict[str, DataFrame]:
+    return replay.replay_latest_days(_warehouse(spark, name), Bronze.read(spark, sf_dir), days)
+
+
+def daily_refresh_replay(spark: SparkSession, sf_dir: str, days: int = REPLAY_DAYS) -> DataFrame:
+    """A full build followed by the daily refresh of each of the latest ``days`` load days; rows of every relation after the last."""
+    return refresh.relation_counts(spark, _replayed(spark, sf_dir, "daily_refresh_replay", days))
+
+
+def fct_sales_category_drift(spark: SparkSession, sf_dir: str, days: int = REPLAY_DAYS) -> DataFrame:
+    """Fact lines that daily refreshes left with a category other than their product's current one."""
+    stored = _replayed(spark, sf_dir, "fct_sales_category_drift", days)
+    return replay.category_drift(stored["fct_sales"], stored["dim_products"])
+
+
+def daily_sales_restatement(spark: SparkSession, sf_dir: str, days: int = REPLAY_DAYS) -> DataFrame:
+    """Days whose daily sales after the latest refreshes differ from those of a full build, with both figures."""
+    stored = _replayed(spark, sf_dir, "daily_sales_restatement", days)["agg_daily_sales"]
+    return replay.daily_restatement(stored, agg_daily_sales(spark, sf_dir))
+
+
 def daily_revenue_by_currency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily orders with local and USD revenue per order currency."""
     return reports.daily_revenue_by_currency(_stored_fact(spark, sf_dir, "daily_revenue_by_currency"))

@@ -773,6 +773,28 @@ UNION ALL SELECT 'products', CAST(n AS BIGINT), CAST(n AS BIGINT), 0, 'replace'
 """
 
 
+def _last_landed(entity: str, key: str) -> str:
+    """The last readable record of each key: by load time (a missing one is earliest), then by day, file and line."""
+    return (f"(SELECT * FROM ({_parsed_landing(entity)}) WHERE NOT malformed AND {key} IS NOT NULL QUALIFY row_number() OVER "
+            f"(PARTITION BY {key} ORDER BY ingestion_ts DESC NULLS LAST, dt DESC, file_path DESC, line_no DESC) = 1)")
+
+
+# The catalog of the last day whose product pages are all readable.
+_LANDED_PRODUCTS = """(
+SELECT CAST(p->>'id' AS BIGINT) AS id, p->>'title' AS title, p->>'category' AS category, p->>'brand' AS brand, 0 AS price,
+       0 AS discountPercentage, 0 AS rating, 0 AS stock, '' AS source, TIMESTAMP '2000-01-01' AS ingestion_ts
+FROM (SELECT file_path, line_no, unnest(json_extract(line, '$.products[*]')) AS p, generate_subscripts(json_extract(line, '$.products[*]'), 1) AS place
+      FROM landing_lines WHERE entity = 'products_api' AND json_valid(line) AND dt = (
+        SELECT max(dt) FROM (SELECT dt FROM landing_lines WHERE entity = 'products_api' AND line NOT SIMILAR TO '\\s*'
+                             GROUP BY dt HAVING bool_and(json_valid(line)))))
+WHERE p->>'id' IS NOT NULL QUALIFY row_number() OVER (PARTITION BY p->>'id' ORDER BY file_path DESC, line_no DESC, place DESC) = 1)"""
+
+LANDING_TO_GOLD = _with("SELECT * FROM agg_sales_by_category", orders=_last_landed("orders", "order_id"),
+                        items=_last_landed("order_items", "order_item_id"), products=_LANDED_PRODUCTS)
+
+
+
+
 DAILY_REVENUE_BY_CURRENCY = _with(f"""
 SELECT CAST(order_date AS DATE) AS sale_date, currency, count(DISTINCT order_id) AS total_orders,
        {_sum_money('final_price_local')} AS revenue_local, {_sum_money('final_price_usd')} AS revenue_usd

@@ -6,9 +6,7 @@ views only. The history is the one table that cannot be rebuilt from bronze
 (the users table is replaced on every load), so it is kept across runs even
 by a full refresh; a fresh warehouse backfills it from the stacked extracts.
 Each stored table is read back before the next model uses it, which cuts the
-lineage and lets a lost executor recompute from stored tables only. The fact
-is stored partitioned by first-load day and merged partition by partition
-(see ``storehouse.plans.fact_store``).
+lineage and lets a lost executor recompute from stored tables only.
 """
 
 from __future__ import annotations
@@ -71,6 +69,11 @@ def update_history(wh: Warehouse, bronze: Bronze) -> DataFrame:
     return history
 
 
+def stored_customer_keys(wh: Warehouse, dim: DataFrame) -> DataFrame:
+    """The latest key of every user, stored: the fact's join with a plain table can be split where one user has very many orders."""
+    return wh.write(latest_customer_keys(dim), "staging", "customer_keys")
+
+
 def refresh(wh: Warehouse, bronze: Bronze, full_refresh: bool = False,
             until: str | None = None) -> dict[str, DataFrame]:
     """Build every model; returns the relations by name (silver lazily, gold as stored).
@@ -112,7 +115,7 @@ def refresh(wh: Warehouse, bronze: Bronze, full_refresh: bool = False,
     )
     if done("dim_customers"):
         return out
-    keys = latest_customer_keys(out["dim_customers"])
+    keys = stored_customer_keys(wh, out["dim_customers"])
     prev_fact = None if full_refresh else fact_store.read_fact(wh)
     if prev_fact is None:
         fact = gold.fct_sales(out["stg_orders"], out["stg_order_items"], keys, out["dim_products"])

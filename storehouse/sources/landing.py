@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storehouse.functions.calendar import parse_iso_utc
-from storehouse.sources.schemas import ENTITY_SCHEMAS, ORDERS_SCHEMA
+from storehouse.sources.schemas import ENTITY_SCHEMAS, ORDERS_SCHEMA, PRODUCT_RECORD_SCHEMA, USER_RECORD_SCHEMA
 
 # JSON text options for landing files: microsecond timestamps and explicit nulls.
 NDJSON_OPTIONS = {
@@ -270,6 +270,26 @@ def api_records(landing_lines: DataFrame, entity: str, field: str, record: T.Str
     return pages.select(F.inline("_records"))
 
 
+#: What lands: orders and lines as one record per line, users and products as saved API pages.
+LANDED_ENTITIES = ("orders", "order_items", "users_api", "products_api")
+_PAGES = {"users_api": ("users", USER_RECORD_SCHEMA), "products_api": ("products", PRODUCT_RECORD_SCHEMA)}
+
+
+def landed_records(landing_lines: DataFrame, entity: str) -> DataFrame:
+    """The non-blank lines of one of ``LANDED_ENTITIES``, read once for good: each with its typed ``records``.
+
+    ``records`` is NULL for a line that cannot be read (``malformed``), and
+    only such a line keeps its text. An order line holds one record, an API page any number.
+    """
+    if entity in _PAGES:
+        parsed, records = parse_pages(landing_lines, entity, *_PAGES[entity]), F.col("_records")
+    else:
+        parsed, records = parse_lines(entity_lines(landing_lines, entity), ENTITY_SCHEMAS[entity]), F.array("_record")
+    bad = F.col("_malformed")
+    return parsed.select("entity", "dt", "file_path", "line_no", F.when(bad, F.col("line")).alias("line"),
+                         F.when(~bad, records).alias("records"), bad.alias("malformed"))
+
+
 # -------------------------------------------------------------- writing ----
 
 def write_landing(df: DataFrame, root: str, entity: str, dt: _dt.date | str) -> str:

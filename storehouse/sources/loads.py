@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from storehouse.functions.calendar import ntz_literal
 from storehouse.sources import landing
-from storehouse.sources.schemas import PRODUCT_RECORD_SCHEMA, USER_RECORD_SCHEMA
 from storehouse.sources.warehouse import Warehouse
 
 # Source label stamped on records fetched from the user and catalog APIs.
 CATALOG_SOURCE = "catalog_api"
 
+# Entities that arrive as full extracts, with the last of their columns that stand before source and load time.
+_LAST_CORE = {"users_api": "role", "products_api": "stock"}
+
 
 def add_audit_columns(df: DataFrame, source: str, batch_time: _dt.datetime | str) -> DataFrame:
     """Stamp every row with one ``source`` label and one load time, replacing earlier values."""
@@ -62,43 +64,53 @@ def replay_replace(wh: Warehouse, extracts: DataFrame, table: str, ts_col: str =
     return current
 
 
+def count_landed(landed: DataFrame) -> dict[_dt.date, tuple[int, int]]:
+    """Records in readable lines, and the number of other lines, of each day in ``landed`` (see ``landed_records``)."""
+    counts = landed.groupBy("dt").agg(F.coalesce(F.sum(F.size("records")), F.lit(0)), F.count_if("malformed"))
+    return {day: (records, bad) for day, records, bad in counts.collect()}
+
+
+def load_landed(wh: Warehouse, entity: str, landed: DataFrame, records: int, bad: int, batch_time: _dt.datetime) -> tuple[int, int, int]:
+    """Load one day's lines of an entity into bronze and quarantine (see ``ingest_day``); returns rows read, loaded and rejected."""
+    name, last_core = entity.removesuffix("_api"), _LAST_CORE.get(entity)
+    if bad:
+        wh.append(landed.where("malformed").select("entity", "dt", "file_path", "line_no", "line"), "quarantine", entity)
+    if last_core and bad:
+        return records + bad, 0, records + bad
+    rows = (landed.where(~F.col("malformed")).select("dt", "file_path", "line_no", F.posexplode("records").alias("place", "record"))
+            .select("record.*", F.struct("dt", "file_path", "line_no", "place").alias("landed")))
+    if last_core:
+        load_replace(wh, bronze_entity(add_audit_columns(rows, CATALOG_SOURCE, batch_time), last_core), name)
+    elif records:
+        load_append(wh, rows, name)
+    return records + bad, records, bad
+
+
 def ingest_day(wh: Warehouse, landing_lines: DataFrame, day: _dt.date, batch_time: _dt.datetime) -> DataFrame:
     """Load one landing day: append typed orders and lines, replace users and products.
 
     Orders and lines keep the source and load time their files carry. User and
     product records are stamped with the catalog source and ``batch_time``.
+    Every bronze row also says where it ``landed`` (day, file, line, place in the
+    line), which orders records that tie on everything else.
     Malformed lines and API pages go to the quarantine layer with file and line
     number. One malformed page makes an extract incomplete: its table then
-    stays as it is. An entity with no file that day loads nothing.
+    stays as it is. A complete extract replaces the table even if it holds no
+    records. An entity without lines that day loads nothing.
 
     Returns one row per entity with lines read (for API pages: records, and one
     for each malformed page), rows loaded, rows rejected and the write mode.
     Rerunning a day appends the same order and line rows again and replaces
     users and products with the same rows.
     """
-    spark = landing_lines.sparkSession
     today = landing_lines.where(F.col("dt") == F.lit(day))
-
-    def quarantine(parsed: DataFrame, entity: str) -> None:
-        wh.append(parsed.where("_malformed").select("entity", "dt", "file_path", "line_no", "line"), "quarantine", entity)
-
+    arrived = {row.entity for row in today.where(~landing.is_blank(F.col("line"))).select("entity").distinct().collect()}
     summary = []
-    for entity in ("orders", "order_items"):
-        parsed = landing.parse_lines(landing.entity_lines(today, entity), landing.ENTITY_SCHEMAS[entity])
-        read, bad = parsed.agg(F.count("*"), F.count_if("_malformed")).first()
-        if read:
-            load_append(wh, parsed.where(~F.col("_malformed")).select("_record.*"), entity)
-            quarantine(parsed, entity)
-        summary.append((entity, read, read - bad, bad, "append"))
-    for entity, record, last_core in (("users", USER_RECORD_SCHEMA, "role"), ("products", PRODUCT_RECORD_SCHEMA, "stock")):
-        pages = landing.parse_pages(today, f"{entity}_api", entity, record)
-        read, bad = pages.agg(
-            F.coalesce(F.sum(F.when(F.col("_malformed"), 1).otherwise(F.size("_records"))), F.lit(0)), F.count_if("_malformed")).first()
-        if bad:
-            quarantine(pages, f"{entity}_api")
-        elif read:
-            records = pages.select(F.inline("_records"))
-            load_replace(wh, bronze_entity(add_audit_columns(records, CATALOG_SOURCE, batch_time), last_core), entity)
-        summary.append((entity, read, 0 if bad else read, read if bad else 0, "replace"))
-    return spark.createDataFrame(
+    for entity in landing.LANDED_ENTITIES:
+        counts = (0, 0, 0)
+        if entity in arrived:
+            landed = landing.landed_records(today, entity)
+            counts = load_landed(wh, entity, landed, *count_landed(landed)[day], batch_time)
+        summary.append((entity.removesuffix("_api"), *counts, "replace" if entity in _LAST_CORE else "append"))
+    return landing_lines.sparkSession.createDataFrame(
         summary, "entity string, lines_read bigint, rows_loaded bigint, rows_rejected bigint, write_mode string")

@@ -15,18 +15,15 @@ from __future__ import annotations
 
 import json
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LAYERS = ("bronze", "silver", "snapshots", "gold", "quarantine")
+LAYERS = ("landed", "bronze", "silver", "snapshots", "gold", "quarantine")
 
 _VERSION = re.compile(r"^v(\d{6})$")
-_REPLACEMENT = re.compile(r"^_replacement-(.+)-[0-9a-f]{32}$")
 # Spark's readers pass over names that start with an underscore.
-_SCHEMA, _DONE = "_schema.json", "_REPLACED"
+_SCHEMA = "_schema.json"
 
 
 class Warehouse:
@@ -76,13 +73,7 @@ class Warehouse:
         versions = self._versions(layer, name)
         if not versions:
             return None
-        path = f"{self.table_path(layer, name)}/v{versions[-1]:06d}"
-        stored = self._read_version(path)
-        for staged, column in self._unfinished(path):
-            fresh = self._read_version(staged)
-            replaced = [row[0] for row in fresh.select(column).distinct().collect()]
-            stored = stored.where(~F.col(column).isin(replaced)).unionByName(fresh) if replaced else stored
-        return stored
+        return self._read_version(f"{self.table_path(layer, name)}/v{versions[-1]:06d}")
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Store ``df`` as the next version of the table and return the stored table."""
@@ -94,47 +85,13 @@ class Warehouse:
                 if m:
                     nxt = max(nxt, int(m.group(1)) + 1)
         path = f"{self.table_path(layer, name)}/v{nxt:06d}"
-        self._write_version(df, path, partition_by or [])
-        return self._read_version(path)
-
-    def _write_version(self, df: DataFrame, path: str, partition_by: list[str]) -> None:
         fs, p = self._fs_path(f"{path}/{_SCHEMA}")
         stream = fs.create(p)
         stream.write(bytearray(df.schema.json(), "utf-8"))
         stream.close()
-        df.write.mode("append").partitionBy(*partition_by).parquet(path)
-
-    def _unfinished(self, path: str) -> list[tuple[str, str]]:
-        """Replacements that were staged completely but not yet moved into this version, with their partition column."""
-        fs, p = self._fs_path(path)
-        staged = [(str(s.getPath()), m[1]) for s in fs.listStatus(p) if (m := _REPLACEMENT.match(s.getPath().getName()))]
-        return [(s, column) for s, column in sorted(staged) if self._exists(f"{s}/_SUCCESS") and not self._exists(f"{s}/{_DONE}")]
-
-    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_col: str) -> DataFrame:
-        """Replace, in the table's current version, exactly the partitions that ``df`` holds rows for.
-
-        ``df`` may be computed from the table itself. Its rows are first stored
-        beside the version, and readers take them from there until they have
-        replaced the old partitions. So a failure at any point leaves the table
-        readable, without these changes or with all of them, and the next
-        replacement finishes an interrupted one. Other partitions are not touched.
-        """
-        versions = self._versions(layer, name)
-        if not versions:
-            return self.write(df, layer, name, partition_by=[partition_col])
-        path = f"{self.table_path(layer, name)}/v{versions[-1]:06d}"
-        self._finish(path)
-        self._write_version(df, f"{path}/_replacement-{partition_col}-{uuid.uuid4().hex}", [partition_col])
-        self._finish(path)
+        df.write.mode("append").partitionBy(*partition_by or []).parquet(path)
         return self._read_version(path)
 
-    def _finish(self, path: str) -> None:
-        for staged, column in self._unfinished(path):
-            (self._read_version(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(column).parquet(path))
-            fs, done = self._fs_path(f"{staged}/{_DONE}")
-            fs.create(done).close()
-
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Append rows to a table's current version (append-only tables never rewrite old rows)."""
         versions = self._versions(layer, name)

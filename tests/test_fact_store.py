@@ -1,6 +1,6 @@
-"""The stored fact is merged partition by partition: untouched partitions are not rewritten."""
+"""The stored fact: a merge that fails leaves the table as it was, and a rerun changes nothing."""
 
-import os
+import pytest
 
 from storehouse.plans import fact_store
 from storehouse.plans.refresh import refresh
@@ -9,27 +9,13 @@ from tests.compare import spark_rows
 from tests.test_scenario import _bronze
 
 
-def _files(root):
-    out = {}
-    for folder, _, names in os.walk(root):
-        for n in names:
-            if n.endswith(".parquet"):
-                path = os.path.join(folder, n)
-                out[path] = os.path.getmtime(path)
-    return out
-
-
-def test_merge_rewrites_only_touched_partitions_and_reruns_change_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(fact_store, "GRANULARITY", "day")
+def test_a_failed_merge_leaves_the_fact_as_it_was(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
-    refresh(wh, _bronze(spark, 1))
-    fact_root = os.path.join(str(tmp_path), "gold", "fct_sales")
-    before = {p: t for p, t in _files(fact_root).items() if "load_day=2025-01-06" in p}
-    assert before
-    second = refresh(wh, _bronze(spark, 2))
-    after = {p: t for p, t in _files(fact_root).items() if "load_day=2025-01-06" in p}
-    assert after == before
-    assert any("load_day=2025-01-07" in p for p in _files(fact_root))
-    rows = spark_rows(second["fct_sales"])
-    again = refresh(wh, _bronze(spark, 2))
-    assert spark_rows(again["fct_sales"]) == rows
+    before = spark_rows(refresh(wh, _bronze(spark, 1))["fct_sales"])
+    broken = fact_store.read_fact(wh).selectExpr("* except (quantity)", "quantity + int(raise_error('lost')) as quantity")
+    with pytest.raises(Exception, match="lost"):
+        fact_store.merge_fact(wh, broken.union(broken))
+    assert spark_rows(fact_store.read_fact(wh)) == before
+    rows = spark_rows(refresh(wh, _bronze(spark, 2))["fct_sales"])
+    assert len(rows) > len(before)
+    assert spark_rows(refresh(wh, _bronze(spark, 2))["fct_sales"]) == rows

@@ -138,12 +138,12 @@ def test_an_incomplete_extract_leaves_the_table_as_it_is(spark, tmp_path):
 
     # Made-up API pages: the second day's second page is cut off, the third day's holds an unreadable age.
     page = lambda *ids: '{"users": [' + ", ".join(f'{{"id": {i}, "age": "{i}"}}' for i in ids) + '], "total": 3}'
-    days = {4: [page(1, 2), page(3)], 5: [page(1), page(2)[:-20]], 6: [page(9).replace('"9"', '"nine"')], 7: ["  "], 8: [page(7)]}
+    days = {4: [page(1, 2), page(3)], 5: [page(1), page(2)[:-20]], 6: [page(9).replace('"9"', '"nine"')], 7: ["  "], 8: [page(7)], 9: [page()]}
     rows = [("users_api", dt.date(2025, 1, d), f"f{d}", i, line) for d, lines in days.items() for i, line in enumerate(lines)]
     rows += [("orders", dt.date(2025, 1, 4), "o", i, line) for i, line in enumerate(LINES)]
     lines = spark.createDataFrame(rows, "entity string, dt date, file_path string, line_no long, line string")
     wh, want = Warehouse(spark, str(tmp_path)), {4: (3, 3, 0, {1, 2, 3}), 5: (2, 0, 2, {1, 2, 3}), 6: (1, 0, 1, {1, 2, 3}),
-                                                 7: (0, 0, 0, {1, 2, 3}), 8: (1, 1, 0, {7})}
+                                                 7: (0, 0, 0, {1, 2, 3}), 8: (1, 1, 0, {7}), 9: (0, 0, 0, set())}
     for day, (read, loaded, rejected, ids) in want.items():
         report = {r.entity: r for r in ingest_day(wh, lines, dt.date(2025, 1, day), dt.datetime(2025, 1, day + 1, 2)).collect()}
         assert tuple(report["users"])[1:4] == (read, loaded, rejected)
@@ -151,3 +151,36 @@ def test_an_incomplete_extract_leaves_the_table_as_it_is(spark, tmp_path):
         if day == 4:
             assert tuple(report["orders"])[1:4] == (6, 3, 3)
     assert {(r.file_path, r.line_no) for r in wh.read("quarantine", "users_api").collect()} == {("f5", 1), ("f6", 0)}
+
+
+def test_files_read_like_stored_lines(spark, tmp_path):
+    from storehouse.sources.landing_files import deliver_landing, read_landing_lines
+    from storehouse.sources.warehouse import Warehouse
+
+    # Made-up files: names with odd characters, a carriage return within a line, blank lines, and one file of many splits.
+    many = [GOOD if i % 7 else TRUNCATED if i % 2 else " " for i in range(3000)]
+    files = {"orders/dt=2025-01-04/a b+c%25é.json": LINES, "orders/dt=2025-01-05/many.json": many, "orders/dt=2025-01-05/blank.json": ["", " "],
+             "users_api/dt=2025-01-04/u.json": ['{"users": [{"id": 1}, {"id": "2"}]}', '{"users": [{"id": "x"}]}', '{"users": []\r}'],
+             "order_items/dt=2025-01-04/i.json": ['{"order_item_id": "i"}'], "orders/stray.json": LINES}
+    for name, lines in files.items():
+        path = tmp_path / "land" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(("\n".join(lines) + "\n").encode())
+    del files["orders/stray.json"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "100")
+    try:
+        lines = read_landing_lines(spark, str(tmp_path / "land"), str(tmp_path / "lines"))
+        assert spark.read.parquet(str(tmp_path / "lines")).where("file_path like '%many%'").select("split").distinct().count() > 20
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert {(r.entity, str(r.dt), r.file_path, r.line_no, r.line) for r in lines.collect()} == {
+        (name.split("/")[0], name.split("/")[1][3:], name, number, line) for name, texts in files.items() for number, line in enumerate(texts, 1)}
+
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    found = {r.file_path.split("/")[-1]: (r.records_read, r.rejected_lines) for r in deliver_landing(wh, lines).collect()}
+    assert found == {"a b+c%25é.json": (3, [5, 6, 7]), "blank.json": (0, []), "u.json": (2, [2]), "i.json": (1, []),
+                     "many.json": (sum(line == GOOD for line in many), [i for i, line in enumerate(many, 1) if line == TRUNCATED])}
+    assert {r.id for r in wh.read("bronze", "users").collect()} == {1, 2} and wh.read("bronze", "order_items").count() == 1
+    assert {(r.line_no, r.line) for r in wh.read("quarantine", "users_api").collect()} == {(2, files["users_api/dt=2025-01-04/u.json"][1])}

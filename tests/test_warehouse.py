@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pytest
-
 from storehouse.plans.refresh import refresh
 from storehouse.sources.warehouse import Warehouse
 from tests.compare import spark_rows
@@ -19,29 +17,6 @@ def test_an_empty_table_reads_back_with_its_schema(spark, tmp_path):
     assert Warehouse(spark, str(tmp_path)).read("gold", "other") is None
 
 
-@pytest.mark.parametrize("broken", ["before", "during"])
-def test_an_interrupted_replacement_leaves_a_whole_table(spark, tmp_path, monkeypatch, broken):
-    wh = Warehouse(spark, str(tmp_path))
-    wh.write(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "part string, n long"), "gold", "t", partition_by=["part"])
-    fresh = spark.createDataFrame([("b", 20), ("d", 40)], "part string, n long")
-
-    def fail(*_):
-        raise OSError("lost")
-
-    if broken == "before":
-        monkeypatch.setattr(wh, "_write_version", fail)
-    else:
-        monkeypatch.setattr(wh, "_finish", lambda path, calls=[]: calls.append(1) or len(calls) > 1 and fail())
-    with pytest.raises(OSError):
-        wh.replace_partitions(fresh, "gold", "t", "part")
-    monkeypatch.undo()
-    old, new = {("a", 1), ("b", 2), ("c", 3)}, {("a", 1), ("b", 20), ("c", 3), ("d", 40)}
-    rows = lambda: {(r.part, r.n) for r in Warehouse(spark, str(tmp_path)).read("gold", "t").collect()}
-    assert rows() == (old if broken == "before" else new)
-    wh.replace_partitions(spark.createDataFrame([("a", 5)], "part string, n long"), "gold", "t", "part")
-    assert rows() == (old if broken == "before" else new) - {("a", 1)} | {("a", 5)}
-
-
 def test_one_late_refresh_equals_daily_ones(spark, tmp_path):
     both = _bronze(spark, 2)
     third = spark.createDataFrame([_user(1, "one@x", dt.datetime(2025, 1, 8, 2))], both.user_extracts.schema)
