@@ -25,6 +25,9 @@ SYMBOLS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and c not in S
 FEATURES = 10
 #: Largest weight of evidence for one line, so that no sum overflows.
 MOST = 30.0
+#: Lines of a document that are learned as one series; longer documents are learned in several, so that memory
+#: grows with the number of lines alone.
+SERIES_LINES = 64
 
 
 def shape(line: bytes) -> tuple[float, ...]:
@@ -89,12 +92,13 @@ def fit(documents: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, steps:
     size = 3 * FEATURES + 1
     if not documents or good.min() == good.max():  # nothing to tell apart
         return LineModel(np.zeros(size), np.ones((2, 2)), 0.0, MOST * float(2 * good.mean() - 1) if documents else 0.0)
-    lengths = np.array([len(x) for x, _ in documents])
-    x, width = _padded([x for x, _ in documents], int(lengths.max())), int(lengths.max())
+    series = [(x[at:at + SERIES_LINES], y) for (x, _), y in zip(documents, good, strict=True) for at in range(0, len(x), SERIES_LINES)]
+    lengths = np.array([len(x) for x, _ in series])
+    x, width = _padded([x for x, _ in series], int(lengths.max())), int(lengths.max())
     real = np.arange(width)[None, :] < lengths[:, None]
     scale = np.abs(x[real]).mean(axis=0) + 1e-9
     x /= scale
-    y = good[:, None] * real
+    y = np.array([label for _, label in series])[:, None] * real
     theta, mean, square = np.zeros(size + 3), np.zeros(size + 3), np.zeros(size + 3)
     for step in range(1, steps + 1):
         m00, m01, m10, m11 = 1.0, *np.exp(theta[size:])
@@ -135,12 +139,13 @@ def _calibrate(shares: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 
 def fit_line_model(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text",
-                   fit_documents: int = 5000, fit_lines: int = 64) -> LineModel:
+                   fit_documents: int = 5000, fit_lines: int = 250_000) -> LineModel:
     """Learn from documents whose ``label_col`` is 1 (good) or 0 (bad).
 
-    The fit uses ``fit_documents`` labelled documents at most, picked by a hash
-    of their id, and the first ``fit_lines`` lines of each. Only the lines'
-    features come to the driver. Without labels every document scores 0.5.
+    The fit uses labelled documents in the order of a hash of their id:
+    ``fit_documents`` at most, and as many as have ``fit_lines`` lines together.
+    Each is used whole or not at all. Only the lines' features come to the
+    driver. Without labels every document scores 0.5.
     """
     chosen = (labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("__id"), F.col(label_col).cast("double").alias("__good"))
@@ -149,11 +154,17 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, label_col: str = "quality
     @F.arrow_udf("struct<features: binary, lengths: binary>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [line_features(b"\n".join(text.split(b"\n", fit_lines)[:fit_lines])) for text in each_bytes(texts)]
+            found = [line_features(text) for text in each_bytes(texts)]
             yield pa.StructArray.from_arrays([pa.array((x[i].tobytes() for x in found), pa.binary()) for i in (0, 1)], ["features", "lengths"])
 
     texts = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text"))
-    rows = (texts.join(F.broadcast(chosen), "__id").select("__id", "__good", features("__text").alias("line"))
+    lines = F.octet_length("__text") - F.octet_length(F.replace("__text", F.lit("\n"))) + 1
+    sizes = (texts.join(F.broadcast(chosen), "__id").groupBy("__id").agg(F.sum(F.coalesce(lines, F.lit(1))).alias("lines"))
+             .orderBy(F.xxhash64("__id")).collect())
+    total = np.cumsum([row["lines"] for row in sizes])
+    used = docs.sparkSession.createDataFrame([(row["__id"],) for row, lines in zip(sizes, total, strict=True) if lines <= fit_lines],
+                                             texts.select("__id").schema)
+    rows = (texts.join(F.broadcast(chosen.join(F.broadcast(used), "__id")), "__id").select("__id", "__good", features("__text").alias("line"))
             .select("__id", "__good", "line.*").collect())
     rows.sort(key=lambda row: (row["__id"], row["features"]))  # so that a fit doesn't depend on the order of tasks
     return fit([(np.frombuffer(r["features"]).reshape(-1, 3 * FEATURES + 1), np.frombuffer(r["lengths"])) for r in rows],

@@ -51,3 +51,16 @@ def test_odd_rows_and_labels(spark):
     assert set(scores.values()) == {0.5}
     scores = {r.doc_id: r.score for r in frame.withColumn("score", quality_score(F.col("text"), fit_line_model(frame, labels))).collect()}
     assert min(scores[i] for i in range(1, 40, 2)) > max(scores[i] for i in range(0, 40, 2))
+
+
+def test_learns_from_whole_documents(spark):
+    # Good and bad documents start alike; only what follows their first hundred lines differs.
+    start = ["A plain line of text."] * 100
+    docs = [(i, "\n".join(start + (["More plain text here."] if i % 2 else ["@@ 99 ## 0 ##"]) * 100)) for i in range(40)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    model = fit_line_model(frame, labels)
+    scores = {r.doc_id: r.score for r in frame.withColumn("score", quality_score(F.col("text"), model)).collect()}
+    assert min(scores[i] for i in range(1, 40, 2)) > 0.5 > max(scores[i] for i in range(0, 40, 2))
+    # Documents are left out whole once the rest fills the sample.
+    assert fit_line_model(frame, labels, fit_lines=199).slope == 0
