@@ -1,4 +1,4 @@
-"""Whole numbers as short byte strings, for columns that are shuffled or stored in bulk."""
+"""Whole numbers and words as short byte strings, for columns that are shuffled or stored in bulk."""
 
 from __future__ import annotations
 
@@ -8,15 +8,21 @@ import numpy as np
 import pyarrow as pa
 
 
+def squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress numbers of 0 or more. Their bytes are sorted by weight first, so that zeros stand together."""
-    planes = np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    return squeeze(np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+    return np.frombuffer(unsqueeze(packed), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
 def pack_sorted(values: np.ndarray) -> bytes:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from storehouse.llm.columns import each_bytes
-from storehouse.llm.packing import pack, pack_sorted, unpack, unpack_sorted
+from storehouse.llm.packing import pack, pack_sorted, squeeze, unpack, unpack_sorted, unsqueeze
 from storehouse.session import new_run_folder
 
 #: Words that one task sketches at a time, and about how many numbers are added up together.
@@ -48,7 +48,7 @@ class _Block:
     def row(self, number: int, id_type: pa.DataType) -> pa.RecordBatch:
         return pa.record_batch({
             "block": pa.array([number]), "ids": pa.array([self.ids], pa.list_(id_type)), "ends": pa.array([pack_sorted(np.array(self.ends[1:]))]),
-            "tokens": pa.array([pack(np.concatenate(self.parts))]), "words": pa.array([b" ".join(self.numbers)]), "n_words": pa.array([self.ends[-1]])})
+            "tokens": pa.array([pack(np.concatenate(self.parts))]), "words": pa.array([squeeze(b" ".join(self.numbers))]), "n_words": pa.array([self.ends[-1]])})
 
 
 def _in_blocks(texts: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def _windows(row: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
     tokens, ends = unpack(row["tokens"]), unpack_sorted([row["ends"]]).astype(np.int64)
     room = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(tokens))
     starts = np.flatnonzero(room >= width)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, row["words"].split()), np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, unsqueeze(row["words"]).split()), np.uint64)
     # A polynomial over all words: the part that belongs to a window is brought to the same power everywhere.
     powers = np.multiply.accumulate(np.full(len(tokens), _STEP, np.uint64))
     back = np.multiply.accumulate(np.full(len(tokens), pow(_STEP, -1, 1 << 64), np.uint64))
@@ -169,7 +169,7 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 50, id_col: str
                 starts = starts[np.isin(windows, unpack_sorted(row["repeated"] or []))]
                 edges = np.bincount(starts, minlength=len(tokens) + 1) - np.bincount(starts + window_words, minlength=len(tokens) + 1)
                 stays = np.cumsum(edges)[:-1] == 0
-                names, cuts = np.array(row["words"].split(), object), [0, *ends.tolist()]
+                names, cuts = np.array(unsqueeze(row["words"]).split(), object), [0, *ends.tolist()]
                 texts = [b" ".join(names[tokens[a:b][stays[a:b]]]) for a, b in itertools.pairwise(cuts)]
                 yield pa.record_batch([
                     pa.array(row["ids"], to_arrow_type(kind)), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(np.diff(cuts)),
