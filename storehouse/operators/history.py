@@ -23,13 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storehouse.functions.calendar import FAR_FUTURE_DATE, ntz_literal
-from storehouse.operators.sequence import assign_sequence_keys
+from storehouse.operators.sequence import rank_stored
+from storehouse.session import new_run_folder
 from storehouse.sources.schemas import DIM_CUSTOMERS_COLUMNS, TRACKED_USER_COLUMNS
 
 # Customer keys continue from this value; the first key is base + 1.
 CUSTOMER_KEY_BASE = 1_000_000
-# Users per sequence-key bucket within one snapshot.
-KEY_BUCKET_WIDTH = 65536
 
 
 def _same(cols: Sequence[str], left: str, right: str) -> Column:
@@ -181,14 +180,11 @@ def customer_versions(history: DataFrame) -> DataFrame:
 
 
 def _key_versions(versions: DataFrame, base: int | Column) -> DataFrame:
-    keyed = assign_sequence_keys(
-        versions,
-        order_by=["valid_from", "user_id"],
-        buckets=[F.col("valid_from"), F.floor(F.col("user_id") / KEY_BUCKET_WIDTH)],
-        base=base,
-        key_name="customer_key",
-    )
-    return keyed.select(*DIM_CUSTOMERS_COLUMNS)
+    """Number the versions after ``base`` by (valid_from, user_id), without one task for all of them."""
+    folder = new_run_folder(versions.sparkSession, "customer_keys")
+    ranked = rank_stored(versions, [F.col("valid_from"), F.col("user_id")], folder, "_rank")
+    start = base if isinstance(base, Column) else F.lit(base)
+    return ranked.withColumn("customer_key", (start + F.col("_rank")).cast("bigint")).select(*DIM_CUSTOMERS_COLUMNS)
 
 
 def dim_customers(history: DataFrame) -> DataFrame:

@@ -22,6 +22,14 @@ def not_null_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -> D
     return counts.select(F.lit(table_name).alias("table_name"), F.inline(pairs))
 
 
+def row_failures(df: DataFrame, table_name: str, checks: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """(table_name, check_name, column_name, failures): rows that fail each (name, column, condition), in one pass."""
+    counts = df.agg(*[F.count_if(fails).alias(f"_{i}") for i, (_, _, fails) in enumerate(checks)])
+    rows = F.array(*[F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), F.col(f"_{i}").alias("failures"))
+                     for i, (check, column, _) in enumerate(checks)])
+    return counts.select(F.lit(table_name).alias("table_name"), F.inline(rows))
+
+
 def not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows where ``column`` is NULL."""
     return df.where(F.col(column).isNull())

@@ -55,15 +55,17 @@ def _lit_dec(value: Decimal) -> Column:
 
 # ------------------------------------------------------------------ price ----
 
-def extract_in_force(lines: DataFrame, extract_times: DataFrame, at: str, out: str = "extract_ts") -> DataFrame:
+def extract_in_force(lines: DataFrame, extract_times: DataFrame, at: str, out: str = "extract_ts",
+                     last_day: Column | None = None) -> DataFrame:
     """Attach the load time of the latest extract taken at or before column ``at``.
 
     Each extract is listed under every day on which it was in force, up to the
     last day in ``lines``: one row per day and one per extract. Lines find it by
     their day, and by the time within a day on which extracts change. The list
     is bounded by the calendar and the number of loads, so it is broadcast.
+    Give ``last_day`` if ``lines`` are costly to compute; else it is looked up in them.
     """
-    last = lines.agg(F.max(F.to_date(at))).scalar()
+    last = lines.agg(F.max(F.to_date(at))).scalar() if last_day is None else last_day
     times = extract_times.select(F.col("ingestion_ts").alias("_from")).distinct()
     spans = times.select("_from", F.lead("_from").over(Window.orderBy("_from")).alias("_to"))
     until = F.coalesce(F.to_date("_to"), F.greatest(last, F.to_date("_from")))
@@ -73,17 +75,18 @@ def extract_in_force(lines: DataFrame, extract_times: DataFrame, at: str, out: s
     return lines.join(F.broadcast(days), in_force, "left").withColumnRenamed("_from", out).drop("_to", "_day")
 
 
-def price_lines(lines: DataFrame, product_extracts: DataFrame) -> DataFrame:
+def price_lines(lines: DataFrame, product_extracts: DataFrame, last_day: Column | None = None) -> DataFrame:
     """Price each line from the catalog extract in force at its order date.
 
     net = price x (1 - discount_pct/100) x quantity and discount = price x
     quantity - net, both exact and rounded half away from zero to cents; NULL
-    when price, quantity or discount_pct is NULL.
+    when price, quantity or discount_pct is NULL. ``last_day`` is that of the
+    latest order (see ``extract_in_force``).
     """
     catalog = product_extracts.select(
         F.col("id").alias("product_id"), F.col("ingestion_ts").alias("extract_ts"), "price"
     ).dropDuplicates(["product_id", "extract_ts"])
-    dated = extract_in_force(lines, product_extracts.select("ingestion_ts"), "order_date")
+    dated = extract_in_force(lines, product_extracts.select("ingestion_ts"), "order_date", last_day=last_day)
     priced = dated.join(catalog, ["product_id", "extract_ts"], "left")
     price_m = to_micros("price")
     qty = F.col("quantity").cast(_INT)

@@ -1,10 +1,7 @@
-"""Consecutive sequence keys without a single-partition window.
+"""Consecutive ranks without a single-partition window.
 
 ``row_number() over (order by ...)`` with no partition runs in one task. Here
-rows are grouped into order-preserving buckets derived from the sort key
-itself, each bucket is counted, a running offset is computed over the small
-table of bucket counts, and each row's key is its bucket offset plus its
-``row_number`` inside the bucket. The result equals the global numbering.
+rows are stored in ranges of the order, and each range is ranked by itself.
 """
 
 from __future__ import annotations
@@ -15,46 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def assign_sequence_keys(
-    df: DataFrame,
-    order_by: Sequence[str],
-    buckets: Sequence[Column],
-    base: int | Column,
-    key_name: str,
-) -> DataFrame:
-    """Add ``key_name`` = ``base`` + position of the row in ``order_by`` (1-based).
-
-    ``buckets`` must be monotone in ``order_by``: if row a sorts before row b,
-    a's bucket tuple is not greater than b's. Each bucket must hold few enough
-    rows for one task (for example, ``(valid_from, user_id div 65536)``).
-    ``order_by`` must be unique per row for the keys to be deterministic.
-    """
-    bucket_names = [f"_bucket{i}" for i in range(len(buckets))]
-    with_bucket = df.withColumns({name: expr for name, expr in zip(bucket_names, buckets)})
-    counts = with_bucket.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    running = Window.orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *bucket_names,
-        F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)).alias("_bucket_offset"),
-    )
-    inside = Window.partitionBy(*bucket_names).orderBy(*order_by)
-    base_col = base if isinstance(base, Column) else F.lit(base)
-    offsets = offsets.select(*[F.col(b).alias(f"_o{b}") for b in bucket_names], "_bucket_offset")
-    same_bucket = None
-    for b in bucket_names:
-        part = F.col(b).eqNullSafe(F.col(f"_o{b}"))
-        same_bucket = part if same_bucket is None else same_bucket & part
-    keyed = (
-        with_bucket.join(offsets, same_bucket, "inner")
-        .drop(*[f"_o{b}" for b in bucket_names])
-        .withColumn(
-            key_name,
-            (base_col + F.col("_bucket_offset") + F.row_number().over(inside)).cast("bigint"),
-        )
-    )
-    return keyed.drop(*bucket_names, "_bucket_offset")
-
-
 def rank_stored(df: DataFrame, order_by: Sequence[Column], folder: str, rank_name: str) -> DataFrame:
     """Add ``rank_name``, the position of each row in ``order_by`` from 1, to a table of any size.
 

@@ -4,8 +4,8 @@ Bronze tables are ``orders`` and ``order_items`` (every loaded row) and
 ``users`` and ``products`` (the latest extract); silver tables are the stg
 views; the rest is gold. A relationship check belongs to its child table.
 ``run_checks`` runs every check (or one layer's) and reports one row per check
-instance with its failure count; each count is one small aggregation, and
-all are unioned into a single result.
+instance with its failure count. All checks on single rows of a table share
+one pass over it; those on keys have an aggregation each.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storehouse.operators import quality as q
@@ -143,7 +143,6 @@ def run_checks(tables: dict[str, DataFrame], layer: str = "all") -> DataFrame:
     checks: list[tuple[str, str, str, Callable[[], DataFrame]]] = []
     for t, c in UNIQUE:
         checks.append((t, "unique", c, lambda t=t, c=c: q.count_rows(q.unique(tables[t], t, c))))
-    checks.append(("fct_sales", "accepted_values", "order_status", lambda: q.count_rows(check_accepted_status(tables))))
     for name, child, ccol, parent, pcol in RELATIONSHIPS:
         checks.append((child, "relationships", ccol, lambda n=name, c=child, cc=ccol, p=parent, pc=pcol: q.sum_column(
             q.relationships(tables[c], F.col(cc), tables[p], F.col(pc), n), "occurrences")))
@@ -151,25 +150,31 @@ def run_checks(tables: dict[str, DataFrame], layer: str = "all") -> DataFrame:
         for name, child, ccol, cdates, pdates in _date_checks(tables):
             checks.append((child, "date_relationships", ccol,
                            lambda n=name, c=cdates, p=pdates: q.count_rows(q.missing_dates(c, p, n))))
-    checks += _row_checks(tables)
     parts = [_instance(t, check, c, count()) for t, check, c, count in checks if layer in (layer_of(t), "all")]
-    for t, cols in NOT_NULL.items():
-        if layer in (layer_of(t), "all"):
-            parts.append(q.not_null_counts(tables[t], t, cols).select(
-                F.lit(layer_of(t)).alias("layer"), "table_name", F.lit("not_null").alias("check_name"),
-                "column_name", F.col("failures").cast("bigint").alias("failures")))
+    parts += [failures.select(F.lit(layer_of(t)).alias("layer"), "*") for t, failures in _row_failures(
+        {t: df for t, df in tables.items() if layer in (layer_of(t), "all")}, NOT_NULL)]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _row_checks(tables: dict[str, DataFrame]) -> list[tuple[str, str, str, Callable[[], DataFrame]]]:
-    """Checks that count the rows with a bad value."""
-    amounts = lambda model: q.count_rows(check_positive_amounts(tables).where(F.col("model_name") == model))
-    return [
-        ("fct_sales", "positive_quantity", "quantity", lambda: q.count_rows(check_positive_quantity(tables))),
-        ("stg_orders", "positive_amounts", "total_amount_usd", lambda: amounts("stg_orders")),
-        ("stg_order_items", "positive_amounts", "final_price", lambda: amounts("stg_order_items")),
-        ("agg_daily_sales", "non_negative_revenue", "total_amount_usd", lambda: q.count_rows(check_non_negative_revenue(tables))),
-    ]
+# Checks on single rows: table, name, column, and when a value fails.
+ROW_CHECKS: list[tuple[str, str, str, Callable[[Column], Column]]] = [
+    ("fct_sales", "accepted_values", "order_status", lambda status: ~status.isin(*ACCEPTED_ORDER_STATUSES)),
+    ("fct_sales", "positive_quantity", "quantity", lambda quantity: quantity.isNull() | (quantity <= 0)),
+    ("stg_orders", "positive_amounts", "total_amount_usd", lambda amount: amount <= 0),
+    ("stg_order_items", "positive_amounts", "final_price", lambda price: price <= 0),
+    ("agg_daily_sales", "non_negative_revenue", "total_amount_usd", lambda revenue: revenue < 0),
+]
+
+
+def _row_failures(tables: dict[str, DataFrame], not_null: dict[str, list[str]]) -> list[tuple[str, DataFrame]]:
+    """Failures of all checks on single rows, those for missing values included: each table is read once."""
+    found = []
+    for table, df in tables.items():
+        checks = [("not_null", c, F.col(c).isNull()) for c in not_null.get(table, [])]
+        checks += [(check, c, fails(F.col(c))) for t, check, c, fails in ROW_CHECKS if t == table]
+        if checks:
+            found.append((table, q.row_failures(df, table, checks)))
+    return found
 
 
 # What every build must hold: columns never null, and those marked with * unique too.
@@ -206,19 +211,16 @@ def model_checks(models: dict[str, DataFrame]) -> DataFrame:
 
     NULLs and rows without a parent count as rows, repeats as distinct values.
     """
-    found = []
+    found, not_null = [], {}
     for table, columns in MODEL_COLUMNS.items():
-        names = columns.replace("*", "").split()
-        found.append(q.not_null_counts(models[table], table, names).select(
-            "table_name", F.lit("not_null").alias("check_name"), "column_name", F.col("failures").cast("bigint").alias("failures")))
+        not_null[table] = columns.replace("*", "").split()
         found += [_counted(table, "unique", c[:-1], q.count_rows(q.unique(models[table], table, c[:-1])))
                   for c in columns.split() if c.endswith("*")]
     for kind, related, key in (("relationships", MODEL_RELATIONSHIPS, F.col), ("date_relationships", MODEL_DATES, F.to_date)):
         found += [_counted(child, kind, column, q.sum_column(
             q.relationships(models[child], key(column), models[parent], key(parent_column), kind), "occurrences"))
             for child, column, parent, parent_column in related]
-    found.append(_counted("fct_sales", "accepted_values", "order_status", q.count_rows(check_accepted_status(models))))
-    found += [_counted(table, check, column, count()) for table, check, column, count in _row_checks(models)]
+    found += [failures for _, failures in _row_failures({table: models[table] for table in MODEL_COLUMNS}, not_null)]
     return reduce(DataFrame.unionByName, found).withColumn("passed", F.col("failures") == 0)
 
 

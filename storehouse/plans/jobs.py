@@ -112,7 +112,7 @@ def scd_customers_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dim_customers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customer dimension over the full history with consecutive sequence keys."""
-    return dim_customers(customer_history(Bronze.read(spark, sf_dir)))
+    return dim_customers(scd_customers_snapshot(spark, sf_dir))
 
 
 # --------------------------------------------------------------- fact ----
@@ -201,7 +201,7 @@ def price_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Net and discount amounts of each current line at the catalog price in force on its order date."""
     b = Bronze.read(spark, sf_dir)
     lines = _current_lines(b, "product_id", "quantity", "discount_pct", "order_date")
-    return rules.price_lines(lines, b.product_extracts)
+    return rules.price_lines(lines, b.product_extracts, b.items.agg(F.max(F.to_date("order_date"))).scalar())
 
 
 def apply_promotions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from storehouse.operators.incremental import within_lookback
-from storehouse.plans import gold, jobs
+from storehouse.plans import gold, jobs, refresh
 from storehouse.plans.models import Bronze
+from storehouse.sources.warehouse import Warehouse
 from tests.compare import data_dir
 
 
@@ -48,3 +51,33 @@ def test_a_daily_refresh_reads_only_recent_days(spark):
     stored = spark.createDataFrame([(dt.date(2025, 6, 1),)], "sale_date date")
     plan = _plan(within_lookback(fact, "order_date", stored))
     assert "GreaterThanOrEqual(order_date,2025-05-31T00:00" in plan
+
+
+def test_lines_of_a_very_active_user_are_spread_over_tasks(spark, tmp_path):
+    n = 60_000
+    ids = spark.range(n).select(F.col("id").cast("string").alias("order_id"), F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).alias("user_id"))
+    time = F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz")
+    orders = ids.select("*", time.alias("order_date"), F.lit("completed").alias("order_status"), F.lit("USD").alias("currency"),
+                        F.lit(5.0).alias("total_amount_usd"), time.alias("ingestion_ts"))
+    lines = ids.select(F.col("order_id").alias("order_item_id"), "order_id", F.lit(7).cast("long").alias("product_id"), F.lit(1).alias("quantity"),
+                       F.lit(5.0).alias("unit_price"), F.lit(0).alias("discount_pct"), F.lit(5.0).alias("final_price"), time.alias("ingestion_ts"))
+    versions = spark.range(n).select(F.col("id").alias("user_id"), (F.col("id") + 1).alias("customer_key"), time.alias("valid_from"))
+    keys = refresh.stored_customer_keys(Warehouse(spark, str(tmp_path)), versions)
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "64k",
+                "adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "adaptive.coalescePartitions.enabled": "false", "shuffle.partitions": "16"}
+    before = {name: spark.conf.get(f"spark.sql.{name}", None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        products = spark.createDataFrame([(7, "k", "c")], "product_id long, product_key string, category string")
+        fact = gold.fct_sales(orders, lines, keys, products)
+        assert len(fact.collect()) == n
+        joins = [line for line in _plan(fact).split("== Initial Plan")[0].splitlines() if "SortMergeJoin" in line and "user_id" in line]
+        assert joins and all("skew=true" in line for line in joins)
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(f"spark.sql.{name}")
+            else:
+                spark.conf.set(f"spark.sql.{name}", value)
