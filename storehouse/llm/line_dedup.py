@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storehouse.llm.columns import BLANKS, ascii_lower, row_identity
+from storehouse.session import new_run_folder
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
@@ -22,10 +23,12 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     without an id are told apart by their text.
 
     Only key hashes are counted and joined. A very common line is counted within
-    each task first, and the join that flags its places can be split at will,
-    because its other side has one row per key. Texts are shuffled once, to meet
-    the flags of their lines.
+    each task first. The common keys are stored in the session's shared folder
+    before they meet the lines, so that adaptive execution can split the join
+    where one key has very many places. Texts are shuffled once, to meet the
+    flags of their lines.
     """
+    spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.split(text, "\n")
     identity = row_identity(F.col(id_col), text)
@@ -40,6 +43,9 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
         .groupBy("__key").agg(F.count_distinct("__row").alias("__docs"))
         .filter(F.col("__docs") >= min_docs).select("__key", F.lit(True).alias("__common"))
     )
+    folder = new_run_folder(spark, "common-lines")
+    common.write.parquet(folder)
+    common = spark.read.schema(common.schema).parquet(folder)
     # One flag for each line: testing a line is then one array access, however many lines go.
     flags = (
         places.join(common, "__key", "left")

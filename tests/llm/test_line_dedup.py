@@ -34,3 +34,25 @@ def test_equals_brute_force(spark):
 
 def test_empty_table(spark):
     assert drop_common_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_places_of_a_very_common_line_are_spread_over_tasks(spark):
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "64k",
+                "adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "adaptive.coalescePartitions.enabled": "false", "shuffle.partitions": "16"}
+    before = {name: spark.conf.get(f"spark.sql.{name}", None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        docs = spark.range(30_000).selectExpr("id as doc_id", "concat('own ', id, '\\nshared\\nshared') as text")
+        kept = drop_common_lines(docs)
+        assert {r.n_dropped for r in kept.collect()} == {2}
+        plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+        joins = [line for line in plan.splitlines() if "SortMergeJoin" in line and "__key" in line]
+        assert joins and all("skew=true" in line for line in joins)
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(f"spark.sql.{name}")
+            else:
+                spark.conf.set(f"spark.sql.{name}", value)
