@@ -151,14 +151,14 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 50, id_col: str
     bits = int(words * CELLS_PER_WORD).bit_length()
     parts = max(1, words // PART_VALUES)
 
-    texts = blocks.select("block", "ends", "tokens", "words")
-    counted = _counted(texts, lambda row: _cells(_windows(row, window_words)[1], bits).ravel(), (PART_VALUES * CELLS_PER_WORD).bit_length() - 1)
+    counted = _counted(blocks.select("block", "ends", "tokens", "words"), lambda row: _cells(_windows(row, window_words)[1], bits).ravel(), (PART_VALUES * CELLS_PER_WORD).bit_length() - 1)
 
     def suspected(row: dict) -> np.ndarray:
         windows = _windows(row, window_words)[1]
         return windows[np.isin(_cells(windows, bits), unpack_sorted(row["repeated"] or [])).all(axis=0)]
 
-    exact = _counted(texts.join(counted, "block"), suspected, 64 - parts.bit_length())
+    texts = blocks.drop("n_words")  # both joins have this side in common, so it is shuffled once
+    exact = _counted(texts.join(counted, "block", "left"), suspected, 64 - parts.bit_length())
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,5 +176,5 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 50, id_col: str
                     pa.array([b - a - int(stays[a:b].sum()) for a, b in itertools.pairwise(cuts)], pa.int64())],
                     names=[id_col, text_col, "n_words", "n_removed"])
 
-    return blocks.drop("n_words").join(exact, "block", "left").mapInArrow(
+    return texts.join(exact, "block", "left").mapInArrow(
         kept, f"`{id_col}` {kind.simpleString()}, `{text_col}` string, n_words long, n_removed long")
