@@ -629,6 +629,14 @@ def ingest_day(spark: SparkSession, sf_dir: str, day: str | None = None, batch_t
     return loads.ingest_day(wh, lines, day, batch_time)
 
 
+def landed_records_not_loaded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order and line records in the landing area that bronze lacks, with the day whose files expire first."""
+    lines, bronze = _landing(spark, sf_dir), Bronze.read(spark, sf_dir)
+    parts = [reports.not_loaded(landing.landed_records(lines, entity).select("dt", F.inline("records")), table, entity, key)
+             for entity, table, key in (("orders", bronze.orders, "order_id"), ("order_items", bronze.items, "order_item_id"))]
+    return parts[0].unionByName(parts[1])
+
+
 def landing_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole daily job on everything landed: all loads, all models; returns daily sales per category."""
     return daily_job.landing_to_gold(_warehouse(spark, "landing_to_gold"), _landing(spark, sf_dir))["agg_sales_by_category"]

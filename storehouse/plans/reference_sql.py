@@ -773,6 +773,18 @@ UNION ALL SELECT 'products', CAST(n AS BIGINT), CAST(n AS BIGINT), 0, 'replace'
 """
 
 
+def _not_loaded(entity: str, columns: str, key: str) -> str:
+    return f"""
+SELECT '{entity}' AS entity, {key} AS record_id, ingestion_ts, min(dt) AS first_dt, CAST(sum(landed) AS BIGINT) AS landed, CAST(sum(loaded) AS BIGINT) AS loaded
+FROM (SELECT {columns}, dt, 1 AS landed, 0 AS loaded FROM ({_parsed_landing(entity)}) WHERE NOT malformed
+      UNION ALL SELECT {columns}, NULL, 0, 1 FROM bronze_{entity})
+GROUP BY {columns} HAVING sum(landed) > sum(loaded)"""
+
+
+LANDED_RECORDS_NOT_LOADED = (_not_loaded("orders", _ORDER_COLS, "order_id") + "\nUNION ALL "
+                             + _not_loaded("order_items", _LINE_COLS, "order_item_id"))
+
+
 def _last_landed(entity: str, key: str) -> str:
     """The last readable record of each key: by load time (a missing one is earliest), then by day, file and line."""
     return (f"(SELECT * FROM ({_parsed_landing(entity)}) WHERE NOT malformed AND {key} IS NOT NULL QUALIFY row_number() OVER "

@@ -146,3 +146,19 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     return counts.join(sizes, "first").select(
         name.alias("cohort_month"), "months_since", "active_customers", "cohort_size",
         (F.col("active_customers") / F.col("cohort_size")).alias("retention_rate"))
+
+
+def not_loaded(landed: DataFrame, bronze: DataFrame, entity: str, key: str) -> DataFrame:
+    """Distinct landed records that ``bronze`` holds less often than they landed, equal in every column.
+
+    ``landed`` has the columns of ``bronze`` and ``dt``, the day under which a
+    record landed. Bronze is read only from the earliest landed load time on.
+    """
+    columns = [c for c in landed.columns if c != "dt"]
+    loaded_at = F.col("ingestion_ts")
+    recent = bronze.where(loaded_at.isNull() | (loaded_at >= landed.agg(F.min("ingestion_ts")).scalar()))
+    both = landed.select(*columns, "dt", F.lit(1).alias("_landed"), F.lit(0).alias("_loaded")).unionByName(
+        recent.select(*columns, F.lit(None).cast("date").alias("dt"), F.lit(0).alias("_landed"), F.lit(1).alias("_loaded")))
+    counted = both.groupBy(*columns).agg(F.min("dt").alias("first_dt"), F.sum("_landed").alias("landed"), F.sum("_loaded").alias("loaded"))
+    return counted.where("landed > loaded").select(
+        F.lit(entity).alias("entity"), F.col(key).alias("record_id"), "ingestion_ts", "first_dt", "landed", "loaded")

@@ -74,6 +74,7 @@ CASES = {
     "unwrap_product_pages": (jobs.unwrap_product_pages, sql.UNWRAP_PRODUCT_PAGES),
     "land_orders_day": (jobs.land_orders_day, sql.LAND_ORDERS_DAY),
     "ingest_day": (jobs.ingest_day, sql.INGEST_DAY),
+    "landed_records_not_loaded": (jobs.landed_records_not_loaded, sql.LANDED_RECORDS_NOT_LOADED),
     "landing_to_gold": (jobs.landing_to_gold, sql.LANDING_TO_GOLD),
     "daily_revenue_by_currency": (jobs.daily_revenue_by_currency, sql.DAILY_REVENUE_BY_CURRENCY),
     "customer_order_summary": (jobs.customer_order_summary, sql.CUSTOMER_ORDER_SUMMARY),
@@ -87,7 +88,7 @@ ODD_CASES = [
     "fct_sales_incremental", "agg_daily_sales_incremental", "price_lines", "convert_to_usd", "run_checks",
     "check_unique", "check_relationships", "read_landing_orders", "quarantine_landing_lines", "rollup_orders",
     "order_status_corrections", "twice_loaded_batches", "late_line_report", "return_risk",
-    "ingest_day", "landing_to_gold", "daily_revenue_by_currency", "customer_order_summary", "weighted_product_assign", "customer_cohort_retention",
+    "ingest_day", "landing_to_gold", "landed_records_not_loaded", "daily_revenue_by_currency", "customer_order_summary", "weighted_product_assign", "customer_cohort_retention",
 ]
 
 

@@ -1,8 +1,10 @@
 """Jobs whose result has no exact SQL statement: checked against brute force or by their laws."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from storehouse.plans import jobs
+from storehouse.plans import jobs, reports
 from storehouse.plans.reports import approx_daily_distinct_orders
 from tests.compare import data_dir
 
@@ -37,3 +39,15 @@ def test_inferred_landing_schema_lists_every_entity(spark):
     assert {("orders", "order_id"), ("order_items", "order_item_id")} <= fields
     assert any(r.entity == "users_api" and r.field_name == "users" and r.data_type.startswith("array<struct")
                for r in rows)
+
+
+def test_records_changed_or_missing_on_their_way_are_reported(spark):
+    schema = "order_id string, currency string, ingestion_ts timestamp_ntz"
+    t, day = dt.datetime(2025, 1, 2), dt.date(2025, 1, 1)
+    landed = [("a", "USD", t), ("a", "USD", t), ("b", None, t), ("c", "USD", None), ("d", "EUR", t)]
+    bronze = spark.createDataFrame([("a", "USD", t), ("b", None, t), ("b", None, t), ("d", "eur", t), ("e", "USD", t)], schema)
+    frame = spark.createDataFrame([(*row, day) for row in landed], schema + ", dt date")
+    got = reports.not_loaded(frame, bronze, "orders", "order_id")
+    assert {tuple(r)[1:] for r in got.collect()} == {("a", t, day, 2, 1), ("c", None, day, 1, 0), ("d", t, day, 1, 0)}
+    missing = spark.createDataFrame([landed[0], landed[3], landed[4]], schema)
+    assert reports.not_loaded(frame, bronze.union(missing), "orders", "order_id").count() == 0
