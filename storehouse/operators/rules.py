@@ -276,6 +276,13 @@ def assign_segments(users: DataFrame, seed: int, key: str = "user_id") -> DataFr
     return users.withColumns({"u": u, "segment": seg})
 
 
+def keep_rate(segment: str = "segment") -> Column:
+    """The share of a segment's orders that are kept."""
+    rate = F.when(F.col(segment) == "high", _lit_dec(SEGMENT_KEEP_RATES["high"]))
+    rate = rate.when(F.col(segment) == "medium", _lit_dec(SEGMENT_KEEP_RATES["medium"]))
+    return rate.otherwise(_lit_dec(SEGMENT_KEEP_RATES["low"]))
+
+
 def sample_by_segment(orders: DataFrame, segments: DataFrame, seed: int) -> DataFrame:
     """Keep an order when u(order_id, seed) <= its customer's segment rate.
 
@@ -283,10 +290,12 @@ def sample_by_segment(orders: DataFrame, segments: DataFrame, seed: int) -> Data
     segment are dropped.
     """
     joined = orders.join(segments.select("user_id", "segment"), "user_id", "inner")
-    rate = F.when(F.col("segment") == "high", _lit_dec(SEGMENT_KEEP_RATES["high"]))
-    rate = rate.when(F.col("segment") == "medium", _lit_dec(SEGMENT_KEEP_RATES["medium"]))
-    rate = rate.otherwise(_lit_dec(SEGMENT_KEEP_RATES["low"]))
-    return joined.where(uniform_draw("order_id", seed) <= rate).select("order_id", "user_id", "segment")
+    return joined.where(uniform_draw("order_id", seed) <= keep_rate()).select("order_id", "user_id", "segment")
+
+
+def return_rate(last_category: str) -> Column:
+    """How likely an order is returned, by the category of its last line."""
+    return F.when(F.lower(F.col(last_category)) == "electronics", F.lit(ELECTRONICS_RETURN_RATE)).otherwise(F.lit(DEFAULT_RETURN_RATE))
 
 
 def return_risk(lines: DataFrame, categories: DataFrame, seed: int) -> DataFrame:
@@ -298,8 +307,7 @@ def return_risk(lines: DataFrame, categories: DataFrame, seed: int) -> DataFrame
     last = lines.groupBy("order_id").agg(F.max_by("product_id", "order_item_id").alias("product_id"))
     with_cat = last.join(categories.select("product_id", F.col("category").alias("last_category")), "product_id",
                          "left")
-    is_electronics = F.coalesce(F.lower(F.col("last_category")) == "electronics", F.lit(False))
-    rate = F.when(is_electronics, F.lit(ELECTRONICS_RETURN_RATE)).otherwise(F.lit(DEFAULT_RETURN_RATE))
+    rate = return_rate("last_category")
     return with_cat.select(
         "order_id", "last_category", rate.alias("rate"), (uniform_draw("order_id", seed) < rate).alias("flagged")
     )

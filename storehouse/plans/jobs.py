@@ -28,7 +28,8 @@ from storehouse.operators.history import (
     version_as_of,
 )
 from storehouse.operators import quality, rules
-from storehouse.plans import checks, daily_job, fact_store, gold, incremental_models, refresh, replay, reports, silver
+from storehouse.operators.sequence import rank_stored
+from storehouse.plans import checks, daily_job, fact_store, generator, gold, incremental_models, refresh, replay, reports, silver
 from storehouse.plans.models import Bronze, build_models, customer_history
 from storehouse.plans.parameters import BATCH_TIME, CUT_TIME, FRESHNESS_NOW, REPLAY_DAYS, SEED
 from storehouse.session import new_run_folder
@@ -676,3 +677,29 @@ def customer_order_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per first-order month: how many of its customers ordered again in each later month."""
     return reports.cohort_retention(_stored_fact(spark, sf_dir, "cohort_retention"))
+
+
+def line_load_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order lines by how many days after their order they were loaded, to choose the lookback of refreshes."""
+    b = Bronze.read(spark, sf_dir)
+    return reports.line_load_delays(b.items, b.orders)
+
+
+def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of products in the same order, with their lift, for offers and shelf planning."""
+    wh = _warehouse(spark, "baskets")
+    b = Bronze.read(spark, sf_dir)
+    lines = _current_lines(b, "order_id", "product_id").where("product_id is not null")
+    sold = lines.select("order_id", "product_id").distinct().join(b.orders.select("order_id").distinct(), "order_id", "left_semi")
+    return reports.bought_together(wh.write(sold, "staging", "baskets"))
+
+
+def generate_sales(spark: SparkSession, sf_dir: str, seed: int = SEED) -> DataFrame:
+    """Made-up orders and lines for every order day, drawn from the current users and catalog by the shop's rules."""
+    b = Bronze.read(spark, sf_dir)
+    days = _order_days(b.orders, "order_day")
+    users = rank_stored(b.users().select(F.col("id").alias("user_id")).distinct(), [F.col("user_id").asc()],
+                        new_run_folder(spark, "ranked_users"), "user_rank")
+    catalog = rules.rank_by_price(_latest_products(b).select("id", "price", "category"), new_run_folder(spark, "ranked_products"))
+    rates = rules.resolve_rates(days.withColumnRenamed("order_day", "rate_date"), read_table(spark, sf_dir, FX_RATES))
+    return generator.generate_sales(days, users, catalog, read_table(spark, sf_dir, PROMO_WINDOWS), rates, seed)

@@ -821,14 +821,18 @@ FROM fct_sales WHERE user_id IS NOT NULL GROUP BY user_id
 """)
 
 
-WEIGHTED_PRODUCT_ASSIGN = f"""
-WITH ranked AS (SELECT id, price_rank, count(*) OVER () AS n, count(*) OVER () // 5 AS top FROM ({PRICE_TIER_WEIGHTS})),
+_TIER_SPANS = f"""
+ranked AS (SELECT id, price_rank, count(*) OVER () AS n, count(*) OVER () // 5 AS top FROM ({PRICE_TIER_WEIGHTS})),
 -- ten times the added-up weights, over the tier's size
 spans AS (SELECT id, price_rank, n,
     CASE WHEN price_rank <= top THEN 6.0 * (price_rank - 1) / top ELSE CASE WHEN top > 0 THEN 6 ELSE 0 END
          + 4.0 * (price_rank - 1 - top) / (n - top) END / 10 AS low,
     CASE WHEN price_rank <= top THEN 6.0 * price_rank / top ELSE CASE WHEN top > 0 THEN 6 ELSE 0 END
-         + 4.0 * (price_rank - top) / (n - top) END / 10 AS high FROM ranked),
+         + 4.0 * (price_rank - top) / (n - top) END / 10 AS high FROM ranked)
+"""
+
+WEIGHTED_PRODUCT_ASSIGN = f"""
+WITH {_TIER_SPANS},
 draws AS (SELECT DISTINCT order_item_id, {_u('order_item_id')} AS u FROM bronze_order_items)
 SELECT order_item_id, u, id AS assigned_product_id FROM draws LEFT JOIN spans
 ON (u > low OR price_rank = 1) AND (u <= high OR price_rank = n)
@@ -843,3 +847,55 @@ SELECT strftime(cohort, '%Y-%m') AS cohort_month, date_diff('month', cohort, mon
        count(DISTINCT user_id) / any_value(cohort_size) AS retention_rate
 FROM dated JOIN firsts USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, month
 """)
+
+LINE_LOAD_DELAYS = """
+WITH first AS (SELECT order_id, min(ingestion_ts) AS loaded FROM bronze_orders GROUP BY 1)
+SELECT date_diff('day', CAST(loaded AS DATE), CAST(ingestion_ts AS DATE)) AS delay_days, count(DISTINCT order_item_id) AS lines
+FROM bronze_order_items JOIN first USING (order_id) GROUP BY 1
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = _with("""
+, baskets AS (SELECT DISTINCT order_id, product_id FROM fct_sales WHERE product_id IS NOT NULL),
+per_product AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+          FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       orders_together * (SELECT count(DISTINCT order_id) FROM baskets) / (a.orders * b.orders) AS lift
+FROM pairs JOIN per_product a ON a.product_id = product_a JOIN per_product b ON b.product_id = product_b
+""")
+
+GENERATE_SALES = f"""
+WITH {_LATEST_USERS}, {_LATEST_PRODUCTS}, {_SEGMENTS}, {_RESOLVED_RATES}, {_TIER_SPANS},
+people AS (SELECT user_id, segment, row_number() OVER (ORDER BY user_id) - 1 AS place, count(*) OVER () AS people FROM segments),
+attempts AS (SELECT order_day, order_day || '/' || unnest(range(1, expected_orders + 1)) AS order_id FROM ({EXPECTED_VOLUME})),
+orders AS (
+  SELECT order_day, order_id, user_id, {_u("order_id || '/currency'")} AS c,
+         CASE WHEN c <= 0.7 THEN 'USD' WHEN c <= 0.9 THEN 'EUR' ELSE 'LKR' END AS currency
+  FROM attempts JOIN people
+  ON place = CAST(floor({_u("order_id || '/user'")} * (SELECT max(people) FROM people)) AS BIGINT)
+  WHERE {_u("order_id || '/keep'")} <= CASE segment WHEN 'high' THEN 0.7 WHEN 'medium' THEN 0.4 ELSE 0.15 END),
+numbered AS (SELECT *, unnest(range(1, 2 + CAST(floor({_u("order_id || '/lines'")} * 5) AS BIGINT))) AS line FROM orders),
+points AS (SELECT promo_month, promo_day, sum(extra_discount) AS points FROM promo_windows GROUP BY 1, 2),
+lines AS (
+  SELECT l.*, order_id || '/' || line AS item, {_u("item || '/product'")} AS draw,
+         1 + CAST(floor({_u("item || '/quantity'")} * 3) AS BIGINT) AS quantity,
+         CAST(5 * floor({_u("item || '/discount'")} * 4) + coalesce(points, 0) AS BIGINT) AS discount_pct
+  FROM numbered l LEFT JOIN points ON promo_month = month(order_day) AND promo_day = day(order_day)),
+priced AS (
+  SELECT l.*, s.id AS product_id, price, category FROM lines l
+  LEFT JOIN spans s ON (draw > low OR price_rank = 1) AND (draw <= high OR price_rank = n)
+  LEFT JOIN (SELECT DISTINCT id, price, category FROM latest_products) p ON p.id = s.id),
+amounts AS (SELECT *, {_micros('price')} * quantity * (100 - discount_pct) AS line_net,
+                   {_micros('price')} * quantity * discount_pct AS line_off FROM priced),
+totals AS (SELECT order_id, sum(line_net) AS net, sum(line_off) AS off, max(line) AS last FROM amounts GROUP BY 1)
+SELECT p.item AS order_item_id, p.order_id, p.user_id, p.order_day AS order_date, p.currency, p.product_id, p.quantity,
+  p.price AS unit_price, p.discount_pct, CAST({_round_div('p.line_net', '1000000')} AS DOUBLE) / 100.0 AS final_price,
+  CAST({_round_div('net', '1000000')} AS DOUBLE) / 100.0 AS total_amount_local,
+  CAST({_round_div('net', _micros('rate'))} AS DOUBLE) / 100.0 AS total_amount_usd,
+  CAST({_round_div('off', '1000000')} AS DOUBLE) / 100.0 AS discount_amount,
+  ['card', 'paypal', 'cash'][1 + CAST(floor({_u("p.order_id || '/payment'")} * 3) AS BIGINT)] AS payment_method,
+  CASE WHEN {_u("p.order_id || '/status'")} < CASE WHEN lower(z.category) = 'electronics' THEN 0.08 ELSE 0.05 END
+       THEN 'returned' ELSE 'completed' END AS order_status
+FROM amounts p JOIN totals t ON t.order_id = p.order_id JOIN priced z ON z.order_id = p.order_id AND z.line = t.last
+JOIN rates r ON r.rate_date = p.order_day AND r.currency = p.currency
+"""

@@ -162,3 +162,34 @@ def not_loaded(landed: DataFrame, bronze: DataFrame, entity: str, key: str) -> D
     counted = both.groupBy(*columns).agg(F.min("dt").alias("first_dt"), F.sum("_landed").alias("landed"), F.sum("_loaded").alias("loaded"))
     return counted.where("landed > loaded").select(
         F.lit(entity).alias("entity"), F.col(key).alias("record_id"), "ingestion_ts", "first_dt", "landed", "loaded")
+
+
+def line_load_delays(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines by the days between the first load of their order and their own load.
+
+    An incremental refresh that looks back n days misses the lines with longer
+    delays. Lines of orders that were never loaded are left out.
+    """
+    first = orders.groupBy("order_id").agg(F.to_date(F.min("ingestion_ts")).alias("order_loaded"))
+    loaded = lines.select("order_id", "order_item_id", F.to_date("ingestion_ts").alias("line_loaded")).distinct()
+    delay = F.date_diff("line_loaded", "order_loaded").cast("bigint")
+    return loaded.join(first, "order_id").groupBy(delay.alias("delay_days")).agg(F.count_distinct("order_item_id").alias("lines"))
+
+
+def bought_together(baskets: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance (``lift``).
+
+    ``baskets`` has one row per order and product, each pair of which is
+    counted before the shuffle by product. It should be a stored table: it is
+    read for the pairs, for the orders of each product, and for all orders.
+    """
+    one, other = (baskets.select("order_id", F.col("product_id").alias(f"product_{side}")) for side in "ab")
+    pairs = one.join(other, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count("*").alias("orders_together"))
+    per_product = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
+    for side in "ab":
+        pairs = pairs.join(per_product.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")),
+                           f"product_{side}")
+    orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    lift = F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

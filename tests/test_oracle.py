@@ -80,6 +80,9 @@ CASES = {
     "customer_order_summary": (jobs.customer_order_summary, sql.CUSTOMER_ORDER_SUMMARY),
     "weighted_product_assign": (jobs.weighted_product_assign, sql.WEIGHTED_PRODUCT_ASSIGN),
     "customer_cohort_retention": (jobs.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION),
+    "line_load_delays": (jobs.line_load_delays, sql.LINE_LOAD_DELAYS),
+    "products_bought_together": (jobs.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER),
+    "generate_sales": (jobs.generate_sales, sql.GENERATE_SALES),
 }
 
 # Jobs checked on the table copy with NULLs, repeated rows and repeated keys.
@@ -89,6 +92,7 @@ ODD_CASES = [
     "check_unique", "check_relationships", "read_landing_orders", "quarantine_landing_lines", "rollup_orders",
     "order_status_corrections", "twice_loaded_batches", "late_line_report", "return_risk",
     "ingest_day", "landing_to_gold", "landed_records_not_loaded", "daily_revenue_by_currency", "customer_order_summary", "weighted_product_assign", "customer_cohort_retention",
+    "line_load_delays", "products_bought_together", "generate_sales",
 ]
 
 
