@@ -65,6 +65,31 @@ def test_copies_are_found_however_often_they_occur(spark):
         assert {leak.score for row in rows if row.doc_id >= 0 for leak in row.leaks} == {0.6375}
 
 
+def test_equals_aligning_every_document_with_every_item(spark):
+    rng = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = {i: rng.choices(vocabulary, k=rng.randrange(6, 30)) for i in range(12)}
+    docs = []
+    for i in range(150):
+        copy, changes = [], rng.choice((0, 0.2, 0.34, 0.5))
+        for word in items[i % 12]:
+            edit = rng.random() < changes
+            copy += [word] if not edit else rng.choice(([], ["other"], [word, "more"]))
+        docs.append((i, " ".join([*rng.choices(vocabulary, k=5), *copy, *rng.choices(vocabulary, k=5)])))
+    third = [word if at % 3 else "other" for at, word in enumerate(items[3] * 2)]
+    items[99], docs = items[3] * 2, [*docs, (999, " ".join(third))]
+    want = {}
+    for doc, text in docs:
+        for item, words in items.items():
+            score = smith_waterman(text.split(), words) / len(words)
+            if score >= 0.5:
+                want[doc, item] = round(score, 4)
+    assert (999, 99) in want
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], ITEMS)
+    rows = mark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(row.doc_id, leak.item_id): round(leak.score, 4) for row in rows for leak in row.leaks} == want
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string"), spark.createDataFrame([(1, "a b c d")], ITEMS)
     assert mark_leaks(docs.limit(0), items).count() == 0
