@@ -21,6 +21,11 @@ agpl      | affero     | (?:gnu )?affero general public licen[cs]e   | 1.0 3.0
 agpl      | agpl       | (?:gnu )?agpl                               | 1.0 3.0
 gfdl      | free       | (?:gnu )?free documentation licen[cs]e      | 1.1 1.2 1.3
 apache    | apache     | apache(?: software)?(?: licen[cs]e)?        | 1.0 1.1 2.0
+apache    | apache     | apache org licenses license                 | 1.0 1.1 2.0
+gpl       | general    | (?:gnu )?general public licen[cs]e as published by the free software foundation(?: inc)?(?: either)? | 1.0 2.0 3.0
+lgpl      | lesser     | (?:gnu )?lesser general public licen[cs]e as published by the free software foundation(?: inc)?(?: either)? | 2.1 3.0
+lgpl      | library    | (?:gnu )?library general public licen[cs]e as published by the free software foundation(?: inc)?(?: either)? | 2.0
+agpl      | affero     | (?:gnu )?affero general public licen[cs]e as published by the free software foundation(?: inc)?(?: either)? | 1.0 3.0
 mpl       | mozilla    | mozilla public licen[cs]e                   | 1.0 1.1 2.0
 mpl       | mpl        | mpl                                         | 1.0 1.1 2.0
 epl       | eclipse    | eclipse public licen[cs]e                   | 1.0 2.0
@@ -44,18 +49,14 @@ upl       | universal  | universal permissive licen[cs]e             | 1.0
 odbl      | database   | open (?:data commons open )?database licen[cs]e | 1.0
 odc-by    | attribution | open data commons attribution licen[cs]e   | 1.0
 cc0       | cc0        | (?:cc )?cc0                                 | 1.0
-cc-by     | cc         | cc by                                       | 1.0 2.0 2.5 3.0 4.0
-cc-by-sa  | cc         | cc by sa                                    | 1.0 2.0 2.5 3.0 4.0
-cc-by-nd  | cc         | cc by nd                                    | 1.0 2.0 2.5 3.0 4.0
-cc-by-nc  | cc         | cc by nc                                    | 1.0 2.0 2.5 3.0 4.0
-cc-by-nc-sa | cc       | cc by nc sa                                 | 1.0 2.0 2.5 3.0 4.0
-cc-by-nc-nd | cc       | cc by nc nd                                 | 1.0 2.0 2.5 3.0 4.0
+cc0       | creativecommons | creativecommons org publicdomain zero  | 1.0
 """
 
 #: Label, a word that its texts must hold, and the pattern, for licenses without versions and for telling phrases.
 PLAIN = """
 mit            | mit           | mit licen[cs]e
 mit            | expat         | expat licen[cs]e
+mit            | opensource    | opensource org licenses mit(?: licen[cs]e)?
 mit            | merchantability | permission is hereby granted free of charge to any person obtaining a copy
 isc            | isc           | isc licen[cs]e
 isc            | permission    | permission to use copy modify and or distribute this software for any purpose
@@ -80,16 +81,20 @@ gpl            | general       | gnu general public licen[cs]e
 lgpl           | lesser        | gnu lesser general public licen[cs]e
 apache         | apache        | apache licen[cs]e
 mpl            | mozilla       | mozilla public licen[cs]e
-cc-by          | attribution   | creative commons attribution
-cc-by-sa       | sharealike    | creative commons attribution sharealike
-cc-by-nc       | noncommercial | creative commons attribution noncommercial
-cc-by          | cc            | cc by
-cc-by-sa       | cc            | cc by sa
-cc-by-nc       | cc            | cc by nc
-cc-by-nd       | cc            | cc by nd
 proprietary    | reserved      | all rights reserved
 """
 
+#: The Creative Commons licenses by code, and what their names say.
+COMMONS = """
+by       | attribution
+by-sa    | attribution share ?alike
+by-nd    | attribution no ?deriv(?:ative)?s(?: works)?
+by-nc    | attribution non ?commercial
+by-nc-sa | attribution non ?commercial share ?alike
+by-nc-nd | attribution non ?commercial no ?deriv(?:ative)?s(?: works)?
+"""
+COMMONS_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
+
 #: Rows as in ``VERSIONED``: SPDX identifiers that mean a license only where one is declared or granted.
 VERSIONED_IDENTIFIERS = """
 gfdl      | gfdl       | gfdl       | 1.1 1.2 1.3
@@ -158,9 +163,9 @@ def _rows(table: str) -> list[list[str]]:
 
 
 def _version(version: str) -> str:
-    """A version as words, where a final zero may be absent: "version 2 0", "v2", "2"."""
+    """A version as words, where a final zero may be absent: "version 2 0", "v 2 0", "v2", "2"."""
     major, minor = version.split(".")
-    return rf"(?: version)? v?{major}" + (r"(?: 0)?(?! \d)" if minor == "0" else f" {minor}")
+    return rf"(?: version| v)? v?{major}" + (r"(?: 0)?(?! \d)" if minor == "0" else f" {minor}")
 
 
 def _joined(version: str) -> str:
@@ -180,6 +185,12 @@ def rules() -> list[Rule]:
     signatures += [(label, word, f"(?:{name})", 1) for label, word, name in _rows(PLAIN)]
     signatures += [(f"{family}-{v}", word, f"(?:gnu )?{word}{_joined(v)}", 0) for family, versions in _rows(JOINED)
                    for v in versions.split() for word in (f"{family}{v[0]}", f"{family}v{v[0]}")]
+    for code, words in _rows(COMMONS):
+        spaced = code.replace("-", " ")
+        for word, name in (("cc", f"cc {spaced}"), ("commons", f"creative commons {words}"),
+                           ("creativecommons", f"creativecommons org licenses {spaced}")):
+            signatures += [(f"cc-{code}-{v}", word, f"{name}{_version(v)}", 0) for v in COMMONS_VERSIONS]
+            signatures.append((f"cc-{code}", word, name, 1))
     identifiers = [(f"{family}-{v}", word, f"{name}{_version(v)}")
                    for family, word, name, versions in _rows(VERSIONED_IDENTIFIERS) for v in versions.split()]
     identifiers += [(label, word, name) for label, word, name in _rows(PLAIN_IDENTIFIERS)]
@@ -188,6 +199,7 @@ def rules() -> list[Rule]:
              for label, word, name, plain in signatures for form, prefix, confidence in forms]
     for label, word, name in identifiers:
         found += [(0, label, word, rf"(?<= ){DECLARED}{name}(?= )", 1.0), (0, label, word, rf"(?<= ){EXPRESSION}({name})(?= )", 1.0),
+                  (3, label, word, rf"(?<= )licen[cs]e {name}(?= )", 0.75),
                   (3, label, word, rf"(?<= )licen[cs]ed under (?:the )?(?:terms of )?(?:the )?{name}(?= )", 0.85)]
     found.sort()
     return [Rule(order, label, word.encode(), re.compile(pattern.encode()), confidence)

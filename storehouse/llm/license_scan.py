@@ -35,20 +35,18 @@ def detect(words: bytes, present: set[bytes]) -> list[tuple[int, int, Rule]]:
     """Start, end and rule of each match, in order of place.
 
     Only rules whose keyword is ``present`` are tried. A match that lies within
-    a match of an earlier rule is left out, so the fullest notice wins over the
-    names it contains.
+    another is left out whatever its label, so the fullest notice wins over the
+    names it contains. Of rules that match the same words, the first one wins.
     """
     matches = sorted((m.start(m.lastindex or 0), -m.end(), rule.order, rule.label, i, rule)
                      for keyword in present for i, rule in enumerate(_by_keyword()[keyword])
                      for m in rule.pattern.finditer(words))
-    kept, around = [], []
-    for start, end, order, label, _, rule in matches:
-        # What contains this match comes before it in this order, and signatures are short, so few remain around it.
-        around = [other for other in around if other[0] > start]
-        if not any(other_end >= -end and (other_order, other_label) <= (order, label)
-                   for other_end, other_order, other_label in around):
+    kept, reached = [], 0
+    for start, end, _, _, _, rule in matches:
+        # What contains this match comes before it in this order.
+        if -end > reached:
             kept.append((start, -end, rule))
-        around.append((-end, order, label))
+            reached = -end
     return kept
 
 

@@ -47,6 +47,19 @@ def test_identifiers_and_joined_names(spark):
         "MPLv2.0, see LICENSE": "mpl-2.0",
         "Licensed under MIT.": "mit",
         "Licensed under the MIT license": "mit",
+        "CC BY-NC-SA": "cc-by-nc-sa",
+        "Creative Commons Attribution-NoDerivatives 4.0 International": "cc-by-nd-4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": "cc-by-nc-sa-3.0",
+        "see https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa-4.0",
+        "https://creativecommons.org/publicdomain/zero/1.0/": "cc0-1.0",
+        "it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the "
+        "License, or\n * (at your option) any later version.": "gpl-2.0",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+        "the License": "lgpl-2.1",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+        "License: MIT": "mit",
+        "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0",
+        "https://opensource.org/licenses/MIT": "mit",
         "She studied at MIT and wrote it in vim with Python 2.0": "",
     }
     docs = spark.createDataFrame([(text,) for text in notices], "text string")
@@ -72,3 +85,7 @@ def test_phrases_equal_brute_force(spark):
         assert row.phrase_labels == sorted({label for _, label in found})
         assert set(row.phrase_labels) <= set(row.labels)
         assert 0 <= row.license_score <= 1
+
+
+def test_empty_table(spark):
+    assert scan_licenses(spark.createDataFrame([], "doc_id long, text string"), PHRASES).count() == 0
