@@ -11,7 +11,7 @@ time proportional to the piece's length.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -27,6 +27,8 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Words, pieces and token pairs whose results a worker remembers. It keeps them while idle, so they count against its memory.
 CACHED = 1 << 17
+#: Longer words and pieces, in characters, are encoded anew each time, so that the remembered ones stay small.
+LONG = 64
 BLANK_RUN = regex.compile(r"\p{White_Space} ")
 
 
@@ -108,15 +110,24 @@ class Codec:
 
     def _word(self, word: str) -> bytes:
         """The ids of a space and what follows it."""
-        return b"".join(map(self.piece, PIECES.findall(" " + word)))
+        return self._pieces(" " + word)
+
+    def _all(self, parts: list[str], short: Callable[[str], bytes], long: Callable[[str], bytes]) -> bytes:
+        """The ids of all parts; ``short`` remembers what it encodes, ``long`` doesn't."""
+        if max(map(len, parts), default=0) <= LONG:
+            return b"".join(map(short, parts))
+        return b"".join(short(part) if len(part) <= LONG else long(part) for part in parts)
+
+    def _pieces(self, text: str) -> bytes:
+        return self._all(PIECES.findall(text), self.piece, self._piece)
 
     def _plain(self, text: str) -> bytes:
         """The ids of a text without added tokens. No piece continues from other text into white space, so a text
         can be cut before each space, unless white space comes before that space too."""
         if BLANK_RUN.search(text):
-            return b"".join(map(self.piece, PIECES.findall(text)))
+            return self._pieces(text)
         first, *words = text.split(" ")
-        return b"".join((*map(self.piece, PIECES.findall(first)), *map(self.word, words)))
+        return self._pieces(first) + self._all(words, self.word, self._word)
 
     def encode(self, text: str) -> bytes:
         """A text's ids, packed. Added tokens stand for their own strings, which also end the text before them."""

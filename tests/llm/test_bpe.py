@@ -23,6 +23,16 @@ def test_equals_the_tokenizers_library():
         assert codec.decode(codec.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_long_pieces_are_not_remembered():
+    library = Tokenizer.from_file(PATH)
+    with open(PATH, encoding="utf-8") as file:
+        codec = Codec(file.read())
+    for i in range(50):
+        text = "ab" * (1000 + i) + " short " + "xyz" * (1000 + i)
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert codec.piece.cache_info().currsize + codec.word.cache_info().currsize < 10
+
+
 def test_columns_and_odd_rows(spark):
     long = "aaaa" * 100_000 + "\n" + "the end. " * 50_000
     rows = [(1, "Hello there", 0), (1, "Hello there", 0), (2, None, 1), (None, "", 2), (3, long, 3)]
