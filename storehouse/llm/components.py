@@ -16,8 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points every node's larger neighbours, then its smaller ones, at
     the smallest node nearby, until nothing changes; the number of rounds grows
-    with the logarithm of the size. A round is stored in the session's shared
-    folder, which cuts the lineage and survives lost executors.
+    with the logarithm of the size. Each step is stored in the session's shared
+    folder, which cuts the lineage and survives lost executors. It also lets the
+    neighbours of a node with very many be split among tasks.
     """
     spark = links.sparkSession
     folder = new_run_folder(spark, "components")
@@ -26,9 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    def pointed(edges: DataFrame, keep: str) -> DataFrame:
+    def pointed(edges: DataFrame, keep: str, name: str) -> DataFrame:
         """Edges (a, b) hold each neighbour b of a; those that ``keep`` selects point to the smallest node near a."""
-        least = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+        least = stored(edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least")), f"least-{name}")
         near = edges.join(least, "a")
         return near.filter(keep).select(F.col("b").alias("a"), F.col("least").alias("b"))
 
@@ -37,8 +38,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     state, turn = None, 0
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        outward = pointed(both, "b > a").distinct()  # always from the larger to the smaller node
-        inward = pointed(outward, "b != least").unionByName(
+        # Always from the larger to the smaller node.
+        outward = stored(pointed(both, "b > a", f"outward-{turn}").distinct(), f"outward-{turn}")
+        inward = pointed(outward, "b != least", f"inward-{turn}").unionByName(
             outward.groupBy("a").agg(F.min("b").alias("b")))
         edges = stored(inward.filter("a != b").distinct(), f"round-{turn}")
         before, turn = state, turn + 1
