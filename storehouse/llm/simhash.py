@@ -69,26 +69,60 @@ def _block_keys(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows[new]))
 
 
-def link_fingerprints(values: DataFrame) -> DataFrame:
+@F.arrow_udf(ArrayType(ArrayType(LongType())))
+def _links_within(blocks: pa.Array) -> pa.Array:
+    """Pairs that connect the fingerprints of each block that differ in two bits at most: fewer pairs than fingerprints."""
+    found = []
+    for block in blocks:
+        members = np.sort(np.asarray(block.values))
+        near = np.bitwise_count((members[:, None] ^ members).view(np.uint64)) <= 2
+        pairs, unseen = [], near.sum(axis=1) > 1
+        while unseen.any():
+            reached = [int(unseen.argmax())]
+            unseen[reached] = False
+            for at in reached:  # grows as further fingerprints are reached
+                others = np.flatnonzero(near[at] & unseen)
+                unseen[others] = False
+                reached += others.tolist()
+                pairs += [[members[other], members[at]] for other in others]
+        found.append(pairs)
+    return pa.array(found, pa.list_(pa.list_(pa.int64())))
+
+
+def link_fingerprints(values: DataFrame, block_size: int = 1024) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values that differ in two bits at most.
 
-    Blocking keys from Golay decoding leave out fingerprints without company.
-    The rest is verified exactly: two values differ in two bits at most if and
-    only if some value lies within one bit of both. So each is filed under
-    itself and its 64 neighbours, and those filed together, 65 at most, are
-    linked to the smallest. The work grows with the number of values, never
-    with the pairs in a group, and no link is lost.
+    Fingerprints that share a key from Golay decoding form a block, and any two
+    that differ in two bits at most share one. Within a block each pair is
+    checked, and only links that connect something new are returned.
+
+    A block of more than ``block_size`` would take one task too long. Its
+    fingerprints are filed under themselves and their 64 neighbours instead: two
+    values differ in two bits at most if and only if some value lies within one
+    bit of both. Those filed together, 65 at most, are linked to the smallest.
+    So the work doesn't grow with the pairs of a large block, and no link is lost.
     """
+    folder = new_run_folder(values.sparkSession, "blocks")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return values.sparkSession.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
     keyed = values.select("fingerprint", F.explode(_block_keys("fingerprint")).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    company = keyed.join(shared, "key").select("fingerprint").distinct()
+    # Stored before the join, so that adaptive execution can split it at a very common key.
+    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "keys")
+    blocks = stored(keyed.join(shared, "key"), "blocks")
+    small = blocks.filter(F.col("n") <= block_size).groupBy("key").agg(F.collect_list("fingerprint").alias("all"))
+    within = small.select(F.explode(_links_within("all")).alias("link")).select(
+        F.col("link")[0].alias("a"), F.col("link")[1].alias("b"))
     between = F.explode(F.expr(
         "concat(array(fingerprint), transform(sequence(0, 63), i -> fingerprint ^ shiftleft(1L, i)))"))
-    return (
-        company.withColumn("between", between)
+    large = (
+        blocks.filter(F.col("n") > block_size).select("fingerprint").distinct().withColumn("between", between)
         .groupBy("between").agg(F.min("fingerprint").alias("b"), F.collect_list("fingerprint").alias("all"))
-        .filter("size(all) > 1").select(F.explode("all").alias("a"), "b").filter("a != b").distinct()
+        .filter("size(all) > 1").select(F.explode("all").alias("a"), "b").filter("a != b")
     )
+    return within.unionByName(large).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id",

@@ -56,9 +56,11 @@ def test_links_connect_what_brute_force_links(spark):
             values.add(x)
     values = [x - (1 << 64) * (x >> 63) for x in values]
     pairs = [(a, b) for a in values for b in values if a < b and bin((a ^ b) & (1 << 64) - 1).count("1") <= 2]
-    links = [tuple(r) for r in link_fingerprints(spark.createDataFrame([(v,) for v in values], "fingerprint long")).collect()]
-    assert {(min(x), max(x)) for x in links} <= set(pairs)
-    assert closure(values, links) == closure(values, pairs)
+    frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    for block_size in (1024, 6, 1):  # all blocks are compared in pairs, some, none
+        links = [tuple(r) for r in link_fingerprints(frame, block_size).collect()]
+        assert {(min(x), max(x)) for x in links} <= set(pairs)
+        assert closure(values, links) == closure(values, pairs)
 
 
 def test_components_of_chains_stars_and_odd_links(spark):
