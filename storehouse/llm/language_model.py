@@ -25,12 +25,16 @@ from storehouse.session import new_run_folder
 
 #: Words in a block of texts, and about how many n-grams are counted together.
 BLOCK_WORDS, BUCKET_GRAMS = 1 << 19, 1 << 20
-#: Bytes of an n-gram's hash within its bucket: one in a million is mistaken for another, however large the corpus.
+#: Bytes kept of the hash of two words or more within their bucket: one in a million is mistaken for another, however
+#: large the corpus. Single words keep all eight.
 KEY_BYTES = 5
 #: Stands after each text's last word; no word holds white space.
 END = b"\n"
 
 
+_word_hash = xxhash.xxh64_intdigest
+
+
 class _Block:
     """Texts gathered for one row, with their words as numbers in order of appearance."""
 
@@ -46,7 +50,7 @@ class _Block:
         self.ends.append(self.ends[-1] + len(self.parts[-1]))
 
     def row(self, number: int, id_type: pa.DataType) -> pa.RecordBatch:
-        words = np.fromiter(map(xxhash.xxh64_intdigest, self.numbers), np.uint64, len(self.numbers))
+        words = np.fromiter(map(_word_hash, self.numbers), np.uint64, len(self.numbers))
         learned_words = int(np.diff(self.ends)[np.array(self.learned)].sum())
         return pa.record_batch({
             "block": pa.array([number]), "ids": pa.array([self.ids], pa.list_(id_type)), "learned": pa.array([self.learned]),
@@ -77,27 +81,31 @@ def _grams(row: dict, order: int) -> Grams:
     return Grams(np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["words"], np.uint64), np.frombuffer(row["ends"], np.int64), order)
 
 
-def _asked(blocks: DataFrame, order: int, bits: int) -> DataFrame:
+def ask_counts(batches: Iterator[pa.RecordBatch], order: int, bits: int) -> Iterator[pa.RecordBatch]:
     """The n-grams of each block with their counts in learned texts, in 2 ** ``bits`` buckets by hash."""
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1).to_pylist()[0]
-                grams = _grams(row, order)
-                counts = grams.counts(np.array(row["learned"])).astype(np.uint32)
-                single = np.zeros(len(grams.keys), bool)
-                single[grams.at[0]] = True
-                buckets = (grams.keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(grams.keys), np.int64)
-                cuts = [0, *(np.flatnonzero(np.diff(buckets)) + 1).tolist(), len(buckets)]
-                keys = (grams.keys << np.uint64(bits)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-                spans = list(zip(cuts, cuts[1:], strict=False))
-                yield pa.record_batch({
-                    "bucket": pa.array([int(buckets[a]) for a, _ in spans]), "block": pa.array([row["block"]] * len(spans)),
-                    "keys": pa.array([keys[a:b].tobytes() for a, b in spans]), "counts": pa.array([counts[a:b].tobytes() for a, b in spans]),
-                    "single": pa.array([np.packbits(single[a:b]).tobytes() for a, b in spans])})
+    for batch in batches:
+        for i in range(len(batch)):
+            row = batch.slice(i, 1).to_pylist()[0]
+            grams = _grams(row, order)
+            counts = grams.counts(np.array(row["learned"])).astype(np.uint32)
+            single = np.zeros(len(grams.keys), bool)
+            single[grams.at[0]] = True
+            buckets = (grams.keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(grams.keys), np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(buckets)) + 1).tolist(), len(buckets)]
+            keys = (grams.keys << np.uint64(bits)).astype(">u8").view(np.uint8).reshape(-1, 8)
+            spans = list(zip(cuts, cuts[1:], strict=False))
+            yield pa.record_batch({
+                "bucket": pa.array([int(buckets[a]) for a, _ in spans]), "block": pa.array([row["block"]] * len(spans)),
+                "keys": pa.array([keys[a:b, :KEY_BYTES].tobytes() for a, b in spans]),
+                "word_keys": pa.array([keys[a:b][single[a:b], KEY_BYTES:].tobytes() for a, b in spans]),
+                "counts": pa.array([counts[a:b].tobytes() for a, b in spans]),
+                "single": pa.array([np.packbits(single[a:b]).tobytes() for a, b in spans])})
+
 
+def _asked(blocks: DataFrame, order: int, bits: int) -> DataFrame:
     return blocks.select("block", "learned", "ends", "tokens", "words").mapInArrow(
-        asked, "bucket long, block long, keys binary, counts binary, single binary")
+        lambda batches: ask_counts(batches, order, bits),
+        "bucket long, block long, keys binary, word_keys binary, counts binary, single binary")
 
 
 def _answer(bucket: pa.Table) -> pa.Table:
@@ -107,13 +115,13 @@ def _answer(bucket: pa.Table) -> pa.Table:
     """
     rows = bucket.to_pylist()
     counts = [np.frombuffer(row["counts"], np.uint32) for row in rows]
-    raw = np.frombuffer(b"".join(row["keys"] for row in rows), np.uint8).reshape(-1, KEY_BYTES)
-    keys = np.zeros((len(raw), 8), np.uint8)
-    keys[:, 8 - KEY_BYTES:] = raw
+    single = np.concatenate([np.unpackbits(np.frombuffer(row["single"], np.uint8), count=len(c)) for row, c in zip(rows, counts, strict=True)]) == 1
+    keys = np.zeros((len(single), 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(b"".join(row["keys"] for row in rows), np.uint8).reshape(-1, KEY_BYTES)
+    keys[single, KEY_BYTES:] = np.frombuffer(b"".join(row["word_keys"] for row in rows), np.uint8).reshape(-1, 8 - KEY_BYTES)
     distinct, places = np.unique(keys.view(">u8").ravel().astype(np.uint64), return_inverse=True)
     totals = np.bincount(places, np.concatenate(counts), len(distinct)).astype(np.int64)
-    single = np.concatenate([np.unpackbits(np.frombuffer(row["single"], np.uint8), count=len(c)) for row, c in zip(rows, counts, strict=True)])
-    words = np.unique(places[(single == 1) & (totals[places] > 0)])
+    words = np.unique(places[single & (totals[places] > 0)])
     parts = np.split(totals[places], np.cumsum([len(c) for c in counts])[:-1])
     return pa.table({"block": pa.array([row["block"] for row in rows]), "bucket": pa.array([row["bucket"] for row in rows]),
                      "totals": pa.array([part.tobytes() for part in parts]),
@@ -131,7 +139,8 @@ def score_texts(docs: DataFrame, learned: Column, order: int = 2, smoothing: flo
     and ``score`` (by the backoff automaton of n-grams up to ``order`` words). A
     missing text has only the end token; one text is scored by one task.
 
-    Counts cover the whole corpus and are exact but for hash collisions. What a
+    Counts cover the whole corpus. Those of single words go by 64-bit hashes,
+    those of longer sequences by shorter ones, of which one in a million collides. What a
     task holds is bounded by the sizes of a block and a bucket. Blocks and
     answers are stored in the session's shared folder, so nothing is counted
     twice when an executor is lost.

@@ -2,10 +2,12 @@ import random
 from collections import Counter
 from math import isclose, log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from storehouse.llm import language_model
+from storehouse.llm import backoff, language_model
 from storehouse.llm.language_model import score_texts
 
 SCHEMA = "doc_id long, text string, score string"
@@ -44,6 +46,21 @@ def test_equals_plain_counts(spark, monkeypatch, order):
     assert sorted(map(repr, score())) == sorted(map(repr, got))
 
 
+def test_words_whose_hashes_begin_alike_are_counted_apart(spark, monkeypatch):
+    marks = {b"near": 0x1234567890000001, b"alike": 0x1234567890000002}
+    digest = language_model.xxhash.xxh64_intdigest
+    monkeypatch.setattr(language_model, "_word_hash", lambda word: marks.get(word, digest(word)))
+    monkeypatch.setattr(backoff, "_mixed", lambda x: x)
+    block = language_model._Block()
+    block.add(1, b"near near", True)
+    block.add(2, b"alike", False)
+    row = block.row(0, pa.int64()).to_pylist()[0]
+    asked = next(language_model.ask_counts(iter([pa.RecordBatch.from_pylist([row])]), 1, 0))
+    answer = language_model._answer(pa.Table.from_batches([asked]))
+    assert sorted(np.frombuffer(answer["totals"][0].as_py(), np.int64)) == [0, 1, 2]
+    assert answer["distinct"].to_pylist() == [2]
+
+
 def test_nothing_learned_or_no_texts(spark):
     frame = spark.createDataFrame([(1, "a b", "")], SCHEMA)
     assert score_texts(frame, F.lit(False)).first().train_tokens == 0
