@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storehouse.llm.columns import row_identity
+from storehouse.session import new_run_folder
 
 #: First bytes of a skippable frame for the record index and for the seek table, and last bytes of the seek table.
 INDEX_MAGIC, TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -123,14 +124,18 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, id
     without an id gets an empty one and refers to an equal page that has one.
     ``date`` is the capture time of all records.
 
-    Equal payloads are found by their digests alone, so pages that many hosts
-    serve meet in no single task; payloads are shuffled by page.
+    Equal payloads are found by their digests alone; payloads are shuffled by page.
+    Repeated digests are stored in the session's shared folder before they meet
+    the pages, so that adaptive execution can split the join at a page that very many hosts serve.
     """
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"),
                           row_identity(F.col(id_col), F.col(payload_col)).alias("row"))
     digests = source.filter(F.octet_length("payload") >= min_revisit_bytes).select("row", "id", F.sha1("payload").alias("digest"))
     latest = digests.groupBy("digest").agg(F.max("id").alias("latest"), F.count("*").alias("n")).filter("n > 1")
+    digests_folder = new_run_folder(pages.sparkSession, "digests")
+    latest.write.parquet(digests_folder)
+    latest = pages.sparkSession.read.schema(latest.schema).parquet(digests_folder)
     revisits = (digests.join(latest, "digest").filter("latest is not null and not latest <=> id")
                 .select("row", F.col("latest").cast("string").alias("refers_to")).distinct())
     records = source.join(revisits, "row", "left").select(F.col("id").cast("string").alias("id"), "url", "payload", "refers_to")
