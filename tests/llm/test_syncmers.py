@@ -26,6 +26,27 @@ def test_anchors_depend_on_their_run_alone(monkeypatch):
     assert again.tolist() == hashes.tolist() and places.tolist() == starts.tolist()
 
 
+def plain_anchors(text):
+    """Where runs start whose smallest inner substring, by hash, is the first or the last: one run after the other."""
+    odd, limit = int(syncmers.ODD), 1 << 64
+
+    def mark(part):
+        x = 0
+        for character in part:
+            x = (x * odd + ord(character)) % limit
+        x = (x ^ x >> 31) * odd % limit
+        return x ^ x >> 29
+
+    runs = ([mark(text[i:i + INNER]) for i in range(at, at + RUN - INNER + 1)] for at in range(len(text) - RUN + 1))
+    return [at for at, marks in enumerate(runs) if min(marks) in (marks[0], marks[-1])]
+
+
+def test_anchors_equal_brute_force():
+    rng = random.Random(5)
+    for text in ("", "a" * (RUN - 1), "a" * 40, "ab" * 30, "\0é日𝄞" * 20, *(prose(rng, n) for n in (3, 30, 300))):
+        assert anchors(text)[1].tolist() == plain_anchors(text)
+
+
 def test_likeness_follows_the_shared_part():
     rng = random.Random(2)
     for _ in range(20):
