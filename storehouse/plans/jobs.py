@@ -600,10 +600,8 @@ def unwrap_product_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def infer_landing_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inferred top-level fields and types of each landed entity's well-formed JSON lines."""
-    lines, folder = _landing(spark, sf_dir), new_run_folder(spark, "landing")
-    entities = [r[0] for r in lines.select("entity").distinct().orderBy("entity").collect()]
-    rows = [(entity, f.name, f.dataType.simpleString(), f.nullable)
-            for entity in entities for f in landing.infer_schema(landing.entity_lines(lines, entity), f"{folder}/{entity}").fields]
+    found = landing.infer_schemas(_landing(spark, sf_dir))
+    rows = [(entity, f.name, f.dataType.simpleString(), f.nullable) for entity in sorted(found, key=str) for f in found[entity].fields]
     return spark.createDataFrame(rows, "entity string, field_name string, data_type string, nullable boolean")
 
 

@@ -17,6 +17,7 @@ whitespace-only lines are skipped. Unknown fields are dropped (and reported by
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -308,10 +309,28 @@ def read_landed_json(spark: SparkSession, path: str, schema: T.StructType = ORDE
     return spark.read.schema(schema).options(**NDJSON_OPTIONS).json(path)
 
 
-def infer_schema(lines: DataFrame, folder: str) -> T.StructType:
-    """Infer a nested schema from the ``line`` column, through text files in a new ``folder``.
+#: How types of Spark's VARIANT are written as column types. What is missing, empty or differs from line to line is text.
+_COLUMN_TYPES = {"OBJECT<>": "STRING", "OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING"}
 
-    Every line that is one JSON object counts; others don't.
+
+def _column_type(variant_type: str) -> T.DataType:
+    def column(found: re.Match) -> str:
+        name, fraction = found["name"], found["fraction"]
+        if name:
+            return f"{name if name.startswith('`') else f'`{name}`'}: "
+        return "DOUBLE" if fraction else _COLUMN_TYPES[found[0]]
+
+    token = r"(?P<name>`(?:[^`]|``)*`|\w+): |(?P<fraction>DECIMAL\(\d+, ?[1-9]\d*\))|OBJECT<>|OBJECT|VOID|VARIANT"
+    return T.DataType.fromDDL(re.sub(token, column, variant_type))
+
+
+def infer_schemas(landing_lines: DataFrame) -> dict[str, T.StructType]:
+    """Infer a nested schema for each landed entity, in one pass over all lines.
+
+    Every line that is one JSON object counts; others don't, nor do objects that
+    name a field twice. An entity without such a line has no fields.
     """
-    lines.where(is_one_object(F.col("line"))).select(F.btrim("line", F.lit(" \t\r\n"))).write.text(folder)
-    return lines.sparkSession.read.options(samplingRatio="1.0", prefersDecimal="false", **STRICT_JSON).json(folder).schema
+    line = F.when(is_one_object(F.col("line")), F.col("line"))
+    found = landing_lines.groupBy("entity").agg(F.schema_of_variant_agg(F.try_parse_json(line)).alias("type")).collect()
+    types = {row.entity: _column_type(row.type) for row in found}
+    return {entity: kind if isinstance(kind, T.StructType) else T.StructType() for entity, kind in types.items()}

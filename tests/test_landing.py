@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import types as T
+
 from storehouse.sources import landing
 
 # Made-up landing lines for the test.
@@ -99,7 +101,7 @@ def test_conform_reads_quoted_numbers_in_nested_fields(spark):
     assert row.address.coordinates.lng == -2.0 and row.hair is None
 
 
-def test_only_one_whole_json_object_is_a_record(spark, tmp_path):
+def test_only_one_whole_json_object_is_a_record(spark):
     # Made-up lines: what follows a first object, or surrounds it, decides.
     good = ['{"order_id": "a"}', '\t {"order_id": "a"} \r', '{"order_id": "a", "x": {"y": [1, {}]}}', '{"order_id": "]}"}']
     bad = ['{"order_id": "a"} {"order_id": "b"}', '{"order_id": "a"} junk }', '{"order_id": "a"}, {"order_id": "b"}', '{"order_id": "a"}]',
@@ -109,7 +111,18 @@ def test_only_one_whole_json_object_is_a_record(spark, tmp_path):
     lines = spark.createDataFrame(rows, "entity string, dt date, file_path string, line_no long, line string")
     assert {r.line_no for r in landing.quarantine(lines, ("orders",)).collect()} == set(range(len(good), len(rows)))
     assert landing.read_landing(lines, "orders").count() == len(good)
-    assert landing.infer_schema(lines.where(f"line_no < {len(good)} or line_no = {len(rows) - 8}"), f"{tmp_path}/all").fieldNames() == ["order_id", "x"]
+    assert landing.infer_schemas(lines.where(f"line_no < {len(good)} or line_no = {len(rows) - 8}"))["orders"].fieldNames() == ["order_id", "x"]
+
+
+def test_inferred_types_equal_those_of_the_json_reader(spark, tmp_path):
+    texts = ['{"a b": 1, "c": 1, "d": null, "e": [], "f": [1, 2.5], "g": {"x`y": true}, "h": 1, "i": 12345678901234567890123, "k": 1.5e300}',
+             '{"c": "x", "e": [{"q": 1}], "h": 2.5, "o:b": 2, "É": 1, "select": [[0.25]]}', '{"OBJECT<": {"VOID": "DECIMAL(1,2)"}, "VARIANT": {"OBJECT": 1}}']
+    (tmp_path / "lines.json").write_text("\n".join(texts))
+    rows = [("orders", text) for text in [*texts, "{} {}", "[1]", '{"cut": ', "", None]] + [("users_api", "7"), ("products_api", '{"none": {}}')]
+    found = landing.infer_schemas(spark.createDataFrame(rows, "entity string, line string"))
+    want = spark.read.option("prefersDecimal", "false").json(str(tmp_path / "lines.json")).schema
+    assert found == {"orders": want, "users_api": T.StructType(), "products_api": T.StructType().add("none", "string")}
+    assert landing.infer_schemas(spark.createDataFrame([], "entity string, line string")) == {}
 
 
 def test_offsets_become_utc(spark):
