@@ -80,17 +80,19 @@ def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line")
 
     Blank lines are dropped. Every other input row stays, so the well-formed
     rows and the quarantine together account for each non-blank line once.
+
+    The results are inlined from an array of one: a filter on ``_malformed``
+    can't move below that, where it would parse the line again for every field.
     """
     line = F.col(line_col)
     raw = F.from_json(line, _as_text_schema(schema), STRICT_JSON)
-    parsed = lines.where(~is_blank(line)).withColumn("_raw", raw)
-    typed = [_typed(F.col(f"_raw.{f.name}"), f.dataType).alias(f.name) for f in schema.fields]
-    unreadable = None
-    for f in schema.fields:
-        bad = F.col(f"_raw.{f.name}").isNotNull() & _typed(F.col(f"_raw.{f.name}"), f.dataType).isNull()
-        unreadable = bad if unreadable is None else unreadable | bad
-    malformed = ~is_one_object(line) | F.col("_raw").isNull() | F.coalesce(unreadable, F.lit(False))
-    return parsed.withColumns({"_record": F.struct(*typed), "_malformed": malformed}).drop("_raw")
+    parsed = lines.where(~is_blank(line)).withColumns({"_json": raw, "_one": is_one_object(line)})
+    typed = F.struct(*(_typed(F.col(f"_json.{f.name}"), f.dataType).alias(f.name) for f in schema.fields))
+    once = F.struct(typed.alias("_record"), F.col("_json").alias("_raw"), F.col("_one").alias("_whole"))
+    parsed = parsed.select(*lines.columns, F.inline(F.array(once)))
+    unreadable = reduce(lambda a, b: a | b, (F.col(f"_raw.{f.name}").isNotNull() & F.col(f"_record.{f.name}").isNull() for f in schema.fields))
+    malformed = ~F.col("_whole") | F.col("_raw").isNull() | F.coalesce(unreadable, F.lit(False))
+    return parsed.withColumn("_malformed", malformed).drop("_raw", "_whole")
 
 
 def entity_lines(landing_lines: DataFrame, entity: str) -> DataFrame:

@@ -37,12 +37,16 @@ STREAM_ENTITIES = ("orders", "order_items")
 
 
 def _write_batch(batch: DataFrame, batch_id: int, bronze_root: str) -> None:
+    tasks = batch.sparkSession.sparkContext.defaultParallelism
     for entity in STREAM_ENTITIES:
-        parsed = parse_lines(batch.where(F.col("entity") == entity), ENTITY_SCHEMAS[entity])
+        # A batch has few files, so its lines are dealt out to all cores. Each is parsed once for both tables.
+        lines = batch.where(F.col("entity") == entity).repartition(tasks)
+        parsed = parse_lines(lines, ENTITY_SCHEMAS[entity]).withColumn("line", F.when(F.col("_malformed"), F.col("line"))).persist()
         good = parsed.where(~F.col("_malformed")).select("_record.*")
         bad = parsed.where(F.col("_malformed")).select("entity", "dt", "file_path", "line_no", "line")
         good.write.mode("overwrite").parquet(f"{bronze_root}/bronze/{entity}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{bronze_root}/quarantine/{entity}/batch={batch_id}")
+        parsed.unpersist()
 
 
 def load_landing_stream(spark: SparkSession, source_dir: str, bronze_root: str, checkpoint_dir: str,
