@@ -5,8 +5,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from storehouse.operators.incremental import within_lookback
-from storehouse.plans import gold, jobs, refresh
+from storehouse.operators.lookups import as_lookup
+from storehouse.plans import gold, incremental_models, jobs, refresh, replay
 from storehouse.plans.models import Bronze
+from storehouse.sources import landing
+from storehouse.sources.schemas import ORDERS_SCHEMA
 from storehouse.sources.warehouse import Warehouse
 from tests.compare import data_dir
 
@@ -81,3 +84,25 @@ def test_lines_of_a_very_active_user_are_spread_over_tasks(spark, tmp_path):
                 spark.conf.unset(f"spark.sql.{name}")
             else:
                 spark.conf.set(f"spark.sql.{name}", value)
+
+
+def test_small_tables_are_joined_without_moving_the_large_side(spark, tmp_path):
+    wh, b = Warehouse(spark, str(tmp_path)), Bronze.read(spark, data_dir("sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    try:
+        models = refresh.refresh(wh, b, until="fct_sales")
+        drift = _plan(replay.category_drift(models["fct_sales"], models["dim_products"]))
+        recent = models["fct_sales"].where("ingestion_ts < timestamp_ntz '2025-12-30'")
+        keys = refresh.stored_customer_keys(wh, models["dim_customers"])
+        delta = _plan(incremental_models.fact_delta(recent, b.orders, b.items, keys, models["dim_products"]))
+        assert "SortMergeJoin" in _plan(b.items.join(as_lookup(b.orders, most=5), "order_id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in drift and "SortMergeJoin" not in drift
+    assert "LeftSemi, BuildRight" in delta
+
+
+def test_a_filter_on_landed_lines_does_not_parse_them_again(spark):
+    lines = spark.createDataFrame([("orders", "{}")], "entity string, line string")
+    plan = landing.parse_lines(lines, ORDERS_SCHEMA).where("not _malformed").select("_record.*")._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan and not [x for x in plan.splitlines() if "Filter" in x and "from_json" in x]
