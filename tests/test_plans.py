@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from storehouse.operators.incremental import within_lookback
-from storehouse.operators.lookups import as_lookup
+from storehouse.operators.lookups import as_lookup, keys_found
 from storehouse.plans import gold, incremental_models, jobs, refresh, replay
 from storehouse.plans.models import Bronze
 from storehouse.sources import landing
@@ -49,6 +49,25 @@ def test_the_fact_shuffles_its_lines_once(spark):
     assert "SortAggregate" not in plan
 
 
+def test_a_merge_shuffles_its_lines_once_and_leaves_other_lines_where_they_are(spark):
+    first, second = (dt.datetime(2025, 1, day) for day in (1, 2))
+    orders = spark.createDataFrame([(o, 1, first, "completed", "USD", 10.0, t) for o, t in (("kept", first), ("sent again", first), ("sent again", second))],
+                                   "order_id string, user_id long, order_date timestamp_ntz, order_status string, currency string, "
+                                   "total_amount_usd double, ingestion_ts timestamp_ntz")
+    lines = spark.createDataFrame([(i, o, 7, 1, p, 0, p, t) for i, o, p, t in (
+        ("a", "kept", 9.0, first), ("b", "sent again", 3.0, first), ("c", "sent again", 1.0, second))],
+        "order_item_id string, order_id string, product_id long, quantity long, unit_price double, discount_pct long, "
+        "final_price double, ingestion_ts timestamp_ntz")
+    keys = spark.createDataFrame([], "user_id long, customer_key long")
+    products = spark.createDataFrame([], "product_id long, product_key string, category string")
+    delta = incremental_models.fact_delta(lines.where("order_item_id <> 'c'"), orders, lines, as_lookup(keys), as_lookup(products))
+    moved = [line for line in _plan(delta).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moved) == 2 and all("hashpartitioning(order_id" in line for line in moved)  # orders and lines, once each
+    assert [(r.order_item_id, r.final_price_usd) for r in delta.collect()] == [("c", 2.5)]  # 1 of the order's 4
+    found = keys_found(lines.select("order_id"), orders.where("order_id = 'kept'"), lambda hashes: hashes, most=0)
+    assert [r.order_id for r in found.collect()] == ["kept"]
+
+
 def test_a_daily_refresh_reads_only_recent_days(spark):
     fact = spark.read.parquet(f"{data_dir('sf0.001')}/bronze_orders.parquet")
     stored = spark.createDataFrame([(dt.date(2025, 6, 1),)], "sale_date date")
