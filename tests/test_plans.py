@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from storehouse.operators import incremental
+from storehouse.operators.history import scd2_replay, user_snapshots
 from storehouse.operators.incremental import within_lookback
 from storehouse.operators.lookups import as_lookup, keys_found
 from storehouse.plans import gold, incremental_models, jobs, refresh, replay
@@ -68,6 +71,17 @@ def test_a_merge_shuffles_its_lines_once_and_leaves_other_lines_where_they_are(s
     assert [r.order_id for r in found.collect()] == ["kept"]
 
 
+def test_a_history_shuffles_its_extracts_once(spark):
+    plan = _plan(scd2_replay(user_snapshots(Bronze.read(spark, data_dir("sf0.001")).user_extracts)))
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line]) == 1
+
+
+def test_merged_ids_are_checked_for_repeats_by_hash(spark, monkeypatch):
+    ids = spark.createDataFrame([("a",), ("b",), (None,)], "order_item_id string")
+    monkeypatch.setattr(type(ids), "collect", lambda self: pytest.fail("whole ids were grouped"))
+    incremental.reject_duplicate_keys(ids, ["order_item_id"])
+
+
 def test_a_daily_refresh_reads_only_recent_days(spark):
     fact = spark.read.parquet(f"{data_dir('sf0.001')}/bronze_orders.parquet")
     stored = spark.createDataFrame([(dt.date(2025, 6, 1),)], "sale_date date")

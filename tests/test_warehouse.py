@@ -38,3 +38,10 @@ def test_views_show_current_bronze_only(spark, tmp_path):
     refresh(Warehouse(spark, f"{tmp_path}/b"), _bronze(spark, 2).as_of(B1))
     refresh(Warehouse(spark, f"{tmp_path}/c"), _bronze(spark, 1), until="stg_products")
     assert spark.table("stg_orders").count() == 5
+
+
+def test_random_ids_take_little_more_than_their_digits(spark, tmp_path):
+    ids = spark.range(20_000).selectExpr("md5(string(id)) as order_id").coalesce(1)
+    Warehouse(spark, str(tmp_path)).write(ids, "gold", "ids")
+    stored = sum(f.stat().st_size for f in tmp_path.glob("gold/ids/*/*.parquet"))
+    assert stored < 20_000 * 20  # 32 hex digits hold 16 bytes
